@@ -18,26 +18,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _dim_struct(name: str, expr: Column | None) -> Column:
+def _dim_struct(name: str, expr: Column | None, cond: Column | None) -> Column:
     value = F.lit(None).cast("string") if expr is None else expr.cast("string")
-    return F.struct(F.lit(name).alias("dim"), value.alias("dim_value"))
+    keep = F.lit(True) if expr is None else expr.isNotNull()
+    if cond is not None:
+        keep = keep & F.coalesce(cond, F.lit(False))
+    return F.struct(F.lit(name).alias("dim"), value.alias("dim_value"), keep.alias("keep"))
 
 
-def stack_dims(df: DataFrame, dims: Mapping[str, Column | None]) -> DataFrame:
-    """One row per entity and dimension; `None` marks the overall board.
+def stack_dims(df: DataFrame, dims: Mapping[str, Column | None],
+               where: Mapping[str, Column] | None = None) -> DataFrame:
+    """One row per entity and dimension; `None` marks an overall board.
 
     A dimension expression that yields null leaves the entity out of that
-    board (missing or empty attribute values).
+    board (missing or empty attribute values); `where` adds a row condition
+    to chosen boards (for example, verified creators only).
     """
-    overall = [name for name, expr in dims.items() if expr is None]
-    stacked = (df.withColumn("_dim", F.explode(F.array(*[_dim_struct(n, e) for n, e in dims.items()])))
-               .withColumn("dim", F.col("_dim.dim"))
-               .withColumn("dim_value", F.col("_dim.dim_value"))
-               .drop("_dim"))
-    keep = F.col("dim_value").isNotNull()
-    if overall:
-        keep = keep | F.col("dim").isin(*overall)
-    return stacked.where(keep)
+    where = where or {}
+    arr = F.array(*[_dim_struct(n, e, where.get(n)) for n, e in dims.items()])
+    return (df.withColumn("_dim", F.explode(arr))
+            .where(F.col("_dim.keep"))
+            .withColumn("dim", F.col("_dim.dim"))
+            .withColumn("dim_value", F.col("_dim.dim_value"))
+            .drop("_dim"))
 
 
 def stack_metrics(df: DataFrame, metrics: Mapping[str, Column]) -> DataFrame:
@@ -65,15 +68,16 @@ def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k
 def top_boards(df: DataFrame, dims: Mapping[str, Column | None], k: int,
                metrics: Mapping[str, Column] | None = None, score: Column | None = None,
                tie_break: Sequence[str | Column] = (), groups: Sequence[str] = (),
-               ties_share_rank: bool = False) -> DataFrame:
+               ties_share_rank: bool = False, where: Mapping[str, Column] | None = None) -> DataFrame:
     """Rank entities on every (dim, metric) board and keep the top k of each.
 
     `metrics` maps a metric name to its score (adds a `metric` column);
     otherwise `score` alone orders the board.  `tie_break` columns sort
     ascending after the score so each rank is deterministic; `groups` are
-    extra board keys (for example a board letter).
+    extra board keys (for example a board letter); `where` restricts chosen
+    boards to rows meeting a condition.
     """
-    stacked = stack_dims(df, dims)
+    stacked = stack_dims(df, dims, where)
     part = list(groups) + ["dim", "dim_value"]
     if metrics:
         stacked = stack_metrics(stacked, metrics)
