@@ -78,7 +78,7 @@ def month_after(day: str) -> str:
 def is_valid_day(col: Column) -> Column:
     """True when the text is an 8-digit `yyyyMMdd` calendar date."""
     return (col.rlike("^[0-9]{8}$")
-            & F.try_to_date(col, F.lit("yyyyMMdd")).isNotNull())
+            & F.try_to_date(col, "yyyyMMdd").isNotNull())
 
 
 def as_date(day: str) -> Column:
