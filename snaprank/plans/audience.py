@@ -159,15 +159,39 @@ def reach(videos: DataFrame, as_of: str) -> DataFrame:
         F.sum("v").cast("long").alias("videos_all"))
 
 
-def reach_approx(videos: DataFrame, as_of: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate (HyperLogLog++) distinct creators and videos per product."""
-    rows = _product_rows(videos, "creator_id", "video_id", _recent(as_of).alias("recent"))
-    recent = F.col("recent")
-    return rows.groupBy("product_id").agg(
-        F.approx_count_distinct(F.when(recent, F.col("creator_id")), rsd).alias("creators_30d"),
-        F.approx_count_distinct(F.when(recent, F.col("video_id")), rsd).alias("videos_30d"),
-        F.approx_count_distinct("creator_id", rsd).alias("creators_all"),
-        F.approx_count_distinct("video_id", rsd).alias("videos_all"))
+# Log2 of the HLL sketch size: relative standard error about 0.8%, and exact
+# (coupon lists) while a group holds few distinct ids.
+SKETCH_LG_K = 14
+
+
+def reach_day_sketches(videos: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Mergeable distinct-count sketches of creators and videos per product
+    and creation day.  Stored daily, they roll up into any window without
+    rescanning the videos."""
+    rows = _product_rows(videos, "creator_id", "video_id", F.to_date("created_at").alias("day"))
+    return rows.groupBy("product_id", "day").agg(
+        F.hll_sketch_agg("creator_id", lg_k).alias("creators"),
+        F.hll_sketch_agg("video_id", lg_k).alias("videos"))
+
+
+def reach_from_sketches(sketches: DataFrame, as_of: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Approximate distinct creators and videos per product, 30-day and all time."""
+    recent = (F.col("day") >= as_date(add_days(as_of, -29))) & (F.col("day") <= as_date(as_of))
+    merged = sketches.groupBy("product_id").agg(
+        F.hll_union_agg(F.when(recent, F.col("creators")), True).alias("c30"),
+        F.hll_union_agg(F.when(recent, F.col("videos")), True).alias("v30"),
+        F.hll_union_agg("creators", True).alias("call"),
+        F.hll_union_agg("videos", True).alias("vall"))
+    def est(c: str) -> F.Column:
+        return F.coalesce(F.round(F.hll_sketch_estimate(c)), F.lit(0)).cast("long")
+
+    return merged.select("product_id", est("c30").alias("creators_30d"), est("v30").alias("videos_30d"),
+                         est("call").alias("creators_all"), est("vall").alias("videos_all"))
+
+
+def reach_approx(videos: DataFrame, as_of: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Approximate (HyperLogLog) distinct creators and videos per product."""
+    return reach_from_sketches(reach_day_sketches(videos, lg_k), as_of, lg_k)
 
 
 # ---------------------------------------------------------------- jobs
@@ -217,7 +241,7 @@ def product_reach(spark: SparkSession, base_dir: str, as_of: str | None = None)
 
 
 def product_reach_approx(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
-    """Approximate reach per product (1% relative standard error)."""
+    """Approximate reach per product from daily HLL sketches."""
     t = Tables(spark, base_dir)
     return reach_approx(t.videos, as_of or latest_date(t.videos, "created_at"))
 
