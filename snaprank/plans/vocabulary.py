@@ -39,9 +39,14 @@ def sheet_rows(review_rows: DataFrame) -> DataFrame:
 
 
 def tokens_of(text: Column, stop_words: Iterable[str] = ()) -> Column:
-    """Lower-cased word tokens of a text, stop words removed, order kept."""
-    toks = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), F.lit(0)),
-                       F.lower)
+    """Lower-cased word tokens of a text, stop words removed, order kept.
+
+    Tokens are matched on the text as written, then lower-cased together
+    (joined by a space, which no token contains) to stay in generated code
+    rather than a per-element lambda.
+    """
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), F.lit(0))
+    toks = F.when(F.size(found) > 0, F.split(F.lower(F.array_join(found, " ")), " ")).otherwise(found)
     stops = sorted({w.lower() for w in stop_words})
     if stops:
         toks = F.filter(toks, lambda w: ~w.isin(*stops))
@@ -52,11 +57,13 @@ def with_tokens(rows: DataFrame, stop_words: Iterable[str] = ()) -> DataFrame:
     return rows.select("sheet", "row_no", "day", tokens_of(F.col("review_text"), stop_words).alias("tokens"))
 
 
-def pairs_of(tokens: Column) -> Column:
-    """Adjacent token pairs of one text as 'first second' strings."""
-    n = F.size(tokens)
-    return F.when(n > 1, F.transform(F.arrays_zip(F.slice(tokens, 1, n - 1), F.slice(tokens, 2, n - 1)),
-                                     lambda p: F.concat_ws(" ", p["0"], p["1"]))).otherwise(F.array())
+def explode_pairs(texts: DataFrame, *keep: str) -> DataFrame:
+    """One row per adjacent token pair (w1, w2) of each text, plus `keep`
+    columns.  Pairs never cross from one text into the next."""
+    n = F.greatest(F.size("tokens") - 1, F.lit(0))
+    zipped = F.arrays_zip(F.slice("tokens", 1, n), F.slice("tokens", 2, n))
+    return texts.select(*keep, F.explode(zipped).alias("p")).select(
+        *keep, F.col("p").getField("0").alias("w1"), F.col("p").getField("1").alias("w2"))
 
 
 def _stem_batch(words: pd.Series) -> pd.Series:
@@ -84,12 +91,8 @@ def pmi_bigrams(texts: DataFrame, top: int = TOP_BIGRAMS, min_count: int = 1) ->
     toks = texts.select(F.explode("tokens").alias("token"))
     counts = toks.groupBy("token").agg(F.count(F.lit(1)).alias("c"))
     total = toks.select(F.count(F.lit(1))).scalar()
-    pairs = (texts.select(F.explode(F.transform(
-        F.arrays_zip(F.slice("tokens", 1, F.greatest(F.size("tokens") - 1, F.lit(0))),
-                     F.slice("tokens", 2, F.greatest(F.size("tokens") - 1, F.lit(0)))),
-        lambda p: F.struct(p["0"].alias("w1"), p["1"].alias("w2")))).alias("p"))
-        .groupBy(F.col("p.w1").alias("w1"), F.col("p.w2").alias("w2")).agg(F.count(F.lit(1)).alias("pair_count"))
-        .where(F.col("pair_count") >= min_count))
+    pairs = (explode_pairs(texts).groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("pair_count"))
+             .where(F.col("pair_count") >= min_count))
     c1 = counts.select(F.col("token").alias("w1"), F.col("c").alias("c1"))
     c2 = counts.select(F.col("token").alias("w2"), F.col("c").alias("c2"))
     scored = pairs.join(c1, "w1").join(c2, "w2").select(
@@ -117,7 +120,7 @@ def count_vectors(texts: DataFrame, index: DataFrame) -> DataFrame:
     words = texts.select("day", F.explode("tokens").alias("token"))
     stems = words.select("token").distinct().withColumn("term", porter_stem(F.col("token")))
     uni = words.join(stems, "token").select("day", "term")
-    bi = texts.select("day", F.explode(pairs_of(F.col("tokens"))).alias("term"))
+    bi = explode_pairs(texts, "day").select("day", F.concat_ws(" ", "w1", "w2").alias("term"))
     hits = uni.unionByName(bi).join(index, "term")
     return hits.groupBy("day", "term_id").agg(F.count(F.lit(1)).alias("count"))
 
