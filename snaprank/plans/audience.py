@@ -246,7 +246,7 @@ def product_reach_approx(spark: SparkSession, base_dir: str, as_of: str | None =
     return reach_approx(t.videos, as_of or latest_date(t.videos, "created_at"))
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------- equivalent SQL (DuckDB), for tests
 # DuckDB statements over the raw tables, for the default parameters.
 
 

@@ -88,7 +88,7 @@ def creator_label_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     return resolve_labels(t.creators, t.videos)
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------- equivalent SQL (DuckDB), for tests
 # Rounding to two decimals goes through the shortest decimal text of the
 # double, the way Spark's `round` does, so .xx5 edges agree.
 

@@ -147,7 +147,7 @@ def load_follow_events(follows: DataFrame, pair_days_path: str) -> None:
     write_partitions(follow_pair_days(follows), pair_days_path, ["day"])
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------- equivalent SQL (DuckDB), for tests
 
 _VALID_DAY = "(regexp_full_match({c}, '[0-9]{{8}}') AND try_strptime({c}, '%Y%m%d') IS NOT NULL)"
 

@@ -101,7 +101,7 @@ def comment_orphan_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return orphan_comments(t.video_comments, t.videos, t.fans)
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------- equivalent SQL (DuckDB), for tests
 
 _CHANGES = """
 params AS (SELECT max(d) AS day FROM creator_daily),

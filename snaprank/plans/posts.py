@@ -91,7 +91,7 @@ def post_author_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return author_counts(Tables(spark, base_dir).posts)
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------- equivalent SQL (DuckDB), for tests
 
 POST_FLATTEN_SQL = """
 SELECT post_id, created_at, text, source,

@@ -64,7 +64,7 @@ def fan_birth_animal(spark: SparkSession, base_dir: str) -> DataFrame:
     return birth_animals(Tables(spark, base_dir).fans)
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------- equivalent SQL (DuckDB), for tests
 
 VIDEO_PRODUCT_EXPLODE_SQL = """
 WITH pieces AS (

@@ -123,7 +123,7 @@ def video_product_week_board(spark: SparkSession, base_dir: str, day: str | None
     return week_board(t.video_daily, t.videos, _day(t, day))
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------- equivalent SQL (DuckDB), for tests
 
 _VIDEO_DAY = """
 params AS (

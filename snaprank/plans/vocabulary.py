@@ -187,7 +187,7 @@ def review_count_vectors(spark: SparkSession, base_dir: str, stop_words: Iterabl
     return count_vectors(texts, index)
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------- equivalent SQL (DuckDB), for tests
 
 _SHEET_ROWS = """
 sheet AS (
