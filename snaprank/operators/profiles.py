@@ -63,4 +63,4 @@ def parse_distribution(text: Column) -> Column:
     kept = F.filter(parsed, lambda s: (s["name"] != F.lit(""))
                     & s["num_text"].isNotNull() & s["num_text"].rlike("^[0-9]+$"))
     return F.transform(kept, lambda s: F.struct(
-        s["name"].alias("name"), s["num_text"].cast("long").alias("num")))
+        s["name"].alias("name"), s["num_text"].try_cast("long").alias("num")))
