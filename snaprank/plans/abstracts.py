@@ -46,7 +46,7 @@ def onehot_labels(abstracts: DataFrame) -> DataFrame:
     return rows.select("abstract_id", *[(F.col("label") == n).cast("int").alias(n) for n in names])
 
 
-def classifier_pipeline(num_features: int = 1 << 16, reg: float = 0.01, max_iter: int = 30) -> Pipeline:
+def classifier_pipeline(num_features: int = 1 << 16, reg: float = 0.01, max_iter: int = 15) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="keep"),
         RegexTokenizer(inputCol="abstract", outputCol="words", pattern=WORD_PATTERN, gaps=False),
