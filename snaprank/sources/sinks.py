@@ -26,24 +26,30 @@ def write_board(df: DataFrame, path: str) -> None:
     write_partitions(df, path, ["board", "d"])
 
 
+# Whole-output writers never delete what is already at the target: they
+# write into a new folder and fail if it exists.  Only the partition writer
+# above replaces data, and only the partitions present in the batch.
+NEW_ONLY = "errorifexists"
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace a whole table (the write lands in a new set of files and the
-    old ones are removed only after the job succeeds)."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    """Write a complete table into a new folder."""
+    df.write.mode(NEW_ONLY).format(fmt).save(path)
 
 
 def write_lines(df: DataFrame, path: str, line: str = "line") -> None:
-    """Write one text line per row from column `line`."""
-    df.select(F.col(line).alias("value")).write.mode("overwrite").text(path)
+    """Write one text line per row from column `line` into a new folder."""
+    df.select(F.col(line).alias("value")).write.mode(NEW_ONLY).text(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """CSV files with a header row, into a new folder."""
+    df.write.mode(NEW_ONLY).option("header", True).csv(path)
 
 
 def write_xml(df: DataFrame, path: str, row_tag: str, root_tag: str) -> None:
-    """Nested rows as XML with the built-in XML data source."""
-    (df.write.mode("overwrite").format("xml")
+    """Nested rows as XML with the built-in XML data source, into a new folder."""
+    (df.write.mode(NEW_ONLY).format("xml")
      .option("rowTag", row_tag).option("rootTag", root_tag).save(path))
 
 
