@@ -72,17 +72,39 @@ def _stem_batch(words: pd.Series) -> pd.Series:
 
 
 def porter_stem(words: Column) -> Column:
-    """Column of Porter stems, computed in Arrow batches."""
-    return F.pandas_udf(_stem_batch, "string")(words)
+    """Column of Porter stems, computed in Arrow batches.
+
+    The stemmer is a pure function, but it is declared non-deterministic so
+    that the optimizer keeps it where it is written: otherwise filters on
+    the stem (inferred not-null tests, length tests) are pushed below the
+    `distinct` that precedes it and every token occurrence, not every
+    distinct token, goes through Python.
+    """
+    return F.pandas_udf(_stem_batch, "string").asNondeterministic()(words)
+
+
+def token_stems(texts: DataFrame) -> DataFrame:
+    """Every distinct token with its Porter stem.
+
+    Jobs that need stems both for the vocabulary and for counting pass this
+    one frame to both; the two joins then share one exchange, so each token
+    goes through the Python stemmer once.
+    """
+    tokens = texts.select(F.explode("tokens").alias("token")).distinct()
+    return tokens.select("token", porter_stem(F.col("token")).alias("stem"))
 
 
-def vocabulary(texts: DataFrame, n_days: Column) -> DataFrame:
+def vocabulary(texts: DataFrame, n_days: Column, stems: DataFrame | None = None) -> DataFrame:
     """Tokens found on between MIN_DAYS and ceil(n_days / 2) distinct days,
-    with stems longer than two letters."""
+    with stems longer than two letters.  `stems` (token, stem), when given,
+    supplies the stems; otherwise only the kept tokens are stemmed."""
     per_day = texts.select("day", F.explode("tokens").alias("token")).distinct()
     days = per_day.groupBy("token").agg(F.count(F.lit(1)).alias("days"))
     kept = days.where((F.col("days") >= MIN_DAYS) & (F.col("days") <= F.ceil(n_days / 2)))
-    stemmed = kept.withColumn("stem", porter_stem(F.col("token")))
+    if stems is None:
+        stemmed = kept.withColumn("stem", porter_stem(F.col("token")))
+    else:
+        stemmed = kept.join(stems, "token")
     return stemmed.where(F.length("stem") > 2).select("token", "stem", "days")
 
 
@@ -114,12 +136,12 @@ def term_index(vocab: DataFrame, bigrams: DataFrame) -> DataFrame:
     return number_rows(ordered, 0, "term_id").select(F.col("term_id").cast("int").alias("term_id"), "term")
 
 
-def count_vectors(texts: DataFrame, index: DataFrame) -> DataFrame:
+def count_vectors(texts: DataFrame, index: DataFrame, stems: DataFrame | None = None) -> DataFrame:
     """Per day and indexed term, how often it occurs: stemmed unigrams whose
     stem is indexed and adjacent pairs that are indexed bigrams."""
     words = texts.select("day", F.explode("tokens").alias("token"))
-    stems = words.select("token").distinct().withColumn("term", porter_stem(F.col("token")))
-    uni = words.join(stems, "token").select("day", "term")
+    stems = token_stems(texts) if stems is None else stems
+    uni = words.join(stems, "token").select("day", F.col("stem").alias("term"))
     bi = explode_pairs(texts, "day").select("day", F.concat_ws(" ", "w1", "w2").alias("term"))
     hits = uni.unionByName(bi).join(index, "term")
     return hits.groupBy("day", "term_id").agg(F.count(F.lit(1)).alias("count"))
@@ -183,8 +205,9 @@ def review_count_vectors(spark: SparkSession, base_dir: str, stop_words: Iterabl
                          min_count: int = 1) -> DataFrame:
     """Per-day counts of indexed terms."""
     texts, n_days = _texts(spark, base_dir, stop_words)
-    index = term_index(vocabulary(texts, n_days), pmi_bigrams(texts, TOP_BIGRAMS, min_count))
-    return count_vectors(texts, index)
+    stems = token_stems(texts)
+    index = term_index(vocabulary(texts, n_days, stems), pmi_bigrams(texts, TOP_BIGRAMS, min_count))
+    return count_vectors(texts, index, stems)
 
 
 # ------------------------------------------- equivalent SQL (DuckDB), for tests

@@ -3,7 +3,7 @@
 import io
 from contextlib import redirect_stdout
 
-from snaprank.plans import creator_boards, product_boards, audience
+from snaprank.plans import creator_boards, product_boards, audience, vocabulary
 
 
 def _plan(df) -> str:
@@ -43,3 +43,13 @@ def test_distributions_gather_counts_not_rows(spark, sf_dir):
     plan = _plan(audience.creator_audience_profile(spark, sf_dir, as_of="20240330"))
     # Rows are counted per (creator, facet, value) before pieces are gathered.
     assert plan.index("collect_list") < plan.index("count(1)") or "partial_count" in plan
+
+
+def test_stemmer_sees_distinct_tokens_only(spark, sf_dir):
+    plan = _plan(vocabulary.review_count_vectors(spark, sf_dir))
+    tree = plan.split("\n\n")[0]
+    # Every Python stage sits above the aggregate that makes tokens distinct.
+    lines = tree.splitlines()
+    for i, line in enumerate(lines):
+        if "ArrowEvalPython" in line:
+            assert "HashAggregate" in lines[i + 1] or "HashAggregate" in lines[i + 2]
