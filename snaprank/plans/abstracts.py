@@ -28,11 +28,16 @@ def labelled(abstracts: DataFrame) -> DataFrame:
     return abstracts.where((F.col("split") == "train") & F.col("label").isNotNull())
 
 
-def split_parts(abstracts: DataFrame, seed: int = DEFAULT_SEED, train_percent: int = TRAIN_PERCENT) -> DataFrame:
-    """'train' or 'valid' per labelled abstract from a hash of (id, seed)."""
+def part_of(seed: int = DEFAULT_SEED, train_percent: int = TRAIN_PERCENT) -> F.Column:
+    """'train' or 'valid' from a hash of (abstract_id, seed): the same answer
+    for a row wherever and whenever it is computed."""
     bucket = F.pmod(F.xxhash64(F.col("abstract_id"), F.lit(seed)), F.lit(100))
-    part = F.when(bucket < train_percent, F.lit("train")).otherwise(F.lit("valid"))
-    return labelled(abstracts).select("abstract_id", part.alias("part"))
+    return F.when(bucket < train_percent, F.lit("train")).otherwise(F.lit("valid"))
+
+
+def split_parts(abstracts: DataFrame, seed: int = DEFAULT_SEED, train_percent: int = TRAIN_PERCENT) -> DataFrame:
+    """'train' or 'valid' per labelled abstract."""
+    return labelled(abstracts).select("abstract_id", part_of(seed, train_percent).alias("part"))
 
 
 def onehot_labels(abstracts: DataFrame) -> DataFrame:
@@ -59,8 +64,7 @@ def classifier_pipeline(num_features: int = 1 << 16, reg: float = 0.01, max_iter
 
 def fit(abstracts: DataFrame, seed: int = DEFAULT_SEED) -> tuple[PipelineModel, DataFrame, DataFrame]:
     """Model fitted on the training part; returns (model, train rows, validation rows)."""
-    parts = split_parts(abstracts, seed)
-    rows = labelled(abstracts).join(parts, "abstract_id")
+    rows = labelled(abstracts).withColumn("part", part_of(seed))
     train = rows.where(F.col("part") == "train")
     valid = rows.where(F.col("part") == "valid")
     return classifier_pipeline().fit(train), train, valid
@@ -86,8 +90,7 @@ def validation_report(abstracts: DataFrame, seed: int = DEFAULT_SEED) -> DataFra
     """Validation accuracy, majority-class share and mean log loss."""
     model, train, valid = fit(abstracts, seed)
     labels = model.stages[0].labels
-    majority = train.groupBy("label").count().select(F.max("count")).scalar() / train.select(
-        F.count(F.lit(1))).scalar()
+    majority = train.groupBy("label").count().select(F.max("count") / F.sum("count")).scalar()
     scored = predictions(model, valid)
     idx = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("label"))
     p_true = F.when(idx > 0, F.element_at("probs", idx.cast("int"))).otherwise(F.lit(0.0))
