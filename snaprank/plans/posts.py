@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snaprank.sources.sinks import write_jdbc
 from snaprank.sources.tables import Tables
@@ -12,6 +13,14 @@ METRICS = ["retweet_count", "reply_count", "quote_count", "like_count"]
 AUTHOR_FIELDS = ["name", "username", "location"]
 
 
+def read_posts_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Posts stored as JSON lines (one nested post object per line), read
+    with a declared schema such as that of an existing post table: no
+    inference pass over the files, and fields missing in a line come back
+    null instead of failing the read."""
+    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+
+
 def flatten_posts(posts: DataFrame) -> DataFrame:
     """One flat row per post: metrics, first link, author fields, and the
     verified flag as 'T' / 'F'."""

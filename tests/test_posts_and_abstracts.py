@@ -69,3 +69,15 @@ def test_classifier_beats_majority(spark, request, which, scratch_dir):
     out = os.path.join(scratch_dir, "predictions")
     ab.write_predictions(preds, out)
     assert spark.read.option("header", True).csv(out).count() == preds.count()
+
+
+def test_json_posts_read_back_like_the_table(spark, odd_dir, scratch_dir):
+    table = spark.read.parquet(os.path.join(odd_dir, "posts.parquet"))
+    target = os.path.join(scratch_dir, "posts_json")
+    # Spark's JSON writer keeps milliseconds by default; keep microseconds.
+    table.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(target)
+    back = ps.read_posts_json(spark, target, table.schema)
+    assert back.count() == table.count()
+    expect = ps.flatten_posts(table)
+    got = ps.flatten_posts(back)
+    assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
