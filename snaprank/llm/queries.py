@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaprank.llm import exact_dedup, mixing, packing, sharding, token_files
+from snaprank.llm import embedding_dedup, exact_dedup, line_dedup, mixing, packing, sharding, simhash, token_files
 from snaprank.llm.shared import new_folder
 from snaprank.sources.tables import read_table
 
@@ -48,3 +48,18 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
     return packing.pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_path())
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints of three-word shingles differ in at most three bits."""
+    return simhash.near_duplicates(read_table(spark, sf_dir, "documents"), width=3, most_bits=3)
+
+
+def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.95 or more."""
+    return embedding_dedup.near_duplicates(read_table(spark, sf_dir, "embeddings"), threshold=0.95)
+
+
+def lines_once(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents without the passages that an earlier document has too."""
+    return line_dedup.drop_repeated_lines(read_table(spark, sf_dir, "documents")).select("doc_id", "text")
