@@ -81,3 +81,16 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
     times = F.when(F.col("size") == 0, 1).otherwise(times).cast("int")
     return queued.withColumn("passes", times).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("passes")).alias("taken"), "passes", "finish")
+
+
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, passes: int = MOST_PASSES,
+                    seed: int = 1) -> DataFrame:
+    """The rows of `docs` that `mix` takes, each as often as it takes them.
+
+    Rows that share a doc_id, null too, are taken as often as the one of them
+    that is taken most.
+    """
+    taken = mix(docs, weights, share, passes, seed).where("passes > 0").groupBy(F.col("doc_id").alias("_of")).agg(
+        F.max("passes").alias("_times"))
+    joined = docs.join(taken, docs["doc_id"].eqNullSafe(F.col("_of")))
+    return joined.withColumn("_times", F.explode(F.array_repeat(F.lit(0), F.col("_times")))).select(*(docs[c] for c in docs.columns))

@@ -35,10 +35,10 @@ class Memo:
     """A function of n-gram codes whose values are kept in a table of fixed size,
     so that a frequent n-gram is worked out once."""
 
-    def __init__(self, compute: Callable[[np.ndarray], np.ndarray], bits: int = 21):
+    def __init__(self, compute: Callable[[np.ndarray], np.ndarray], bits: int = 21, kind: type = np.float32):
         self.compute, self.shift = compute, np.uint64(64 - bits)
         self.keys = np.full(1 << bits, -1, dtype=np.int64)
-        self.values = np.zeros(1 << bits, dtype=np.float32)
+        self.values = np.zeros(1 << bits, dtype=kind)
 
     def __call__(self, wanted: np.ndarray) -> np.ndarray:
         slots = (wanted.view(np.uint64) * SPREAD) >> self.shift

@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaprank.llm import embedding_dedup, exact_dedup, line_dedup, mixing, packing, sharding, simhash, token_files
+from snaprank.llm import (context_mixing, embedding_dedup, exact_dedup, line_dedup, mixing, packing, quality, sharding,
+                          simhash, token_files)
 from snaprank.llm.shared import new_folder
 from snaprank.sources.tables import read_table
 
@@ -63,3 +64,13 @@ def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def lines_once(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents without the passages that an earlier document has too."""
     return line_dedup.drop_repeated_lines(read_table(spark, sf_dir, "documents")).select("doc_id", "text")
+
+
+def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability of every document under a model of nine tenths of them."""
+    return context_mixing.score_documents(read_table(spark, sf_dir, "documents"))
+
+
+def quality_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of trusted text, and whether it is kept."""
+    return quality.classify(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))

@@ -14,6 +14,8 @@ from snaprank.session import checkpoint_root
 # What separates words: a run of the space and the five ASCII control
 # characters from tab to carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
+# For bytes.translate: A-Z to a-z.
+LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

@@ -10,11 +10,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaprank.llm.shared import block_pairs, components, roots, stored
+from snaprank.llm.shared import LOWER, block_pairs, components, roots, stored
 
 PIVOTS = 24
 MOST_COMPARED = 1000
-LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
 def fingerprint(text: str | None, width: int = 3) -> int:
@@ -163,3 +162,17 @@ def near_duplicates(docs: DataFrame, width: int = 3, most_bits: int = 3) -> Data
     found = stored(rooted.join(lowest, "root").select("fingerprint", "component_id"), "groups")
     return prints.join(found, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one(docs: DataFrame, width: int = 3, most_bits: int = 3) -> DataFrame:
+    """`docs` (doc_id, text and any other columns) with one row of each group of
+    `near_duplicates`: the one with the smallest doc_id.
+
+    A repeated row stays once; different texts of one doc_id stay or go
+    together.  Rows without a doc_id stay: nothing tells them apart.
+    """
+    own = near_duplicates(docs, width, most_bits).where("doc_id = component_id")
+    marks = stored(own.groupBy(F.col("doc_id").alias("_first")).agg(F.count("*").alias("_rows")), "first-copies")
+    single, repeated = (docs.join(marks.where(rows), F.col("doc_id") == F.col("_first"), "left_semi")
+                        for rows in ("_rows = 1", "_rows > 1"))
+    return single.union(repeated.dropDuplicates(["doc_id", "text"])).union(docs.where(F.col("doc_id").isNull()))
