@@ -1,9 +1,16 @@
-"""Scoring texts by online logistic mixing of hashed-context bit predictors."""
+"""Scoring texts by online logistic mixing of hashed-context bit predictors.
+
+A text is scored as the bytes of its words, A-Z as a-z, with one blank between
+them and an end mark behind.  Each byte is predicted bit by bit from the last
+0 to 5 bytes and from the word so far.  What is known when a byte is predicted
+fits into 64 bits, its code: the byte, the five before it, and 16 bits for
+what the word had before those.
+"""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 from itertools import chain
 
@@ -12,232 +19,319 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaprank.llm.ngrams import Memo, codes, sums
+from snaprank.llm.ngrams import Memo
 from snaprank.llm.shared import LOWER, slices, stored
 
-ORDERS = 6  # predictors see the last 0 to 5 bytes
+WINDOW = 6
+ORDERS = (1, 2, 3, 5)
+PREDICTORS = len(ORDERS) + 1
 SLOT_BITS = 23
 MOST_COUNT = 60_000
-GATES = ORDERS * 4 + 1
+LEVELS = 8
+GATES = LEVELS * LEVELS
 STEPS = 33
+RATES = (0.02, 0.005)
+LARGEST = 12.0
+PART = 4096
 COMMON_WORDS = 1 << 17
 CACHED_WORDS = 300_000
-HELD_GRAMS = 1 << 21
+HELD_CODES = 1 << 21
 SLICE_BYTES = 1 << 20
 TEXT_END = b"\xff"  # no UTF-8 text holds this byte
 WORD_END = b" "  # no word is a blank
-
-
-def stretch(p: np.ndarray) -> np.ndarray:
-    return np.log(p / (1 - p))
+SPREAD = 0x9E3779B97F4A7C15
+LOGS = np.log(np.arange(1 << 16) + 0.1)
+SIZES = np.minimum(np.log2(np.arange(1 << 16) + 1).astype(int), LEVELS - 1)
 
 
 def squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    return 1 / (1 + np.exp(-np.clip(x, -LARGEST, LARGEST)))
 
 
-def bit(grams: np.ndarray, at: int) -> np.ndarray:
-    """Bit `at` of each gram's last byte, the highest one first."""
-    return grams >> 7 - at & 1
+def bit(codes: np.ndarray, at: int) -> np.ndarray:
+    """Bit `at` of each code's last byte, the highest one first."""
+    return codes >> 7 - at & 1
 
 
-def nodes(grams: np.ndarray, at: int) -> np.ndarray:
+def nodes(codes: np.ndarray, at: int) -> np.ndarray:
     """The bits of the last byte before bit `at`, behind a one."""
-    return 1 << at | (grams & 255) >> 8 - at
+    return 1 << at | (codes & 255) >> 8 - at
+
 
+def contexts(codes: np.ndarray) -> np.ndarray:
+    """A hash of what each predictor looks at: as many bytes before the last one
+    as its number says, or for the last predictor the word so far."""
+    window = codes >> 8 & (1 << 40) - 1
+    word = window
+    for before in range(1, WINDOW):
+        word = np.where(word >> 8 * (before - 1) & 255 == 32, word & (1 << 8 * before) - 1, word)
+    seen = [window & (1 << 8 * order) - 1 for order in ORDERS] + [word | codes >> 8 & ~((1 << 40) - 1)]
+    return np.stack([(s.view(np.uint64) * np.uint64(8) + np.uint64(p)) * np.uint64(SPREAD) for p, s in enumerate(seen)])
 
-def slots(grams: np.ndarray, at: int, order: int) -> np.ndarray:
-    """Where the predictor of `order` counts bit `at`: a hash of the last `order`
-    bytes and of the bits known so far."""
-    context = (grams >> 8 & (1 << 8 * order) - 1) << 8 | nodes(grams, at)
-    mixed = (context.view(np.uint64) * np.uint64(8) + np.uint64(order)) * np.uint64(0x9E3779B97F4A7C15)
-    return ((mixed ^ mixed >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+def slots(seen: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """Where a predictor counts the next bit, by what it sees and the bits before."""
+    mixed = (seen ^ seen >> np.uint64(29)) + node.view(np.uint64) * np.uint64(0x94D049BB133111EB)
+    return ((mixed ^ mixed >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
 
 
 @dataclass
 class Mixer:
-    """Bit predictors (how often each slot saw a zero and a one), the weights that
-    combine them, and the map that refines the outcome."""
+    """Bit predictors, the weights that combine them, and the map that refines
+    the outcome.
+
+    `seen` holds how often each slot saw a zero (low 16 bits) and a one.  A
+    predictor's weight is picked by a gate: how often its own context was seen,
+    and how often the word so far was.
+    """
 
     seen: np.ndarray
-    weights: np.ndarray = field(default_factory=lambda: np.full((GATES, ORDERS), 0.3))
+    weights: np.ndarray = field(default_factory=lambda: np.full((PREDICTORS, GATES), 0.25))
     refined: np.ndarray | None = None
 
-    def inputs(self, grams: np.ndarray, at: int, left_out: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """What each predictor says of bit `at`, and the gate that picks the
-        weights: the longest context seen before and how often it was seen.
-        `left_out` takes back one sight of each gram, which gives what the
-        predictors would say if they had not learned from it."""
-        said, gate = np.zeros((len(grams), ORDERS)), np.zeros(len(grams), dtype=np.int64)
-        for order in range(ORDERS):
-            counts = self.seen[slots(grams, at, order)].astype(float)
-            if left_out:
-                own = np.arange(len(grams)), bit(grams, at)
-                counts[own] = np.maximum(counts[own] - 1, 0)
-            total = counts.sum(axis=1)
-            said[:, order] = stretch((counts[:, 1] + 0.05) / (total + 0.1))
-            level = np.minimum(np.log2(np.maximum(total, 1)).astype(int) // 2, 3)
-            gate = np.where(total > 0, 4 * order + level + 1, gate)
-        return said, gate
-
-    def refine(self, p: np.ndarray, node: np.ndarray) -> np.ndarray:
-        if self.refined is None:
-            return p
-        return (p + self.refined[node, step(p)]) / 2
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each gram's last byte after the others."""
-        found = np.zeros(len(grams))
-        for part in range(0, len(grams), 1 << 16):
-            own = grams[part:part + (1 << 16)]
-            for at in range(8):
-                said, gate = self.inputs(own, at)
-                p = self.refine(mixed(said, self.weights[gate]), nodes(own, at))
-                found[part:part + (1 << 16)] += np.log10(np.where(bit(own, at) == 1, p, 1 - p))
+    def bits(self, codes: np.ndarray, left_out: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each bit of the last bytes: its value, the node it is at, and what
+        each predictor says (as a logit) by which gate.  `left_out` takes back
+        one sight of each code: what would be said if it had not been seen."""
+        seen = contexts(codes)
+        for at in range(8):
+            value, node = bit(codes, at), nodes(codes, at)
+            said, level = np.empty(seen.shape), np.empty(seen.shape, dtype=np.int64)
+            for p in range(PREDICTORS):
+                counts = self.seen[slots(seen[p], node)]
+                zeros, ones = (counts & 0xFFFF).astype(np.int64), (counts >> 16).astype(np.int64)
+                if left_out:
+                    zeros, ones = np.maximum(zeros - (1 - value), 0), np.maximum(ones - value, 0)
+                said[p] = LOGS[ones] - LOGS[zeros]
+                level[p] = SIZES[np.minimum(zeros + ones, 0xFFFF)]
+            yield value, node, said, level * LEVELS + level[-1]
+
+    def mixed(self, said: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        return squash(sum(self.weights[p, gate[p]] * said[p] for p in range(PREDICTORS)))
+
+    def log10(self, codes: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each code's last byte after the others."""
+        found = np.zeros(len(codes))
+        for start in range(0, len(codes), PART):
+            for value, node, said, gate in self.bits(codes[start:start + PART]):
+                p = self.mixed(said, gate)
+                if self.refined is not None:
+                    p = (p + self.refined[node, step(p)]) / 2
+                found[start:start + PART] += np.log10(np.where(value == 1, p, 1 - p))
         return found
 
-
-def mixed(said: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return squash(np.clip(np.einsum("ij,ij->i", said, weights), -12, 12))
+    def learn(self, codes: np.ndarray, n: np.ndarray, rate: float) -> np.ndarray:
+        """Move the weights against the error on each bit, `PART` codes at a time;
+        how much each gate has learned from."""
+        learned = np.zeros((PREDICTORS, GATES))
+        for start in range(0, len(codes), PART):
+            times = n[start:start + PART].astype(float)
+            for value, _, said, gate in self.bits(codes[start:start + PART], left_out=True):
+                error = (value - self.mixed(said, gate)) * times
+                for p in range(PREDICTORS):
+                    total = np.bincount(gate[p], times, GATES)
+                    self.weights[p] += rate * np.bincount(gate[p], error * said[p], GATES) / (total + times.mean())
+                    learned[p] += total
+        return learned
+
+    def outcomes(self, codes: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """How often bits were zero and one, by node and by what the mix said."""
+        cells = np.zeros((2, 256 * STEPS))
+        for start in range(0, len(codes), PART):
+            for value, node, said, gate in self.bits(codes[start:start + PART], left_out=True):
+                cell = node * STEPS + step(self.mixed(said, gate))
+                for b in (0, 1):
+                    cells[b] += np.bincount(cell, n[start:start + PART] * (value == b), 256 * STEPS)
+        return cells
 
 
 def step(p: np.ndarray) -> np.ndarray:
-    """The part of the stretched range, cut into `STEPS`, that `p` is in."""
-    return np.rint((stretch(p) + 12) / 24 * (STEPS - 1)).astype(int)
+    """The part of the range of logits, cut into `STEPS`, that `p` is in."""
+    return np.rint((np.log(p / (1 - p)) / LARGEST + 1) / 2 * (STEPS - 1)).astype(int)
+
+
+def refinement(cells: np.ndarray) -> np.ndarray:
+    """How likely a one is in each cell, which begins with the weight of 20 bits at
+    the probability that it stands for."""
+    start = np.tile(squash(np.linspace(-LARGEST, LARGEST, STEPS)), 256)
+    return ((cells[1] + 20 * start) / (cells.sum(axis=0) + 20)).reshape(256, STEPS)
+
+
+def count_bits(cells: np.ndarray, codes: np.ndarray, n: np.ndarray) -> None:
+    """Add to `cells` (slot, then the bit) what the codes' last bytes count."""
+    for start in range(0, len(codes), PART):
+        own, times = codes[start:start + PART], n[start:start + PART]
+        seen = contexts(own)
+        for at in range(8):
+            node, value = nodes(own, at), bit(own, at)
+            for p in range(PREDICTORS):
+                np.add.at(cells, slots(seen[p], node) << 1 | value, times)
 
 
 class WordCodes(dict):
-    """Words to 64-bit hashes; remembers the words met last."""
+    """Words to 64-bit hashes, those of Spark's xxhash64; keeps the words met last."""
 
     def __missing__(self, word: bytes) -> int:
-        from xxhash import xxh64_intdigest
+        from xxhash import xxh64_digest
 
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = code = xxh64_intdigest(word) - (1 << 63)
+        self[word] = code = int.from_bytes(xxh64_digest(word, 42), "big", signed=True)
         return code
 
 
 def words(text: str | None) -> list[bytes]:
-    return [*(text or "").encode().translate(LOWER).split(), WORD_END]
+    return (text or "").encode().translate(LOWER).split()
+
+
+class Coder:
+    """The codes of whole texts.  Only the beginnings of common words are told
+    apart beyond the last five bytes, so rare words make few new codes."""
+
+    def __init__(self, common: list[bytes]):
+        inverse = pow(SPREAD, -1, 1 << 64)
+        self.powers, self.inverses = (np.cumprod(np.full(1 << 21, x, dtype=np.uint64)) for x in (SPREAD, inverse))
+        self.known = np.zeros(1 << 24, dtype=bool)
+        for start in range(0, len(common), 10_000):
+            flat = np.frombuffer(b" ".join([b"", *common[start:start + 10_000]]), np.uint8)
+            self.known[self.beginnings(flat)[0] >> np.uint64(40)] = True
+
+    def beginnings(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of each byte's word up to and with that byte, and the place of
+        the blank before it."""
+        if len(flat) > len(self.powers):
+            self.powers, self.inverses = (np.cumprod(np.full(len(flat), x[0])) for x in (self.powers, self.inverses))
+        blank = np.maximum.accumulate(np.where(flat == 32, np.arange(len(flat)), 0))
+        total = np.cumsum(flat * self.powers[:len(flat)], dtype=np.uint64)
+        return (total - total[blank]) * self.inverses[:len(flat)] * np.uint64(SPREAD), blank
+
+    def codes(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The codes of all texts, with some of blanks between them, and where
+        each text begins and ends."""
+        parts = [b" ".join(t) + TEXT_END for t in texts]
+        flat = np.frombuffer(b" " * WINDOW + (b" " * WINDOW).join(parts), np.uint8)
+        ends = np.cumsum([len(p) + WINDOW for p in parts])
+        one = flat.astype(np.int64)
+        two = one[:-1] << 8 | one[1:]
+        four = two[:-2] << 16 | two[2:]
+        found = np.full(len(flat), 0x202020202020)
+        found[WINDOW - 1:] = four[:-2] << 16 | two[4:]
+        beginning, blank = self.beginnings(flat)
+        place = np.flatnonzero(blank[WINDOW - 1:-1] < np.arange(len(flat) - WINDOW))
+        earlier = beginning[place]
+        known = self.known[earlier >> np.uint64(40)]
+        found[place[known] + WINDOW] |= ((earlier[known] >> np.uint64(16) | np.uint64(1)) << np.uint64(48)).view(np.int64)
+        return found, np.concatenate([[0], ends[:-1]]) + WINDOW, ends
+
+
+def between(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sum of `values` from each beginning to its end."""
+    total = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
+    return total[ends] - total[begins]
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often the texts of `docs` hold each word, an end per text included:
+    word, n, code."""
 
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                seen.update(words(text))
+                if len(seen) > CACHED_WORDS:
+                    yield pd.DataFrame({"word": seen.keys(), "n": seen.values()})
+                    seen.clear()
+            seen[WORD_END] += len(batch)
+        yield pd.DataFrame({"word": seen.keys(), "n": seen.values()})
 
-def grams_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    return codes([(t or "").encode() + TEXT_END for t in texts], "u1", ORDERS)
+    return stored(docs.select("text").mapInPandas(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+                  .withColumn("code", F.xxhash64("word")), "word-counts")
 
 
-def corpus_counts(docs: DataFrame) -> DataFrame:
-    """How often the texts of `docs` hold each word (by its hash) and each gram of
-    `ORDERS` bytes: is_word, code, n."""
+def code_counts(docs: DataFrame, common: list[bytes]) -> DataFrame:
+    """How often the texts of `docs` hold each code: code, n."""
+    shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        found, places = np.unique(np.concatenate([g for g, _ in held]), return_inverse=True)
+        found, places = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
         return found, np.bincount(places, np.concatenate([n for _, n in held])).astype(np.int64)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, held, size, code = Counter(), [], 0, WordCodes()
-
-        def words_so_far() -> pd.DataFrame:
-            return pd.DataFrame({"is_word": True, "code": [code[w] for w in seen], "n": list(seen.values())})
-
+        coder, held, size = Coder(shared.value), [], 0
         for batch in batches:
             texts = batch["text"].tolist()
             for cut in slices([len(t or "") for t in texts], SLICE_BYTES):
-                for text in texts[cut]:
-                    seen.update(words(text))
-                held.append(np.unique(grams_of(texts[cut])[0], return_counts=True))
+                held.append(np.unique(coder.codes([words(t) for t in texts[cut]])[0], return_counts=True))
                 size += len(held[-1][0])
-                if size > HELD_GRAMS:
+                if size > HELD_CODES:
                     held = [merged(held)]
                     size = len(held[0][0])
-                    if size > HELD_GRAMS // 2:
-                        yield pd.DataFrame({"is_word": False, "code": held[0][0], "n": held[0][1]})
+                    if size > HELD_CODES // 2:
+                        yield pd.DataFrame({"code": held[0][0], "n": held[0][1]})
                         held, size = [], 0
-                if len(seen) > CACHED_WORDS:
-                    yield words_so_far()
-                    seen.clear()
-        yield words_so_far()
         if held:
-            grams, n = merged(held)
-            yield pd.DataFrame({"is_word": False, "code": grams, "n": n})
+            codes, n = merged(held)
+            yield pd.DataFrame({"code": codes, "n": n})
 
-    return stored(docs.select("text").mapInPandas(counted, "is_word boolean, code long, n long")
-                  .groupBy("is_word", "code").agg(F.sum("n").alias("n")), "corpus-counts")
+    between_texts = F.col("code").bitwiseAND(0xFFFF) == 0x2020
+    return stored(docs.select("text").mapInPandas(counted, "code long, n long").where(~between_texts)
+                  .groupBy("code").agg(F.sum("n").alias("n")), "code-counts")
 
 
-def train(grams: DataFrame, passes: int = 2) -> Mixer:
-    """Learn from `grams` (code, n), every gram of the training texts.
+def train(codes: DataFrame) -> Mixer:
+    """Learn from `codes` (code, n), every code of the training texts.
 
-    Bit counts are summed by slot.  The weights are learned online, gram by
-    gram, in every partition; their means over the partitions start the next
-    pass.  A last pass counts how often a bit was one where the mix said so,
-    which refines what the mix says.
+    Bit counts are summed by slot.  The weights are learned online in every
+    partition; their means over the partitions start the next pass.  A last
+    pass counts how often a bit was one where the mix said so, which refines
+    what the mix says.
     """
-    session = grams.sparkSession
-
-    def bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cells = np.zeros(2 << SLOT_BITS, dtype=np.int64)
         for batch in batches:
-            own, n = batch["code"].to_numpy(), batch["n"].to_numpy()
-            keys = np.concatenate([slots(own, at, order) << 1 | bit(own, at) for at in range(8) for order in range(ORDERS)])
-            found, places = np.unique(keys, return_inverse=True)
-            yield pd.DataFrame({"key": found, "n": np.bincount(places, np.tile(n, 8 * ORDERS)).astype(np.int64)})
+            count_bits(cells, batch["code"].to_numpy(), batch["n"].to_numpy())
+        for start in range(0, len(cells), 1 << 20):
+            keys = np.flatnonzero(cells[start:start + (1 << 20)])
+            yield pd.DataFrame({"key": keys + start, "n": cells[start + keys]})
 
-    counts = (grams.mapInPandas(bits, "key int, n long").groupBy("key").agg(F.sum("n").alias("n"))
-              .groupBy(F.shiftright("key", 1).alias("slot"))
+    counts = (codes.mapInPandas(counted, "key int, n long").groupBy(F.shiftright("key", 1).alias("slot"))
               .agg(*(F.sum(F.when(F.col("key").bitwiseAND(1) == b, F.col("n")).otherwise(0)).alias(f"n{b}") for b in (0, 1))))
     # Counts beyond what 16 bits hold are scaled down together.
     scale = F.greatest(F.lit(1.0), F.greatest("n0", "n1") / MOST_COUNT)
+    zeros, ones = (F.ceil(F.col(c) / scale).cast("long") for c in ("n0", "n1"))
     # At most 2 ** SLOT_BITS rows at any size of the corpus.
-    table = counts.select("slot", *(F.ceil(F.col(c) / scale).cast("int").alias(c) for c in ("n0", "n1"))).toPandas()
-    seen = np.zeros((1 << SLOT_BITS, 2), dtype=np.uint16)
-    seen[table["slot"]] = table[["n0", "n1"]].to_numpy()
-    mixer = Mixer(seen)
-    shared = session.sparkContext.broadcast(seen)
+    table = counts.select("slot", F.shiftleft(ones, 16).bitwiseOR(zeros).alias("seen")).toPandas()
+    seen = np.zeros(1 << SLOT_BITS, dtype=np.uint32)
+    seen[table["slot"]] = table["seen"]
+    mixer, shared = Mixer(seen), codes.sparkSession.sparkContext.broadcast(seen)
 
-    def learned(weights: np.ndarray, rate: float):
+    def learning(weights: np.ndarray, rate: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
         def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own, total = Mixer(shared.value, weights.copy()), np.zeros(GATES)
+            own, total = Mixer(shared.value, weights.copy()), np.zeros((PREDICTORS, GATES))
             for batch in batches:
-                for start in range(0, len(batch), 2048):
-                    part = batch.iloc[start:start + 2048]
-                    code, n = part["code"].to_numpy(), np.sqrt(part["n"].to_numpy())
-                    for at in range(8):
-                        said, gate = own.inputs(code, at, left_out=True)
-                        error = (bit(code, at) - mixed(said, own.weights[gate])) * n
-                        sums_ = np.bincount(gate, n, GATES)
-                        for order in range(ORDERS):
-                            own.weights[:, order] += rate * np.bincount(gate, error * said[:, order], GATES) / np.maximum(sums_, 1)
-                        total += sums_
-            yield pd.DataFrame({"gate": range(GATES), "total": total, "weights": list(own.weights)})
+                total += own.learn(batch["code"].to_numpy(), batch["n"].to_numpy(), rate)
+            yield pd.DataFrame({"at": range(total.size), "total": total.ravel(), "weight": own.weights.ravel()})
         return learn
 
-    for rate in (0.02, 0.005)[:passes]:
-        found = (grams.mapInPandas(learned(mixer.weights, rate), "gate int, total double, weights array<double>")
-                 .where("total > 0").select("gate", "total", F.posexplode("weights").alias("order", "weight"))
-                 .groupBy("gate", "order").agg((F.sum(F.col("weight") * F.col("total")) / F.sum("total")).alias("weight")).toPandas())
-        weights = mixer.weights.copy()
-        weights[found["gate"], found["order"]] = found["weight"]
-        mixer = replace(mixer, weights=weights)
-    last = mixer.weights
+    for rate in RATES:
+        found = (codes.mapInPandas(learning(mixer.weights, rate), "at int, total double, weight double").where("total > 0")
+                 .groupBy("at").agg((F.sum(F.col("weight") * F.col("total")) / F.sum("total")).alias("weight")).toPandas())
+        mixer = replace(mixer, weights=mixer.weights.copy())
+        mixer.weights.flat[found["at"]] = found["weight"]
+    weights = mixer.weights
 
     def outcomes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, cells = Mixer(shared.value, last), np.zeros((2, 256 * STEPS))
+        own = Mixer(shared.value, weights)
         for batch in batches:
-            code, n = batch["code"].to_numpy(), batch["n"].to_numpy()
-            for at in range(8):
-                said, gate = own.inputs(code, at, left_out=True)
-                cell = nodes(code, at) * STEPS + step(mixed(said, own.weights[gate]))
-                for b in (0, 1):
-                    cells[b] += np.bincount(cell, n * (bit(code, at) == b), 256 * STEPS)
-        yield pd.DataFrame({"cell": range(256 * STEPS), "n0": cells[0], "n1": cells[1]})
+            cells = own.outcomes(batch["code"].to_numpy(), batch["n"].to_numpy())
+            yield pd.DataFrame({"cell": range(256 * STEPS), "n0": cells[0], "n1": cells[1]})
 
-    table = (grams.mapInPandas(outcomes, "cell int, n0 double, n1 double").where("n0 + n1 > 0")
+    table = (codes.mapInPandas(outcomes, "cell int, n0 double, n1 double").where("n0 + n1 > 0")
              .groupBy("cell").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toPandas())
-    # A cell begins at the probability that it stands for, with the weight of 20 bits.
-    start = np.tile(squash(np.linspace(-12, 12, STEPS)), 256)
-    counts = np.zeros((2, 256 * STEPS))
-    counts[:, table["cell"]] = table[["n0", "n1"]].to_numpy().T
-    return replace(mixer, refined=((counts[1] + 20 * start) / (counts.sum(axis=0) + 20)).reshape(256, STEPS))
+    cells = np.zeros((2, 256 * STEPS))
+    cells[:, table["cell"]] = table[["n0", "n1"]].to_numpy().T
+    return replace(mixer, refined=refinement(cells))
 
 
 def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
@@ -255,46 +349,54 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
     them; the others meet their counts in a join, where no word is frequent.
     """
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds == 0
-    counts = corpus_counts(docs.where(~held_out))
-    vocabulary = counts.where("is_word").select("code", "n")
-    mixer = docs.sparkSession.sparkContext.broadcast(train(counts.where("not is_word").select("code", "n")))
+    context, training = docs.sparkSession.sparkContext, docs.where(~held_out)
+    vocabulary = word_counts(training)
+    frequent = vocabulary.orderBy(F.desc("n"), "code").limit(COMMON_WORDS).toPandas().sort_values("code")
+    mixer = context.broadcast(train(code_counts(training, frequent["word"].tolist())))
     train_tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = vocabulary.orderBy(F.desc("n"), "code").limit(COMMON_WORDS)
-    common = docs.sparkSession.sparkContext.broadcast(frequent.toPandas())
     whole = train_tokens + 0.1 * (distinct + 1)
+    common = context.broadcast(frequent)
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        row, code, memo = TaskContext.get().partitionId() << 40, WordCodes(), Memo(mixer.value.log10)
-        known = common.value.sort_values("code")
-        keys, values = known["code"].to_numpy(), np.log10((known["n"].to_numpy() + 0.1) / whole)
-        at_key = Memo(lambda wanted: np.where(np.isin(wanted, keys), values[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)]
-                                              if len(keys) else 0.0, np.nan), bits=20, kind=np.float64)
+        row, hashes, coder = TaskContext.get().partitionId() << 40, WordCodes(), Coder(common.value["word"].tolist())
+        keys, values = common.value["code"].to_numpy(), np.log10((common.value["n"].to_numpy() + 0.1) / whole)
+        of_code = Memo(mixer.value.log10)
+
+        def of_common(wanted: np.ndarray) -> np.ndarray:
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            return np.where(keys[at] == wanted, values[at], np.nan) if len(keys) else np.full(len(wanted), np.nan)
+
+        of_word = Memo(of_common, bits=20, kind=np.float64)
         for batch in batches:
             texts = batch["text"].tolist()
             for cut in slices([len(t or "") for t in texts], SLICE_BYTES):
                 listed = [words(t) for t in texts[cut]]
+                codes, begins, ends = coder.codes(listed)
+                score = between(of_code(codes), begins, ends)
+                for own in listed:
+                    own.append(WORD_END)
                 lengths = np.array([len(x) for x in listed])
-                own = np.fromiter(map(code.__getitem__, chain.from_iterable(listed)), np.int64, lengths.sum())
-                base = at_key(own)
+                own, last = np.fromiter(map(hashes.__getitem__, chain.from_iterable(listed)), np.int64, lengths.sum()), np.cumsum(lengths)
+                base = of_word(own)
                 rare = np.isnan(base)
-                n_rare = sums(rare, lengths).astype(np.int64)
+                n_rare = between(rare, last - lengths, last).astype(np.int64)
                 yield pd.DataFrame({
-                    "row": np.arange(row, row + len(listed)), "doc_id": batch["doc_id"].iloc[cut].astype("Int64"),
-                    "held_out": batch["held_out"].iloc[cut], "n_tokens": lengths, "n_bytes": [len((t or "").encode()) for t in texts[cut]],
-                    "score": sums(*(lambda g, n: (memo(g), n))(*grams_of(texts[cut]))), "base": sums(np.where(rare, 0.0, base), lengths),
+                    "row": np.arange(row, row + len(listed)), "doc_id": batch["doc_id"].iloc[cut].astype("Int64").array,
+                    "held_out": batch["held_out"].iloc[cut].array, "n_tokens": lengths, "n_bytes": ends - begins, "score": score,
+                    "base": between(np.where(rare, 0.0, base), last - lengths, last),
                     "rare": np.split(own[rare], np.cumsum(n_rare)[:-1])})
                 row += len(listed)
 
     rows = stored(docs.select("doc_id", "text", held_out.alias("held_out")).mapInPandas(
         scored, "row long, doc_id long, held_out boolean, n_tokens long, n_bytes long, score double, base double, rare array<long>"),
         "scores")
-    met = (rows.select("row", F.explode("rare").alias("code")).join(vocabulary, "code").groupBy("row")
+    met = (rows.select("row", F.explode("rare").alias("code")).join(vocabulary.select("code", "n"), "code").groupBy("row")
            .agg(F.count("*").alias("met"), F.sum(F.log10((F.col("n") + 0.1) / whole)).alias("met_base")))
     n_rare, found = F.size("rare"), F.coalesce("met", F.lit(0))
     unknown = n_rare - found
     return rows.join(met, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_tokens") - unknown).alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("met_base", F.lit(0.0)) + unknown * float(np.log10(0.1 / whole))).alias("base_score"),
-        "score", (-F.col("score") * float(np.log2(10)) / (F.col("n_bytes") + 1)).alias("bits_per_byte"))
+        "score", (-F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"))
