@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
@@ -26,6 +26,7 @@ WINDOW = 6
 ORDERS = (1, 2, 3, 5)
 PREDICTORS = len(ORDERS) + 1
 SLOT_BITS = 23
+BLOCK_SLOTS = 1 << 15
 MOST_COUNT = 60_000
 LEVELS = 8
 GATES = LEVELS * LEVELS
@@ -279,16 +280,16 @@ def code_counts(docs: DataFrame, common: list[bytes]) -> DataFrame:
                   .groupBy("code").agg(F.sum("n").alias("n")), "code-counts")
 
 
-def train(codes: DataFrame) -> Mixer:
+def train(codes: DataFrame) -> Callable[[], Mixer]:
     """Learn from `codes` (code, n), every code of the training texts.
 
     Bit counts are summed by slot.  The weights are learned online in every
     partition; their means over the partitions start the next pass.  A last
     pass counts how often a bit was one where the mix said so, which refines
-    what the mix says.
+    what the mix says.  Returns what makes the trained mixer in a task.
     """
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cells = np.zeros(2 << SLOT_BITS, dtype=np.int64)
+        cells = np.zeros(2 << SLOT_BITS, dtype=np.uint32)
         for batch in batches:
             count_bits(cells, batch["code"].to_numpy(), batch["n"].to_numpy())
         for start in range(0, len(cells), 1 << 20):
@@ -300,11 +301,20 @@ def train(codes: DataFrame) -> Mixer:
     # Counts beyond what 16 bits hold are scaled down together.
     scale = F.greatest(F.lit(1.0), F.greatest("n0", "n1") / MOST_COUNT)
     zeros, ones = (F.ceil(F.col(c) / scale).cast("long") for c in ("n0", "n1"))
-    # At most 2 ** SLOT_BITS rows at any size of the corpus.
-    table = counts.select("slot", F.shiftleft(ones, 16).bitwiseOR(zeros).alias("seen")).toPandas()
-    seen = np.zeros(1 << SLOT_BITS, dtype=np.uint32)
-    seen[table["slot"]] = table["seen"]
-    mixer, shared = Mixer(seen), codes.sparkSession.sparkContext.broadcast(seen)
+
+    def dense(rows: pd.DataFrame) -> pd.DataFrame:
+        held = np.zeros(BLOCK_SLOTS, dtype="<u4")
+        held[rows["slot"] % BLOCK_SLOTS] = rows["seen"]
+        return pd.DataFrame({"block": rows["slot"].iloc[:1] // BLOCK_SLOTS, "held": [held.tobytes()]})
+
+    # The driver gets 2 ** SLOT_BITS numbers at any size of the corpus.
+    blocks = (counts.select("slot", F.shiftleft(ones, 16).bitwiseOR(zeros).alias("seen"))
+              .groupBy(F.floor(F.col("slot") / BLOCK_SLOTS)).applyInPandas(dense, "block int, held binary"))
+    seen = np.zeros(1 << SLOT_BITS, dtype="<u4")
+    for block, held in blocks.collect():
+        seen[block * BLOCK_SLOTS:(block + 1) * BLOCK_SLOTS] = np.frombuffer(held, "<u4")
+    shared, weights = codes.sparkSession.sparkContext.broadcast(seen), Mixer(seen).weights
+    del seen
 
     def learning(weights: np.ndarray, rate: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
         def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -315,11 +325,10 @@ def train(codes: DataFrame) -> Mixer:
         return learn
 
     for rate in RATES:
-        found = (codes.mapInPandas(learning(mixer.weights, rate), "at int, total double, weight double").where("total > 0")
+        found = (codes.mapInPandas(learning(weights, rate), "at int, total double, weight double").where("total > 0")
                  .groupBy("at").agg((F.sum(F.col("weight") * F.col("total")) / F.sum("total")).alias("weight")).toPandas())
-        mixer = replace(mixer, weights=mixer.weights.copy())
-        mixer.weights.flat[found["at"]] = found["weight"]
-    weights = mixer.weights
+        weights = weights.copy()
+        weights.flat[found["at"].to_numpy()] = found["weight"]
 
     def outcomes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = Mixer(shared.value, weights)
@@ -331,7 +340,8 @@ def train(codes: DataFrame) -> Mixer:
              .groupBy("cell").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toPandas())
     cells = np.zeros((2, 256 * STEPS))
     cells[:, table["cell"]] = table[["n0", "n1"]].to_numpy().T
-    return replace(mixer, refined=refinement(cells))
+    refined = refinement(cells)
+    return lambda: Mixer(shared.value, weights, refined)
 
 
 def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
@@ -352,7 +362,7 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
     context, training = docs.sparkSession.sparkContext, docs.where(~held_out)
     vocabulary = word_counts(training)
     frequent = vocabulary.orderBy(F.desc("n"), "code").limit(COMMON_WORDS).toPandas().sort_values("code")
-    mixer = context.broadcast(train(code_counts(training, frequent["word"].tolist())))
+    mixer = train(code_counts(training, frequent["word"].tolist()))
     train_tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     whole = train_tokens + 0.1 * (distinct + 1)
     common = context.broadcast(frequent)
@@ -362,7 +372,7 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
 
         row, hashes, coder = TaskContext.get().partitionId() << 40, WordCodes(), Coder(common.value["word"].tolist())
         keys, values = common.value["code"].to_numpy(), np.log10((common.value["n"].to_numpy() + 0.1) / whole)
-        of_code = Memo(mixer.value.log10)
+        of_code = Memo(mixer().log10)
 
         def of_common(wanted: np.ndarray) -> np.ndarray:
             at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)

@@ -5,47 +5,64 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Sequence
+from struct import pack
 
-# Byte-level BPE never joins a blank to the word before it, so a text may be
-# cut before each single blank that a word follows.
-WORD_START = re.compile(r" (?=\S)")
-CACHED_WORDS = 400_000
+# Byte-level BPE never joins characters across these cuts: a word takes one
+# space before it along, other white space stands alone.
+SPACE = "\t-\r \x85\xa0  -     　"
+PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+MARKS = ".,;:!?"
+CACHED_PIECES = 600_000
+# The characters that stand for bytes in byte-level BPE: visible ones for
+# themselves, all others for those from 256 on.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*VISIBLE}))}
 
 
-class Encoder:
+class Encoder(dict):
     """Token ids of texts, equal to those of `Tokenizer.encode(text,
     add_special_tokens=False)` for a byte-level BPE file.
 
-    Texts are cut at word starts and each distinct word is encoded once; the
-    ids of up to `CACHED_WORDS` words are kept.
+    Texts are cut into words and each distinct word is encoded once; this maps
+    the words met last to their ids.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.first: dict[str, bytes] = {}
-
-    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = list(words - known.keys())
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            found = self.tokenizer.encode_batch_fast([before + w for w in part], add_special_tokens=False)
-            known.update((w, b"".join(i.to_bytes(4, "little") for i in e.ids)) for w, e in zip(part, found, strict=True))
+        self.model = self.tokenizer.model
+        marks = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(f"({'|'.join(marks)})") if marks else None
+
+    def __missing__(self, piece: str) -> bytes:
+        # Marks behind a word are encoded apart from it, so it is met once.
+        word = piece.rstrip(MARKS)
+        if piece.lstrip(" ").isalpha():
+            # All letters: nothing is left to cut, so the model takes it as it is.
+            characters = piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            found = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(characters)])
+        elif word != piece and word[-1:].isalpha():
+            found = self[word] + self[piece[len(word):]]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            found = pack(f"<{len(ids)}I", *ids)
+        self[piece] = found
+        return found
+
+    def _cut(self, text: str) -> list[str]:
+        if self.special and self.special.search(text):
+            return [piece for part in self.special.split(text) for piece in PIECE.findall(part)]
+        return PIECE.findall(text)
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null
         is an empty text."""
-        cut = [WORD_START.split(t) if t else [""] for t in texts]
-        heads = [words.pop(0) for words in cut]
-        self._learn(self.first, set(heads), "")
-        self._learn(self.known, set().union(*cut), " ")
-        known = self.known.__getitem__
-        return [self.first[head] + b"".join(map(known, words)) for head, words in zip(heads, cut, strict=True)]
+        if len(self) > CACHED_PIECES:
+            self.clear()
+        return [b"".join(map(self.__getitem__, self._cut(t))) if t else b"" for t in texts]
 
 
 _encoders: dict[str, Encoder] = {}
