@@ -2,8 +2,8 @@
 
 A text is scored as the bytes of its words, A-Z as a-z, with one blank between
 them and an end mark behind.  Each byte is predicted bit by bit from the last
-0 to 5 bytes and from the word so far.  What is known when a byte is predicted
-fits into 64 bits, its code: the byte, the five before it, and 16 bits for
+1 to 4 bytes and from the word so far.  What is known when a byte is predicted
+fits into 64 bits, its code: the byte, the four before it, and 24 bits for
 what the word had before those.
 """
 
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from snaprank.llm.ngrams import Memo
 from snaprank.llm.shared import LOWER, slices, stored
 
-WINDOW = 6
-ORDERS = (1, 2, 3, 5)
+WINDOW = 5
+HELD_BITS = 8 * (WINDOW - 1)
+ORDERS = (1, 2, 3, 4)
 PREDICTORS = len(ORDERS) + 1
 SLOT_BITS = 23
 BLOCK_SLOTS = 1 << 15
@@ -31,17 +32,18 @@ MOST_COUNT = 60_000
 LEVELS = 8
 GATES = LEVELS * LEVELS
 STEPS = 33
-RATES = (0.02, 0.005)
+RATES = (0.1, 0.03)
 LARGEST = 12.0
 PART = 4096
 COMMON_WORDS = 1 << 17
+TOLD_APART = 1 << 15
 CACHED_WORDS = 300_000
 HELD_CODES = 1 << 21
 SLICE_BYTES = 1 << 20
 TEXT_END = b"\xff"  # no UTF-8 text holds this byte
 WORD_END = b" "  # no word is a blank
 SPREAD = 0x9E3779B97F4A7C15
-LOGS = np.log(np.arange(1 << 16) + 0.1)
+LOGS = np.log(np.arange(1 << 16) + 0.02)
 SIZES = np.minimum(np.log2(np.arange(1 << 16) + 1).astype(int), LEVELS - 1)
 
 
@@ -62,11 +64,11 @@ def nodes(codes: np.ndarray, at: int) -> np.ndarray:
 def contexts(codes: np.ndarray) -> np.ndarray:
     """A hash of what each predictor looks at: as many bytes before the last one
     as its number says, or for the last predictor the word so far."""
-    window = codes >> 8 & (1 << 40) - 1
+    window = codes >> 8 & (1 << HELD_BITS) - 1
     word = window
     for before in range(1, WINDOW):
         word = np.where(word >> 8 * (before - 1) & 255 == 32, word & (1 << 8 * before) - 1, word)
-    seen = [window & (1 << 8 * order) - 1 for order in ORDERS] + [word | codes >> 8 & ~((1 << 40) - 1)]
+    seen = [window & (1 << 8 * order) - 1 for order in ORDERS] + [word | codes >> 8 & ~((1 << HELD_BITS) - 1)]
     return np.stack([(s.view(np.uint64) * np.uint64(8) + np.uint64(p)) * np.uint64(SPREAD) for p, s in enumerate(seen)])
 
 
@@ -187,7 +189,7 @@ def words(text: str | None) -> list[bytes]:
 
 class Coder:
     """The codes of whole texts.  Only the beginnings of common words are told
-    apart beyond the last five bytes, so rare words make few new codes."""
+    apart beyond the last four bytes, so rare words make few new codes."""
 
     def __init__(self, common: list[bytes]):
         inverse = pow(SPREAD, -1, 1 << 64)
@@ -215,13 +217,13 @@ class Coder:
         one = flat.astype(np.int64)
         two = one[:-1] << 8 | one[1:]
         four = two[:-2] << 16 | two[2:]
-        found = np.full(len(flat), 0x202020202020)
-        found[WINDOW - 1:] = four[:-2] << 16 | two[4:]
+        found = np.full(len(flat), 0x2020202020)
+        found[WINDOW - 1:] = four[:-1] << 8 | one[4:]
         beginning, blank = self.beginnings(flat)
         place = np.flatnonzero(blank[WINDOW - 1:-1] < np.arange(len(flat) - WINDOW))
         earlier = beginning[place]
         known = self.known[earlier >> np.uint64(40)]
-        found[place[known] + WINDOW] |= ((earlier[known] >> np.uint64(16) | np.uint64(1)) << np.uint64(48)).view(np.int64)
+        found[place[known] + WINDOW] |= ((earlier[known] >> np.uint64(16) | np.uint64(1)) << np.uint64(8 * WINDOW)).view(np.int64)
         return found, np.concatenate([[0], ends[:-1]]) + WINDOW, ends
 
 
@@ -361,16 +363,17 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds == 0
     context, training = docs.sparkSession.sparkContext, docs.where(~held_out)
     vocabulary = word_counts(training)
-    frequent = vocabulary.orderBy(F.desc("n"), "code").limit(COMMON_WORDS).toPandas().sort_values("code")
-    mixer = train(code_counts(training, frequent["word"].tolist()))
+    frequent = vocabulary.orderBy(F.desc("n"), "code").limit(COMMON_WORDS).toPandas()
+    told_apart = frequent["word"].tolist()[:TOLD_APART]
+    mixer = train(code_counts(training, told_apart))
     train_tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     whole = train_tokens + 0.1 * (distinct + 1)
-    common = context.broadcast(frequent)
+    common = context.broadcast(frequent[["code", "n"]].sort_values("code"))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        row, hashes, coder = TaskContext.get().partitionId() << 40, WordCodes(), Coder(common.value["word"].tolist())
+        row, hashes, coder = TaskContext.get().partitionId() << 40, WordCodes(), Coder(told_apart)
         keys, values = common.value["code"].to_numpy(), np.log10((common.value["n"].to_numpy() + 0.1) / whole)
         of_code = Memo(mixer().log10)
 

@@ -1,8 +1,7 @@
-"""A quality classifier: perplexity under an n-gram model of trusted text."""
+"""A quality classifier: perplexity under a model of trusted text's n-grams of bytes."""
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -14,135 +13,101 @@ from pyspark.sql import functions as F
 from snaprank.llm.ngrams import Memo, codes, sums
 from snaprank.llm.shared import slices, stored
 
-ORDER = 4
-TRAIN_DOCS = 3000
-WORDS = 8192
+ORDER = 6
+TRAIN_DOCS = 1000
 LIMITS = (0.002, 0.995)
-WORD_END = 256
-SYMBOLS = 257 + WORDS
-SLICE_BYTES = 1 << 19
-CACHED_WORDS = 300_000
+SYMBOLS = 256
+SLICE_BYTES = 1 << 20
 
 
-class Spelling(dict):
-    """Words to 16-bit symbols: a common word has one of its own, any other is
-    spelled by its bytes and an end mark."""
+def grams_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of bytes that end at each byte of each text, and the number of
+    bytes of each.  Each word counts with one blank behind it."""
+    return codes([b"".join(w + b" " for w in (t or "").encode().split()) for t in texts], "u1", ORDER)
 
-    def __init__(self, common: list[bytes]):
-        super().__init__()
-        self.common = {w: (WORD_END + 1 + i).to_bytes(2, "little") for i, w in enumerate(common)}
 
-    def __missing__(self, word: bytes) -> bytes:
-        found = self.common.get(word) or np.frombuffer(word, np.uint8).astype("<u2").tobytes() + WORD_END.to_bytes(2, "little")
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = found
-        return found
-
-    def spell(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+def lookup(table: tuple[np.ndarray, np.ndarray], wanted: np.ndarray, default: float) -> np.ndarray:
+    keys, values = table
+    if not len(keys):
+        return np.full(len(wanted), default)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], default)
 
 
 @dataclass
 class Model:
-    """Interpolated probabilities of the n-grams seen in training, by length, and
-    the weights that contexts give to shorter n-grams."""
+    """Discounted shares of the n-grams seen in training in their contexts, and the
+    weights that contexts give to shorter n-grams.  Keys have the length of the
+    n-gram in the bits above its bytes."""
 
-    common: list[bytes]
-    grams: list[tuple[np.ndarray, np.ndarray]]
-    contexts: list[tuple[np.ndarray, np.ndarray]]
-    _ready: tuple[Spelling, Memo] | None = field(default=None, repr=False)
+    shares: tuple[np.ndarray, np.ndarray]
+    weights: tuple[np.ndarray, np.ndarray]
+    _memo: Memo | None = field(default=None, repr=False)
 
     def log10(self, wanted: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each n-gram's last symbol after the others."""
-        found, weight, open_ = np.zeros(len(wanted)), np.ones(len(wanted)), np.arange(len(wanted))
-        for n in range(len(self.grams), 0, -1):
-            short = wanted[open_] & (1 << 16 * n) - 1 if n < 4 else wanted[open_]
-            keys, values = self.grams[n - 1]
-            at = np.minimum(np.searchsorted(keys, short), max(len(keys) - 1, 0))
-            hit = keys[at] == short if len(keys) else np.zeros(len(short), dtype=bool)
-            found[open_[hit]] = weight[open_[hit]] * values[at[hit]]
-            open_, short = open_[~hit], short[~hit] >> 16
-            keys, values = self.contexts[n - 1]
-            if len(keys) and len(open_):
-                at = np.minimum(np.searchsorted(keys, short), len(keys) - 1)
-                weight[open_] *= np.where(keys[at] == short, values[at], 1.0)
-        found[open_] = weight[open_] / SYMBOLS
-        return np.log10(found)
+        """log10 of the probability of each n-gram's last byte after the others."""
+        p = np.full(len(wanted), 1 / SYMBOLS)
+        for n in range(1, ORDER + 1):
+            gram, length = wanted & (1 << 8 * n) - 1, n << 8 * ORDER
+            p = lookup(self.shares, gram | length, 0.0) + lookup(self.weights, gram >> 8 | length, 1.0) * p
+        return np.log10(p)
 
     def perplexity(self, texts: list[str | None]) -> np.ndarray:
-        """Per symbol of each text; NaN for a text without words."""
-        if self._ready is None:
-            self._ready = Spelling(self.common), Memo(self.log10)
-        spelling, memo = self._ready
+        """Per byte of each text; NaN for a text without words."""
+        self._memo = self._memo or Memo(self.log10)
         found = []
         for cut in slices([len(t or "") for t in texts], SLICE_BYTES):
-            grams, lengths = codes([spelling.spell(t) for t in texts[cut]], "<u2", ORDER)
+            grams, lengths = grams_of(texts[cut])
             with np.errstate(all="ignore"):
-                found.append(10 ** (-sums(memo(grams), lengths) / lengths))
+                found.append(10 ** (-sums(self._memo(grams), lengths) / lengths))
         return np.concatenate(found) if found else np.array([])
 
 
-def common_words(docs: DataFrame) -> list[bytes]:
-    """The words that most of the training texts' words are."""
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            seen = Counter(w for t in batch["text"] for w in (t or "").encode().split())
-            yield pd.DataFrame({"word": seen.keys(), "n": seen.values()})
-
-    words = docs.select("text").mapInPandas(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r["word"]) for r in words.where("n > 1").orderBy(F.desc("n"), "word").limit(WORDS).collect()]
-
-
 def train(docs: DataFrame) -> Model:
     """Interpolated modified Kneser-Ney estimates from the texts of `docs`.
 
     Counts are sharded by n-gram.  The longest n-grams count their occurrences,
-    shorter ones the symbols seen before them; each count meets the total and
-    the discounts of its context, and the estimate of its shorter n-gram, in
-    joins on those keys.
+    shorter ones the distinct bytes seen before them; each count meets the total
+    of its context in a join on that context.
     """
-    common = common_words(docs)
-
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        spelling = Spelling(common)
         for batch in batches:
             for cut in slices([len(t or "") for t in batch["text"]], SLICE_BYTES):
-                seen, n = np.unique(codes([spelling.spell(t) for t in batch["text"].iloc[cut]], "<u2", ORDER)[0], return_counts=True)
+                seen, n = np.unique(grams_of(batch["text"].iloc[cut].tolist())[0], return_counts=True)
                 yield pd.DataFrame({"gram": seen, "n": n})
 
-    counts = [stored(docs.select("text").mapInPandas(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")),
-                     "ngrams")]
-    for n in range(ORDER - 1, 0, -1):
-        shorter = F.col("gram").bitwiseAND((1 << 16 * n) - 1)
-        counts.insert(0, stored(counts[0].groupBy(shorter.alias("gram")).agg(F.count("*").alias("n")), "ngrams"))
+    def ending(gram: str, length: str) -> Column:
+        """The last `length` bytes of an n-gram."""
+        return F.expr(f"{gram} & (shiftleft(1L, 8 * ({length})) - 1)")
+
+    longest = stored(docs.select("text").mapInPandas(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")),
+                     "ngrams")
+    shorter = (longest.select("gram", F.explode(F.sequence(F.lit(1), F.lit(ORDER - 1))).alias("length"))
+               .select("length", ending("gram", "length + 1").alias("gram")).distinct()
+               .groupBy("length", ending("gram", "length").alias("gram")).agg(F.count("*").alias("n")))
+    counts = stored(longest.select(F.lit(ORDER).alias("length"), "gram", "n").union(shorter), "ngrams")
 
-    grams, contexts, lower = [], [], None
-    for own in counts:
-        ones = [max(1, x) for x in own.agg(*(F.count_if(F.col("n") == i) for i in range(1, 5))).first()]
+    discount = F.lit(0.5)
+    for row in counts.groupBy("length").agg(F.array(*(F.count_if(F.col("n") == i) for i in range(1, 5)))).collect():
+        ones = [max(1, x) for x in row[1]]
         base = ones[0] / (ones[0] + 2 * ones[1])
         # Discounts lie between zero and the count itself, also for tiny samples.
         cut = [min(max(i - (i + 1) * base * ones[i] / ones[i - 1], 0.1), i - 0.1) for i in range(1, 4)]
-        discount = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
-        rows = own.withColumn("context", F.shiftright("gram", 16)).withColumn("discount", discount)
-        totals = stored(rows.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("weight")),
-                        "contexts")
-        rows = rows.join(totals, "context")
-        if lower is None:
-            shorter = F.lit(1.0 / SYMBOLS)
-        else:
-            mask = (1 << 16 * len(grams)) - 1
-            rows = rows.withColumn("short", F.col("gram").bitwiseAND(mask)).join(
-                lower.select(F.col("gram").alias("short"), F.col("p").alias("short_p")), "short")
-            shorter = F.col("short_p")
-        lower = stored(rows.select("gram", ((F.col("n") - F.col("discount")) / F.col("total") + F.col("weight") * shorter).alias("p")),
-                       "estimates")
-        for table, found in ((lower, grams), (totals.select("context", "weight"), contexts)):
-            local = table.toPandas()  # as many rows as the bounded training sample has n-grams
-            local = local.sort_values(local.columns[0])
-            found.append((local.iloc[:, 0].to_numpy(np.int64), local.iloc[:, 1].to_numpy(float)))
-    return Model(common, grams, contexts)
+        own = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
+        discount = F.when(F.col("length") == row[0], own).otherwise(discount)
+    rows = counts.withColumn("context", F.shiftright("gram", 8)).withColumn("discount", discount)
+    totals = stored(rows.groupBy("length", "context").agg(F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("weight")),
+                    "contexts")
+    shares = rows.join(totals, ["length", "context"]).select("length", "gram", (F.col("n") - F.col("discount")) / F.col("total"))
+
+    def local(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """As many rows as the bounded training sample has n-grams."""
+        length, gram, value = table.columns
+        key = F.shiftleft(F.col(length).cast("long"), 8 * ORDER).bitwiseOR(F.col(gram))
+        found = table.select(key.alias("key"), F.col(value).cast("float").alias("value")).toPandas().sort_values("key")
+        return found["key"].to_numpy(), found["value"].to_numpy()
+
+    return Model(local(shares.toDF("length", "gram", "share")), local(totals.select("length", "context", "weight")))
 
 
 @dataclass
