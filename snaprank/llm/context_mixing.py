@@ -36,10 +36,10 @@ RATES = (0.1, 0.03)
 LARGEST = 12.0
 PART = 4096
 COMMON_WORDS = 1 << 17
-TOLD_APART = 1 << 15
-CACHED_WORDS = 300_000
-HELD_CODES = 1 << 21
-SLICE_BYTES = 1 << 20
+TOLD_APART = 1 << 13
+CACHED_WORDS = 150_000
+HELD_CODES = 1 << 20
+SLICE_BYTES = 1 << 19
 TEXT_END = b"\xff"  # no UTF-8 text holds this byte
 WORD_END = b" "  # no word is a blank
 SPREAD = 0x9E3779B97F4A7C15
@@ -193,7 +193,7 @@ class Coder:
 
     def __init__(self, common: list[bytes]):
         inverse = pow(SPREAD, -1, 1 << 64)
-        self.powers, self.inverses = (np.cumprod(np.full(1 << 21, x, dtype=np.uint64)) for x in (SPREAD, inverse))
+        self.powers, self.inverses = (np.cumprod(np.full(1 << 20, x, dtype=np.uint64)) for x in (SPREAD, inverse))
         self.known = np.zeros(1 << 24, dtype=bool)
         for start in range(0, len(common), 10_000):
             flat = np.frombuffer(b" ".join([b"", *common[start:start + 10_000]]), np.uint8)
@@ -328,7 +328,7 @@ def train(codes: DataFrame) -> Callable[[], Mixer]:
 
     for rate in RATES:
         found = (codes.mapInPandas(learning(weights, rate), "at int, total double, weight double").where("total > 0")
-                 .groupBy("at").agg((F.sum(F.col("weight") * F.col("total")) / F.sum("total")).alias("weight")).toPandas())
+                 .groupBy("at").agg((F.sum(F.col("weight") * F.col("total")) / F.sum("total")).alias("weight")).toArrow().to_pandas())
         weights = weights.copy()
         weights.flat[found["at"].to_numpy()] = found["weight"]
 
@@ -339,7 +339,7 @@ def train(codes: DataFrame) -> Callable[[], Mixer]:
             yield pd.DataFrame({"cell": range(256 * STEPS), "n0": cells[0], "n1": cells[1]})
 
     table = (codes.mapInPandas(outcomes, "cell int, n0 double, n1 double").where("n0 + n1 > 0")
-             .groupBy("cell").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toPandas())
+             .groupBy("cell").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toArrow().to_pandas())
     cells = np.zeros((2, 256 * STEPS))
     cells[:, table["cell"]] = table[["n0", "n1"]].to_numpy().T
     refined = refinement(cells)
@@ -363,7 +363,7 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds == 0
     context, training = docs.sparkSession.sparkContext, docs.where(~held_out)
     vocabulary = word_counts(training)
-    frequent = vocabulary.orderBy(F.desc("n"), "code").limit(COMMON_WORDS).toPandas()
+    frequent = vocabulary.orderBy(F.desc("n"), "code").limit(COMMON_WORDS).toArrow().to_pandas()
     told_apart = frequent["word"].tolist()[:TOLD_APART]
     mixer = train(code_counts(training, told_apart))
     train_tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()

@@ -105,7 +105,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95, trees: int =
     classes = stored(rows.groupBy("digest", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("rows"))
                      .withColumn("class_id", F.xxhash64("embedding", F.lit(1))), "vector-classes")
     total = classes.count()
-    sample = classes.sample(min(1.0, sample_rows / max(total, 1)), seed=3).select("embedding").toPandas()["embedding"]
+    sample = classes.sample(min(1.0, sample_rows / max(total, 1)), seed=3).select("embedding").toArrow().to_pandas()["embedding"]
     widths = pd.Series([len(v) for v in sample if v is not None])
     width = int(widths.mode()[0]) if len(widths) else 1
     vectors = units(sample, width)

@@ -104,7 +104,7 @@ def train(docs: DataFrame) -> Model:
         """As many rows as the bounded training sample has n-grams."""
         length, gram, value = table.columns
         key = F.shiftleft(F.col(length).cast("long"), 8 * ORDER).bitwiseOR(F.col(gram))
-        found = table.select(key.alias("key"), F.col(value).cast("float").alias("value")).toPandas().sort_values("key")
+        found = table.select(key.alias("key"), F.col(value).cast("float").alias("value")).toArrow().to_pandas().sort_values("key")
         return found["key"].to_numpy(), found["value"].to_numpy()
 
     return Model(local(shares.toDF("length", "gram", "share")), local(totals.select("length", "context", "weight")))
