@@ -53,16 +53,6 @@ def stack_metrics(df: DataFrame, metrics: Mapping[str, Column]) -> DataFrame:
             .drop("_m"))
 
 
-def _allow_group_limit(df: DataFrame, k: int) -> None:
-    """Spark only plans the partial top-k for limits up to
-    `spark.sql.optimizer.windowGroupLimitThreshold`; raise it to `k` when
-    the session's value is lower."""
-    conf = df.sparkSession.conf
-    key = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if int(conf.get(key, "1000")) < k:
-        conf.set(key, str(k))
-
-
 def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int,
                 ties_share_rank: bool = False) -> DataFrame:
     """Add `rank` (1..) inside each group and keep rank <= k.
@@ -70,7 +60,6 @@ def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k
     With `ties_share_rank` equal scores share a rank and gaps follow, so a
     board may hold more than k rows at its edge.
     """
-    _allow_group_limit(df, k)
     window = Window.partitionBy(*groups).orderBy(*order)
     fn = F.rank() if ties_share_rank else F.row_number()
     return df.withColumn("rank", fn.over(window)).where(F.col("rank") <= k)

@@ -92,10 +92,8 @@ def follow_pairs(follows: DataFrame) -> DataFrame:
 
 
 def follow_pair_days(follows: DataFrame) -> DataFrame:
-    """Per-day pair summaries: the stored, day-partitioned form of the pair
-    table.  Loading a day replaces that day's partition, so re-loading the
-    same events never counts them twice; `merge_follow_pairs` rolls the days
-    up into the current pair set."""
+    """Per-day pair summaries: the stored form of the pair table, which
+    `merge_follow_pairs` rolls up into the current pair set."""
     return (follows.withColumn("day", F.to_date("followed_at"))
             .groupBy("day", "creator_id", "follower_id").agg(
                 F.min("followed_at").alias("first_followed_at"),
@@ -135,16 +133,21 @@ def follows_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_day_partitioned(kept: DataFrame, rejected: DataFrame, table_path: str,
-                         quarantine_path: str, day_col: str) -> None:
-    """Write kept rows by day (replacing only the loaded days) and append
-    rejected rows, with their reason, to the quarantine table."""
+                         quarantine_path: str, day_col: str, load: str) -> None:
+    """Write kept rows by day (replacing only the loaded days) and rejected rows,
+    with their reason, to the quarantine table, where they replace those of an
+    earlier run of the same `load`."""
     write_partitions(kept, table_path, [day_col])
-    rejected.write.mode("append").parquet(quarantine_path)
+    write_partitions(rejected.withColumn("load", F.lit(load)), quarantine_path, ["load"])
 
 
-def load_follow_events(follows: DataFrame, pair_days_path: str) -> None:
-    """Store a batch of follow events as per-day pair summaries."""
-    write_partitions(follow_pair_days(follows), pair_days_path, ["day"])
+def load_follow_events(follows: DataFrame, pair_days_path: str, load: str) -> None:
+    """Store a batch of follow events as per-day pair summaries.
+
+    They replace only what an earlier run of the same `load` stored, so a late
+    event joins those of its day, and a rerun counts nothing twice.
+    """
+    write_partitions(follow_pair_days(follows).withColumn("load", F.lit(load)), pair_days_path, ["load"])
 
 
 # ------------------------------------------- equivalent SQL (DuckDB), for tests

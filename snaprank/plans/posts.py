@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snaprank.sources.records import read_existing
 from snaprank.sources.sinks import write_jdbc
 from snaprank.sources.tables import Tables
 
@@ -52,27 +53,20 @@ def export_to_files(spark: SparkSession, flat: DataFrame, path: str) -> DataFram
     The new rows are checkpointed (in the session's shared checkpoint folder)
     before the append, so the returned frame does not re-read the grown table.
     """
-    try:
-        existing = spark.read.parquet(path).select("post_id")
-    except Exception:
-        existing = None
-    rows = export_rows(flat, existing).checkpoint(eager=True)
+    rows = export_rows(flat, read_existing(spark, path)).checkpoint(eager=True)
     rows.write.mode("append").parquet(path)
     return rows
 
 
 def export_to_database(spark: SparkSession, flat: DataFrame, url: str, table: str,
-                       properties: dict[str, str] | None = None) -> None:
+                       properties: dict[str, str] | None = None, new_table: bool = False) -> None:
     """Append new posts to a relational table through a caller-supplied JDBC
-    connection; the JDBC writer creates the table when it is absent."""
+    connection.  With `new_table` the writer creates it; without, a table that
+    can't be read is an error, never an empty one."""
     reader = spark.read.format("jdbc").option("url", url).option("query", f"SELECT post_id FROM {table}")
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
-    try:
-        existing = reader.load()
-    except Exception:
-        existing = None
-    write_jdbc(export_rows(flat, existing), url, table, properties)
+    write_jdbc(export_rows(flat, None if new_table else reader.load()), url, table, properties)
 
 
 def author_counts(posts: DataFrame) -> DataFrame:

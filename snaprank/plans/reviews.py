@@ -103,10 +103,14 @@ def reviews_per_user(records: DataFrame) -> DataFrame:
 
 
 def write_users_xml(users: DataFrame, path: str) -> None:
-    """`<users><user name="..."><reviewer_name/>...<reviews><review>...` files."""
+    """`<users><user name="..."><reviewer_name/>...<reviews><review>...` files.
+
+    The writer escapes texts itself, so what `clean_text` escaped is undone."""
+    plain = F.transform("reviews", lambda r: r.withField("clean_text", F.replace(
+        F.replace(r["clean_text"], F.lit("&apos;"), F.lit("'")), F.lit("&amp;"), F.lit("&"))))
     shaped = users.select(
         F.col("reviewer_id").alias("_name"), "reviewer_name", "latest_review_date",
-        F.struct(F.col("reviews").alias("review")).alias("reviews"))
+        F.struct(plain.alias("review")).alias("reviews"))
     write_xml(shaped, path, row_tag="user", root_tag="users")
 
 

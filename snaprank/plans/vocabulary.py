@@ -119,8 +119,9 @@ def pmi_bigrams(texts: DataFrame, top: int = TOP_BIGRAMS, min_count: int = 1) ->
     c2 = counts.select(F.col("token").alias("w2"), F.col("c").alias("c2"))
     scored = pairs.join(c1, "w1").join(c2, "w2").select(
         F.concat_ws(" ", "w1", "w2").alias("bigram"), "pair_count",
-        F.log2((F.col("pair_count") * total).cast("double")
-               / (F.col("c1") * F.col("c2")).cast("double")).alias("pmi"))
+        # In doubles: products of large counts overflow integers.
+        F.log2(F.col("pair_count").cast("double") * total
+               / (F.col("c1").cast("double") * F.col("c2"))).alias("pmi"))
     best = scored.orderBy(F.col("pmi").desc(), F.col("bigram").asc()).limit(top)
     # The window runs over the `top` rows kept by the limit only.
     ranked = best.withColumn("rank", F.row_number().over(

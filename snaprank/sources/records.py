@@ -1,15 +1,15 @@
 """Stored record tables keyed by id, with dated snapshot rows.
 
 A record table is partitioned by `version` (for example the run day).  A
-write computes the complete new version from the newest older one and
-replaces only its own partition: readers of any version never see a
-half-written table, a rerun of the same version gives the same rows, and
-older versions stay available.
+write merges its columns into that version, or into the newest older one if
+it is the day's first, and replaces only that partition.  Jobs of one day may
+thus run in any order and again: each changes its own columns only, and older
+versions stay available.
 
 Updates are merged column by column: an update names the key and the
 columns it supplies; other stored columns keep their values, and new keys
-are inserted.  Dated snapshots go to a table partitioned by day, replacing
-only the days written.
+are inserted.  Dated snapshots go to a table partitioned by day and merge in
+the same way within their day.
 """
 
 from __future__ import annotations
@@ -27,17 +27,31 @@ VERSION_COL = "version"
 
 def versions(spark: SparkSession, path: str) -> list[str]:
     """Versions present in the record table at `path` (oldest first)."""
-    try:
-        found = spark.read.parquet(path).select(VERSION_COL).distinct().collect()
-    except AnalysisException:
-        return []
+    table = read_existing(spark, path)
+    found = table.select(VERSION_COL).distinct().collect() if table else []
     return sorted(str(r[0]) for r in found)
 
 
+def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at `path`, or None where there is nothing; any other failure to
+    read it is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_version(spark: SparkSession, path: str, version: str) -> DataFrame:
     return spark.read.parquet(os.path.join(path, f"{VERSION_COL}={version}"))
 
 
+def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """All dated snapshot rows; days may have been given different columns."""
+    return spark.read.option("mergeSchema", True).parquet(path)
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame | None:
     """Newest version of a record table, or None when there is none."""
     found = versions(spark, path)
@@ -61,18 +75,22 @@ def merge_columns(base: DataFrame | None, updates: DataFrame, key: str) -> DataF
 
 
 def publish_records(spark: SparkSession, updates: DataFrame, key: str, path: str, version: str) -> DataFrame:
-    """Write version `version` of the record table: the newest older version
-    with `updates` merged in.  Returns the written version."""
-    older = [v for v in versions(spark, path) if v < version]
+    """Merge `updates` into version `version` of the record table, which starts
+    from the newest older one.  Returns the written version."""
+    older = [v for v in versions(spark, path) if v <= version]
     base = read_version(spark, path, older[-1]) if older else None
     merged = merge_columns(base, updates, key).withColumn(VERSION_COL, F.lit(version))
+    if older and older[-1] == version:
+        merged = merged.checkpoint()  # it replaces the files that it was read from
     write_partitions(merged, path, [VERSION_COL])
     return read_version(spark, path, version)
 
 
-def write_snapshot(updates: DataFrame, path: str, day: str, day_col: str = "d") -> None:
-    """Write the rows as the dated snapshot of `day` (that day's partition only)."""
-    write_partitions(updates.withColumn(day_col, F.lit(day)), path, [day_col])
+def write_snapshot(updates: DataFrame, key: str, path: str, day: str, day_col: str = "d") -> None:
+    """Merge the rows into the dated snapshot of `day` (that day's partition only)."""
+    base = read_existing(updates.sparkSession, os.path.join(path, f"{day_col}={day}"))
+    merged = updates if base is None else merge_columns(base, updates, key).checkpoint()
+    write_partitions(merged.withColumn(day_col, F.lit(day)), path, [day_col])
 
 
 def publish_with_snapshot(spark: SparkSession, updates: DataFrame, key: str, record_path: str,
@@ -80,5 +98,5 @@ def publish_with_snapshot(spark: SparkSession, updates: DataFrame, key: str, rec
     """Update the record table (version `day`) and write the same values as
     the day's snapshot rows."""
     written = publish_records(spark, updates, key, record_path, day)
-    write_snapshot(updates, snapshot_path, day)
+    write_snapshot(updates, key, snapshot_path, day)
     return written

@@ -21,9 +21,13 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
      .save(path))
 
 
-def write_board(df: DataFrame, path: str) -> None:
-    """Persist board rows keyed by board letter and date."""
-    write_partitions(df, path, ["board", "d"])
+def write_board(df: DataFrame, path: str, job: str, day: str) -> None:
+    """Store all boards that `job` (for example "product_week") made for `day`.
+
+    They replace the job's earlier ones of that day as a whole, so a board that
+    has become empty goes; other jobs and days stay.
+    """
+    write_partitions(df.withColumn("job", F.lit(job)).withColumn("run_day", F.lit(day)), path, ["job", "run_day"])
 
 
 # Whole-output writers never delete what is already at the target: they

@@ -20,14 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 from snaprank.functions.calendar import DEFAULT_BIRTHDAY
 from snaprank.operators.rows import pick_row
 from snaprank.session import checkpoint_root
+from snaprank.sources.records import read_existing
 from snaprank.sources.tables import SCHEMAS
 
 # Comments may be ingested up to six days after they were written; the
 # event-time watermark keeps a margin above that.
 LATE_DELAY = "7 days"
-# Copies of one comment carry the same arrival time; this bounds the
-# de-duplication state of the ingest stream.
-DUPLICATE_DELAY = "1 day"
 UNKNOWN_BIRTHDAYS = ("", "未知", DEFAULT_BIRTHDAY)
 
 
@@ -64,19 +62,19 @@ def clean_comments(comments: DataFrame) -> DataFrame:
 def start_comment_ingest(comments: DataFrame, table: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Append each comment once to `table`, partitioned by the day it was
-    written.  The file sink commits each micro-batch atomically in its log,
-    and de-duplication by comment id (within the arrival-time watermark)
-    drops re-delivered copies and replays."""
-    deduped = (clean_comments(comments)
-               .withColumn("_arrival", _instant("ingested_at"))
-               .withWatermark("_arrival", DUPLICATE_DELAY)
-               .dropDuplicatesWithinWatermark(["comment_id"])
-               .drop("_arrival")
-               .withColumn("day", F.to_date("created_at")))
-    writer = (deduped.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).partitionBy("day"))
+    written.  Each batch is compared with the stored comments of its own days,
+    so copies and replays are recognised and a comment may come at any delay."""
+    def write_batch(batch: DataFrame, _: int) -> None:
+        new = batch.dropDuplicates(["comment_id"]).withColumn("day", F.to_date("created_at"))
+        days = [r[0] for r in new.select("day").distinct().collect()]
+        stored = read_existing(batch.sparkSession, table) if days else None
+        if stored is not None:
+            new = new.join(stored.where(F.col("day").isin(days)).select("day", "comment_id"), ["day", "comment_id"], "left_anti")
+        new.write.mode("append").partitionBy("day").parquet(table)
+
+    writer = clean_comments(comments).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(table)
+    return writer.start()
 
 
 def minute_counts(comments: DataFrame) -> DataFrame:
@@ -118,10 +116,11 @@ def _run_dir(spark: SparkSession, name: str) -> str:
 # ---------------------------------------------------------------- jobs
 
 
-def comment_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the ingest stream over the comment files once to completion and
-    return the resulting comment table."""
-    run = _run_dir(spark, "comment_stream_ingest")
+def comment_stream_ingest(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    """Run the ingest stream over the comment files to completion and return the
+    resulting comment table.  `run` is the folder of its table and progress; a
+    run that names it again goes on where the last one stopped."""
+    run = run or _run_dir(spark, "comment_stream_ingest")
     table = os.path.join(run, "table")
     query = start_comment_ingest(comment_stream(spark, table_files(base_dir, "video_comments")),
                                  table, os.path.join(run, "checkpoint"))
@@ -130,10 +129,10 @@ def comment_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
         "comment_id", "video_id", "creator_id", "commenter_id", "created_at", "ingested_at", "gender", "birthday")
 
 
-def comment_minute_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def comment_minute_counts_stream(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
     """Run the minute-count stream over the comment files to completion and
-    return the current counts."""
-    run = _run_dir(spark, "comment_minute_counts")
+    return the current counts.  `run` as for `comment_stream_ingest`."""
+    run = run or _run_dir(spark, "comment_minute_counts")
     table = os.path.join(run, "updates")
     query = start_minute_counts(comment_stream(spark, table_files(base_dir, "video_comments")),
                                 table, os.path.join(run, "checkpoint"))

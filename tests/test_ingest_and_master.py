@@ -67,18 +67,21 @@ def test_day_partitions_are_replaced_only_for_loaded_days(spark, odd_dir, scratc
     table = os.path.join(scratch_dir, "creator_daily")
     quarantine = os.path.join(scratch_dir, "quarantine")
     kept, rejected = ig.clean_creator_daily(raw)
-    ig.load_day_partitioned(kept, rejected, table, quarantine, "d")
+    ig.load_day_partitioned(kept, rejected, table, quarantine, "d", "first")
     first = spark.read.parquet(table).count()
     day = kept.where(F.col("d") == "20240330")
-    ig.load_day_partitioned(day, rejected.limit(0), table, quarantine, "d")
-    ig.load_day_partitioned(day, rejected.limit(0), table, quarantine, "d")
+    ig.load_day_partitioned(day, rejected.limit(0), table, quarantine, "d", "second")
+    ig.load_day_partitioned(day, rejected.limit(0), table, quarantine, "d", "second")
     assert spark.read.parquet(table).count() == first
 
 
 def test_follow_pair_days_merge_is_rerun_safe(spark, odd_dir, scratch_dir):
     follows = spark.read.parquet(os.path.join(odd_dir, "follows.parquet"))
     path = os.path.join(scratch_dir, "pair_days")
-    ig.load_follow_events(follows, path)
-    ig.load_follow_events(follows, path)
+    # One event comes a load late, for a day that is already stored.
+    late = follows.limit(1).checkpoint()
+    rest = follows.exceptAll(late)
+    for batch, load in ((rest, "1"), (late, "2"), (late, "2"), (rest, "1")):
+        ig.load_follow_events(batch, path, load)
     merged = ig.merge_follow_pairs(spark.read.parquet(path))
     assert _rows(merged) == _rows(ig.follow_pairs(follows))

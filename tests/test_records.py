@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from snaprank.plans import audience, indices, publish
 from snaprank.sources import records
+from snaprank.sources.sinks import write_board
 
 
 def _rows(df):
@@ -40,3 +41,25 @@ def test_profiles_and_indices_reach_the_record_with_snapshots(spark, sf_dir, scr
     assert kept == prof.where(F.col("province_distribution").isNotNull()).count()
     snap = spark.read.parquet(snaps)
     assert snap.where(F.col("d") == "20240331").count() == idx.count()
+
+
+def test_jobs_of_one_day_keep_each_others_columns(spark, scratch_dir):
+    record, snaps = os.path.join(scratch_dir, "records"), os.path.join(scratch_dir, "snapshots")
+    # Made-up results of three jobs about the same creators.
+    jobs = [spark.createDataFrame([(1, 5), (2, 6)], f"creator_id long, {name} long") for name in ("label", "reach", "score")]
+    for job in (*jobs, jobs[0], jobs[2]):
+        records.publish_with_snapshot(spark, job, "creator_id", record, snaps, "20240301")
+    want = [("1", "5", "5", "5"), ("2", "6", "6", "6")]
+    columns = ["creator_id", "label", "reach", "score"]
+    assert _rows(records.read_records(spark, record).select(columns)) == want
+    assert _rows(records.read_snapshots(spark, snaps).select(columns)) == want
+
+
+def test_boards_of_jobs_and_days_stay_apart(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "boards")
+    rows = spark.createDataFrame([("A", 1), ("B", 1)], "board string, rank int")
+    for job, day in (("day", "1"), ("week", "1"), ("day", "2")):
+        write_board(rows, path, job, day)
+    write_board(rows.where("board = 'A'"), path, "day", "1")
+    found = spark.read.parquet(path).groupBy("job", "run_day").count()
+    assert _rows(found) == [("day", "1", "1"), ("day", "2", "2"), ("week", "1", "2")]

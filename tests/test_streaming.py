@@ -56,3 +56,14 @@ def test_minute_counts_survive_restart(spark, sf_dir, scratch_dir):
 def test_stream_jobs_match_sql(spark, odd_dir):
     assert_matches(sc.comment_stream_ingest(spark, odd_dir), odd_dir, sc.COMMENT_STREAM_INGEST_SQL)
     assert_matches(sc.comment_minute_counts_stream(spark, odd_dir), odd_dir, sc.COMMENT_MINUTE_COUNTS_STREAM_SQL)
+
+
+def test_a_comment_six_days_late_arrives(spark, sf_dir, scratch_dir):
+    src, table, ckpt = (os.path.join(scratch_dir, x) for x in ("incoming", "table", "ckpt"))
+    comments = spark.read.parquet(os.path.join(sf_dir, "video_comments.parquet")).limit(50).checkpoint()
+    late = comments.limit(1).select("*").withColumn("comment_id", F.lit(-1).cast("long")).withColumn(
+        "ingested_at", F.expr("ingested_at - interval 6 days"))
+    for name, batch in (("f1", comments), ("f2", late), ("f3", late)):
+        _drop(batch, src, name)
+        sc.start_comment_ingest(sc.comment_stream(spark, os.path.join(src, "*")), table, ckpt).awaitTermination()
+    assert spark.read.parquet(table).where("comment_id = -1").count() == 1
