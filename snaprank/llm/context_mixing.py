@@ -36,7 +36,7 @@ RATES = (0.1, 0.03)
 LARGEST = 12.0
 PART = 4096
 COMMON_WORDS = 1 << 17
-TOLD_APART = 1 << 13
+TOLD_APART = 1 << 15
 CACHED_WORDS = 150_000
 HELD_CODES = 1 << 20
 SLICE_BYTES = 1 << 19
@@ -222,7 +222,7 @@ class Coder:
         beginning, blank = self.beginnings(flat)
         place = np.flatnonzero(blank[WINDOW - 1:-1] < np.arange(len(flat) - WINDOW))
         earlier = beginning[place]
-        known = self.known[earlier >> np.uint64(40)]
+        known = self.known[beginning[place + WINDOW - 1] >> np.uint64(40)]
         found[place[known] + WINDOW] |= ((earlier[known] >> np.uint64(16) | np.uint64(1)) << np.uint64(8 * WINDOW)).view(np.int64)
         return found, np.concatenate([[0], ends[:-1]]) + WINDOW, ends
 
