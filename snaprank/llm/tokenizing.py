@@ -9,7 +9,7 @@ from struct import pack
 
 # Byte-level BPE never joins characters across these cuts: a word takes one
 # space before it along, other white space stands alone.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 MARKS = ".,;:!?"
 CACHED_PIECES = 600_000
