@@ -21,7 +21,8 @@ def aligned(old: Sequence[int], new: Sequence[int]) -> list[int]:
 
     Equal lines at either end match.  Between them, lines that occur once on
     each side and keep their order are anchors, and each gap between anchors
-    is aligned in the same way.
+    is aligned in the same way.  In a gap without such lines, the first, second
+    and later occurrences of a line are told apart and serve as anchors.
     """
     found, waiting = [], [(0, len(old), 0, len(new))]
     while waiting:
@@ -37,6 +38,12 @@ def aligned(old: Sequence[int], new: Sequence[int]) -> list[int]:
         counts, others = Counter(old[a:a_end]), Counter(new[b:b_end])
         at = {old[i]: i for i in range(a, a_end) if counts[old[i]] == 1}
         pairs = [(at[new[j]], j) for j in range(b, b_end) if others[new[j]] == 1 and new[j] in at]
+        if not pairs:
+            places = {line: [] for line in others.keys() & counts.keys()}
+            for i in range(a_end - 1, a - 1, -1):
+                if old[i] in places:
+                    places[old[i]].append(i)
+            pairs = [(places[new[j]].pop(), j) for j in range(b, b_end) if places.get(new[j])]
         piles, tops, back = [], [], []
         for n, (i, _) in enumerate(pairs):
             pile = bisect_left(tops, i)

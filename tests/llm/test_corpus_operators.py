@@ -196,6 +196,10 @@ def test_shared_passages_stay_in_the_first_document(docs, empty, rows):
 def test_patience_alignment():
     assert sorted(line_dedup.aligned([1, 2, 3, 4, 5], [9, 2, 3, 8, 5])) == [1, 2, 4]
     assert line_dedup.aligned([], [1]) == []
+    # Lines that either side holds twice, away from the ends.
+    assert line_dedup.aligned([1, 5, 2, 5, 3], [8, 5, 9]) == [1]
+    assert line_dedup.aligned([1, 5, 2], [8, 5, 7, 5, 9]) == [1]
+    assert sorted(line_dedup.aligned([1, 5, 6, 2, 5, 6, 3], [8, 5, 6, 7, 5, 6, 9])) == [1, 2, 4, 5]
 
 
 def test_packing_fills_sequences(docs, empty, rows):
