@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -65,23 +66,78 @@ def aligned(old: Sequence[int], new: Sequence[int]) -> list[int]:
     return found
 
 
+def shared_runs(old: Sequence[int], new: Sequence[int]) -> list[int]:
+    """For each line of `new`, the length of the longest run of lines ending
+    there that also stands together somewhere in `old`.
+
+    Walks a suffix automaton of `old`, so the time grows with the number of
+    lines on both sides, however often they repeat.
+    """
+    after, shorter, longest, last = [{}], [-1], [0], 0
+    for line in old:
+        state, at = len(after), last
+        after.append({})
+        shorter.append(0)
+        longest.append(longest[last] + 1)
+        while at >= 0 and line not in after[at]:
+            after[at][line] = state
+            at = shorter[at]
+        if at >= 0:
+            known = after[at][line]
+            if longest[known] > longest[at] + 1:
+                split = len(after)
+                after.append(dict(after[known]))
+                shorter.append(shorter[known])
+                longest.append(longest[at] + 1)
+                shorter[known] = split
+                while at >= 0 and after[at].get(line) == known:
+                    after[at][line] = split
+                    at = shorter[at]
+                known = split
+            shorter[state] = known
+        last = state
+    found, at, length = [], 0, 0
+    for line in new:
+        while at and line not in after[at]:
+            at = shorter[at]
+            length = longest[at]
+        if line in after[at]:
+            at, length = after[at][line], length + 1
+        found.append(length)
+    return found
+
+
 def shared_lines(lines: Sequence[int], words: Sequence[int], partners: Sequence[Sequence[int]],
                  least_words: int) -> list[int]:
-    """Positions of the lines that belong to a block aligned with a partner; a
-    block is a run of aligned lines with `least_words` words or more.  Partners
-    come in order; one that has none of the lines still left is passed over."""
-    left, gone = set(lines), set()
+    """Positions of the lines that belong to a block shared with a partner.
+
+    A block has `least_words` words or more and is either a run of lines aligned
+    with the partner or, wherever it stands there, a run that the partner holds
+    as it is.  Partners come in order; one that has none of the lines still left
+    is passed over.
+    """
+    left, gone = {line for line, n in zip(lines, words) if n}, set()
+    before = [0, *accumulate(words)]
     for partner in partners:
         if left.isdisjoint(partner):
             continue
         run: list[int] = []
         for at in [*sorted(aligned(partner, lines)), len(lines) + 1]:
             if run and at != run[-1] + 1:
-                if sum(words[i] for i in run) >= least_words:
+                if before[run[-1] + 1] - before[run[0]] >= least_words:
                     gone.update(run)
                 run = []
             run.append(at)
-        left = {line for i, line in enumerate(lines) if i not in gone}
+        left = {line for i, line in enumerate(lines) if words[i] and i not in gone}
+        if left.isdisjoint(partner):
+            continue
+        done = 0
+        for at, length in enumerate(shared_runs(partner, lines)):
+            start = at + 1 - length
+            if before[at + 1] - before[start] >= least_words:
+                gone.update(range(max(start, done), at + 1))
+                done = at + 1
+        left = {line for i, line in enumerate(lines) if words[i] and i not in gone}
     return sorted(gone)
 
 

@@ -202,6 +202,22 @@ def test_patience_alignment():
     assert sorted(line_dedup.aligned([1, 5, 6, 2, 5, 6, 3], [8, 5, 6, 7, 5, 6, 9])) == [1, 2, 4, 5]
 
 
+def test_passages_in_another_order_are_shared():
+    old, new = [1, 2, 3, 4, 5, 6], [8, 4, 5, 9, 1, 2, 7, 4, 5]
+    assert line_dedup.shared_lines(new, [2] * len(new), [old], 4) == [1, 2, 4, 5, 7, 8]
+    # Single short lines are no passage, in whatever order.
+    assert line_dedup.shared_lines([3, 9, 1], [2, 2, 2], [old], 4) == []
+
+
+def test_shared_runs_equal_brute_force():
+    rng = random.Random(6)
+    for _ in range(200):
+        old, new = ([rng.randrange(3) for _ in range(rng.randrange(12))] for _ in range(2))
+        runs = {tuple(old[i:j]) for i in range(len(old)) for j in range(i, len(old) + 1)} | {()}
+        assert line_dedup.shared_runs(old, new) == [
+            max(n for n in range(at + 2) if tuple(new[at + 1 - n:at + 1]) in runs) for at in range(len(new))]
+
+
 def test_packing_fills_sequences(docs, empty, rows):
     found = packing.pack_documents(docs, tokenizer_path(), room=128).collect()
     own = {}
