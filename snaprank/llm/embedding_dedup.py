@@ -15,7 +15,8 @@ from snaprank.llm.shared import block_pairs, components, roots, stored
 TREES = 10
 LEAF_ROWS = 256
 SAMPLE_ROWS = 16_384
-SPILL = 0.1
+BAND = 1.5
+WORTH = 0.9
 MOST_COMPARED = 1000
 
 
@@ -43,13 +44,17 @@ class Tree:
         return np.concatenate([r for r, _ in found]), np.concatenate([n for _, n in found])
 
 
-def grow(sample: np.ndarray, leaf_rows: float, seed: int, spill: float = SPILL) -> Tree:
+def grow(sample: np.ndarray, leaf_rows: float, seed: int, threshold: float) -> Tree:
     """A tree whose leaves hold about `leaf_rows` of the sample's rows.
 
-    Each node splits at a random point near the middle of its rows along a
-    random direction; a share `spill` of them on either side of that point
-    goes to both children.  Rows that a direction does not part stay together.
+    Each node splits along a random direction, where that leaves the fewest
+    comparisons.  Rows in a band around that point go to both children.  It is
+    `BAND` times as wide as two vectors whose cosine is `threshold` typically
+    lie apart along a direction, so few such pairs are parted, however dense
+    their group.  Rows stay together where a split would leave more than the
+    share `WORTH` of their comparisons, as in a group of near-equal vectors.
     """
+    band = BAND * np.sqrt(max(0.0, 2 - 2 * threshold))
     random = np.random.default_rng(seed)
     nodes, waiting = [], [(np.arange(len(sample)), -1, 0)]
     while waiting:
@@ -60,10 +65,14 @@ def grow(sample: np.ndarray, leaf_rows: float, seed: int, spill: float = SPILL)
         node = (direction, 0.0, 0.0, [-1, -1])
         if len(rows) > leaf_rows:
             at = sample[rows] @ direction
-            middle = random.uniform(0.4, 0.6)
-            low, high = np.quantile(at, [middle - spill, middle + spill])
+            ordered = np.sort(at)
+            middles = np.quantile(ordered, np.linspace(0.1, 0.9, 17))
+            sizes = (np.searchsorted(ordered, middles + band / 2, "right"), len(rows) - np.searchsorted(ordered, middles - band / 2))
+            compared = (sizes[0] / len(rows)) ** 2 + (sizes[1] / len(rows)) ** 2
+            best = compared.argmin()
+            low, high = middles[best] - band / 2, middles[best] + band / 2
             left, right = rows[at <= high], rows[at >= low]
-            if max(len(left), len(right)) < 0.9 * len(rows):
+            if compared[best] < WORTH:
                 node = (direction, low, high, [-1, -1])
                 waiting += [(left, len(nodes), 0), (right, len(nodes), 1)]
         nodes.append(node)
@@ -85,6 +94,25 @@ def units(vectors: pd.Series, width: int) -> np.ndarray:
     return found
 
 
+def met_before(first: pd.Series, second: pd.Series, leaf: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Whether the rows i[n] of `first` and j[n] of `second`, lists of leaves,
+    share a leaf that comes before `leaf`."""
+    sides = []
+    for lists, linked in ((first, np.unique(i)), (second, np.unique(j))):
+        own = [np.asarray(lists.iloc[n]) for n in linked]
+        rows = np.repeat(linked, [len(x) for x in own])
+        leaves = np.concatenate([*own, np.array([], dtype=np.int64)])
+        sides.append((len(lists), rows[leaves < leaf], leaves[leaves < leaf]))
+    common = np.intersect1d(sides[0][2], sides[1][2])
+    holds = []
+    for n, rows, leaves in sides:
+        held = np.isin(leaves, common)
+        table = np.zeros((n, len(common)), dtype=np.float32)
+        table[rows[held], np.searchsorted(common, leaves[held])] = 1
+        holds.append(table)
+    return (holds[0] @ holds[1].T)[i, j] > 0
+
+
 def near_duplicates(embeddings: DataFrame, threshold: float = 0.95, trees: int = TREES, leaf_rows: int = LEAF_ROWS,
                     sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Link the rows of `embeddings` (vec_id, embedding) whose cosine is at least
@@ -111,7 +139,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95, trees: int =
     vectors = units(sample, width)
     vectors = vectors[np.isfinite(vectors[:, 0])]
     least = max(16.0, leaf_rows * len(vectors) / max(total, 1))
-    forest = spark.sparkContext.broadcast([grow(vectors, least, seed) for seed in range(trees)] if len(vectors) else [])
+    forest = spark.sparkContext.broadcast([grow(vectors, least, seed, threshold) for seed in range(trees)] if len(vectors) else [])
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -141,8 +169,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95, trees: int =
         leaf, same = group["leaf"].iloc[0], group["left"].iloc[0] == group["right"].iloc[0]
         i, j = np.nonzero(np.stack(first["unit"]) @ np.stack(second["unit"]).T >= threshold)
         i, j = (i[i < j], j[i < j]) if same else (i, j)
-        before = [[set(x[x < leaf]) for x in map(np.asarray, side["leaves"])] for side in (first, second)]
-        new = np.fromiter((before[0][a].isdisjoint(before[1][b]) for a, b in zip(i, j, strict=True)), bool, len(i))
+        new = ~met_before(first["leaves"], second["leaves"], leaf, i, j)
         i, j = i[new], j[new]
         a, b = first["class_id"].to_numpy()[i], second["class_id"].to_numpy()[j]
         nodes, tops = roots(a, b)

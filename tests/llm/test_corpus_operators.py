@@ -130,6 +130,17 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(900, 905))
 
 
+def test_links_in_a_large_group_of_near_equal_vectors(spark):
+    rng = np.random.default_rng(7)
+    vectors = np.concatenate([rng.normal(size=16) + 0.15 * rng.normal(size=(3000, 16)), rng.normal(size=(2000, 16))])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.95).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in embedding_dedup.near_duplicates(table).collect()}
+    assert sum(found.values()) >= 0.999 * links.sum() > 1_000_000
+    assert all(found[i] <= links[i] for i in found)
+
+
 def test_text_scores_are_probabilities_and_beat_chance(docs, empty, rows):
     found = context_mixing.score_documents(docs).collect()
     assert len(found) == len(rows)
