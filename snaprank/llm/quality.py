@@ -16,6 +16,8 @@ from snaprank.llm.shared import slices, stored
 ORDER = 6
 TRAIN_DOCS = 1000
 LIMITS = (0.002, 0.995)
+FIRM_DOCS = 500
+LEAST_SPREAD = float(np.log(2))
 SYMBOLS = 256
 SLICE_BYTES = 1 << 20
 
@@ -125,14 +127,30 @@ class Classifier:
         return known
 
 
+def widened(own: tuple[float, float], middle: float, spread: tuple[float, float], n: int) -> tuple[float, float]:
+    """The limits of a language with `n` scored documents, whose quantiles and
+    median are `own` and `middle`.
+
+    Few documents hardly show how far clean texts reach, so the quantiles move
+    out towards limits that lie around the median as they do in all languages
+    together (`spread`, in logarithms), with room for the error of the median.
+    With `FIRM_DOCS` documents they go half the way, with more of them less.
+    """
+    room = max(spread[1] - spread[0], LEAST_SPREAD) / np.sqrt(n)
+    wide = middle * np.exp(spread[0] - room), middle * np.exp(spread[1] + room)
+    share = FIRM_DOCS / (FIRM_DOCS + n)
+    return float(own[0] - share * max(0.0, own[0] - wide[0])), float(own[1] + share * max(0.0, wide[1] - own[1]))
+
+
 def fit(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> Classifier:
     """Train on trusted documents: those of `docs` (doc_id, text, lang) that
     `labels` (doc_id, quality) gives quality 1.
 
     The model learns from about `train_docs` of them in each language, and from
     half of them at most.  All the others give the limits: the quantiles
-    `LIMITS` of their perplexities by language; a language without trusted
-    documents, null too, gets those of all languages together.
+    `LIMITS` of their perplexities by language, `widened` where they are few; a
+    language without trusted documents, null too, gets the quantiles of all
+    languages together, or the limits of a language if those are wider.
     """
     trusted = stored(docs.select("doc_id", "lang").join(
         labels.where("quality = 1").select("doc_id").distinct(), "doc_id"), "trusted")
@@ -153,7 +171,14 @@ def fit(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> Cla
     quantiles = F.percentile_approx("score", list(LIMITS), 10_000)
     held = scores.where(~F.isnan("score")).join(known, "doc_id")
     overall = held.agg(quantiles).first()[0] or (0.0, float("inf"))
-    limits = {r[0]: tuple(r[1]) for r in held.where("lang IS NOT NULL").groupBy("lang").agg(quantiles).collect()}
+    by_lang = held.where("lang IS NOT NULL").groupBy("lang").agg(
+        quantiles.alias("own"), F.percentile_approx("score", 0.5, 10_000).alias("middle"), F.count("*").alias("n"))
+    found = by_lang.collect()
+    middles = docs.sparkSession.createDataFrame([(r["lang"], r["middle"]) for r in found], "lang string, middle double")
+    spread = (held.join(F.broadcast(middles), "lang").select(F.log(F.col("score") / F.col("middle")).alias("score"))
+              .agg(quantiles).first()[0])
+    limits = {r["lang"]: widened(r["own"], r["middle"], spread, r["n"]) for r in found}
+    overall = min([overall[0], *(x[0] for x in limits.values())]), max([overall[1], *(x[1] for x in limits.values())])
     return Classifier(perplexity("text"), limits | {None: tuple(overall)}), scores
 
 

@@ -254,3 +254,13 @@ def test_quality_classifier_tells_noise_from_text(spark, docs, empty):
     # Without trusted text nothing is known to be bad; texts without words go.
     odd = quality.classify(docs, labels.where(F.lit(False)))
     assert odd.count() == docs.count() and quality.classify(empty, labels).count() == 0
+
+
+def test_clean_texts_of_a_language_with_few_trusted_ones_are_kept(spark):
+    rng = random.Random(8)
+    table = [(i, sentence(rng, 60), "en") for i in range(300)] + [(1000 + i, sentence(rng, 60).upper(), "xx") for i in range(100)]
+    table += [(2000 + i, "".join(rng.choice("#$%&*@!0123456789") for _ in range(200)), "xx") for i in range(20)]
+    labels = spark.createDataFrame([(i, 1) for i in [*range(200), *range(1000, 1006)]], "doc_id long, quality int")
+    found = quality.classify(spark.createDataFrame(table, "doc_id long, text string, lang string"), labels).collect()
+    assert np.mean([r["kept"] for r in found if 1006 <= r["doc_id"] < 2000]) > 0.95
+    assert not any(r["kept"] for r in found if r["doc_id"] >= 2000)
