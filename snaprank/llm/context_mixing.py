@@ -1,10 +1,14 @@
-"""Scoring texts by online logistic mixing of hashed-context bit predictors.
+"""Scoring texts by logistic mixing of bit predictors.
 
 A text is scored as the bytes of its words, A-Z as a-z, with one blank between
 them and an end mark behind.  Each byte is predicted bit by bit from the last
 1 to 4 bytes and from the word so far.  What is known when a byte is predicted
 fits into 64 bits, its code: the byte, the four before it, and 24 bits for
 what the word had before those.
+
+The codes are kept in a table that grows with the corpus.  Those with the same
+three bytes before the last one meet in one task, which then knows all that
+was seen in their contexts; what follows one or two bytes is sent to every task.
 """
 
 from __future__ import annotations
@@ -16,19 +20,20 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaprank.llm.ngrams import Memo
-from snaprank.llm.shared import LOWER, slices, stored
+from snaprank.llm.shared import LOWER, bucket_count, slices, stored
 
 WINDOW = 5
 HELD_BITS = 8 * (WINDOW - 1)
 ORDERS = (1, 2, 3, 4)
 PREDICTORS = len(ORDERS) + 1
-SLOT_BITS = 23
-BLOCK_SLOTS = 1 << 15
-MOST_COUNT = 60_000
+SHORT = 2
+BUCKET_CODES = 1 << 17
+CHUNK_BYTES = 1 << 24
 LEVELS = 8
 GATES = LEVELS * LEVELS
 STEPS = 33
@@ -36,15 +41,12 @@ RATES = (0.1, 0.03)
 LARGEST = 12.0
 PART = 4096
 COMMON_WORDS = 1 << 17
-TOLD_APART = 1 << 15
 CACHED_WORDS = 150_000
 HELD_CODES = 1 << 20
 SLICE_BYTES = 1 << 19
 TEXT_END = b"\xff"  # no UTF-8 text holds this byte
 WORD_END = b" "  # no word is a blank
 SPREAD = 0x9E3779B97F4A7C15
-LOGS = np.log(np.arange(1 << 16) + 0.02)
-SIZES = np.minimum(np.log2(np.arange(1 << 16) + 1).astype(int), LEVELS - 1)
 
 
 def squash(x: np.ndarray) -> np.ndarray:
@@ -61,75 +63,92 @@ def nodes(codes: np.ndarray, at: int) -> np.ndarray:
     return 1 << at | (codes & 255) >> 8 - at
 
 
-def contexts(codes: np.ndarray) -> np.ndarray:
-    """A hash of what each predictor looks at: as many bytes before the last one
-    as its number says, or for the last predictor the word so far."""
-    window = codes >> 8 & (1 << HELD_BITS) - 1
-    word = window
-    for before in range(1, WINDOW):
-        word = np.where(word >> 8 * (before - 1) & 255 == 32, word & (1 << 8 * before) - 1, word)
-    seen = [window & (1 << 8 * order) - 1 for order in ORDERS] + [word | codes >> 8 & ~((1 << HELD_BITS) - 1)]
-    return np.stack([(s.view(np.uint64) * np.uint64(8) + np.uint64(p)) * np.uint64(SPREAD) for p, s in enumerate(seen)])
+def totals(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys (a context and the byte behind it), which of them each
+    key is, and how often the context had a byte with the same first 0 to 8 bits."""
+    found, which = np.unique(keys, return_inverse=True)
+    each, same = np.bincount(which, n, len(found)), np.zeros((9, len(found)))
+    for depth in range(9 if len(found) else 0):
+        prefix = found >> 8 - depth
+        starts = np.flatnonzero(np.concatenate([[True], prefix[1:] != prefix[:-1]]))
+        same[depth] = np.repeat(np.add.reduceat(each, starts), np.diff([*starts, len(found)]))
+    return found, which, same
 
 
-def slots(seen: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """Where a predictor counts the next bit, by what it sees and the bits before."""
-    mixed = (seen ^ seen >> np.uint64(29)) + node.view(np.uint64) * np.uint64(0x94D049BB133111EB)
-    return ((mixed ^ mixed >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+def last_bytes(codes: np.ndarray, order: int) -> np.ndarray:
+    """The last byte of each code and the `order` bytes before it."""
+    return codes & (1 << 8 * (order + 1)) - 1
 
 
-@dataclass
-class Mixer:
-    """Bit predictors, the weights that combine them, and the map that refines
-    the outcome.
+class Sights:
+    """What was seen in the contexts of `codes`, of which training had `n`.
 
-    `seen` holds how often each slot saw a zero (low 16 bits) and a one.  A
-    predictor's weight is picked by a gate: how often its own context was seen,
-    and how often the word so far was.
+    `codes` are distinct and hold every code with the same three bytes before
+    the last one; `short` has the `totals` of the shorter contexts.
     """
 
-    seen: np.ndarray
+    def __init__(self, codes: np.ndarray, n: np.ndarray, short: list[tuple[np.ndarray, np.ndarray]]):
+        self.codes, self.n = codes, n
+        self.tables = [(np.searchsorted(keys, last_bytes(codes, order)), same) for order, (keys, same) in enumerate(short, 1)]
+        self.tables += [totals(last_bytes(codes, order), n)[1:] for order in ORDERS[SHORT:]]
+        self.tables.append(totals(codes, n)[1:])
+
+    def parts(self, trained: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """`PART` codes at a time, or only those that training had: where they
+        are, the codes, and their totals by predictor."""
+        # In random order, so that each part has contexts of all kinds to learn from.
+        places = np.random.default_rng(0).permutation(np.flatnonzero(self.n)) if trained else np.arange(len(self.codes))
+        for start in range(0, len(places), PART):
+            at = places[start:start + PART]
+            codes, same = self.codes[at], np.stack([table[:, which[at]] for which, table in self.tables])
+            # A word that began within the window is what the bytes since its blank are.
+            for order in reversed(ORDERS):
+                began = codes >> 8 * order & 255 == 32
+                same[-1][:, began] = same[order - 1][:, began]
+            yield at, codes, same
+
+
+@dataclass
+class Mixer:
+    """The weights that combine the bit predictors, and the map that refines the
+    outcome.  A predictor's weight is picked by a gate: how often its own context
+    was seen, and how often the word so far was."""
+
     weights: np.ndarray = field(default_factory=lambda: np.full((PREDICTORS, GATES), 0.25))
     refined: np.ndarray | None = None
 
-    def bits(self, codes: np.ndarray, left_out: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
+    def bits(self, codes: np.ndarray, same: np.ndarray, left_out: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
         """For each bit of the last bytes: its value, the node it is at, and what
         each predictor says (as a logit) by which gate.  `left_out` takes back
         one sight of each code: what would be said if it had not been seen."""
-        seen = contexts(codes)
         for at in range(8):
-            value, node = bit(codes, at), nodes(codes, at)
-            said, level = np.empty(seen.shape), np.empty(seen.shape, dtype=np.int64)
-            for p in range(PREDICTORS):
-                counts = self.seen[slots(seen[p], node)]
-                zeros, ones = (counts & 0xFFFF).astype(np.int64), (counts >> 16).astype(np.int64)
-                if left_out:
-                    zeros, ones = np.maximum(zeros - (1 - value), 0), np.maximum(ones - value, 0)
-                said[p] = LOGS[ones] - LOGS[zeros]
-                level[p] = SIZES[np.minimum(zeros + ones, 0xFFFF)]
-            yield value, node, said, level * LEVELS + level[-1]
+            value = bit(codes, at)
+            like, other = same[:, at + 1] - left_out, same[:, at] - same[:, at + 1]
+            said = (np.log(like + 0.02) - np.log(other + 0.02)) * (2 * value - 1)
+            level = np.minimum(np.frexp(like + other + 1)[1] - 1, LEVELS - 1)
+            yield value, nodes(codes, at), said, level * LEVELS + level[-1]
 
     def mixed(self, said: np.ndarray, gate: np.ndarray) -> np.ndarray:
         return squash(sum(self.weights[p, gate[p]] * said[p] for p in range(PREDICTORS)))
 
-    def log10(self, codes: np.ndarray) -> np.ndarray:
+    def log10(self, sights: Sights) -> np.ndarray:
         """log10 of the probability of each code's last byte after the others."""
-        found = np.zeros(len(codes))
-        for start in range(0, len(codes), PART):
-            for value, node, said, gate in self.bits(codes[start:start + PART]):
+        found = np.zeros(len(sights.codes))
+        for places, codes, same in sights.parts():
+            for value, node, said, gate in self.bits(codes, same):
                 p = self.mixed(said, gate)
                 if self.refined is not None:
                     p = (p + self.refined[node, step(p)]) / 2
-                found[start:start + PART] += np.log10(np.where(value == 1, p, 1 - p))
+                found[places] += np.log10(np.where(value == 1, p, 1 - p))
         return found
 
-    def learn(self, codes: np.ndarray, n: np.ndarray, rate: float) -> np.ndarray:
+    def learn(self, sights: Sights, rate: float) -> np.ndarray:
         """Move the weights against the error on each bit, `PART` codes at a time;
         how much each gate has learned from."""
         learned = np.zeros((PREDICTORS, GATES))
-        for start in range(0, len(codes), PART):
-            times = n[start:start + PART].astype(float)
-            for value, _, said, gate in self.bits(codes[start:start + PART], left_out=True):
+        for places, codes, same in sights.parts(trained=True):
+            times = sights.n[places].astype(float)
+            for value, _, said, gate in self.bits(codes, same, left_out=True):
                 error = (value - self.mixed(said, gate)) * times
                 for p in range(PREDICTORS):
                     total = np.bincount(gate[p], times, GATES)
@@ -137,14 +156,14 @@ class Mixer:
                     learned[p] += total
         return learned
 
-    def outcomes(self, codes: np.ndarray, n: np.ndarray) -> np.ndarray:
+    def outcomes(self, sights: Sights) -> np.ndarray:
         """How often bits were zero and one, by node and by what the mix said."""
         cells = np.zeros((2, 256 * STEPS))
-        for start in range(0, len(codes), PART):
-            for value, node, said, gate in self.bits(codes[start:start + PART], left_out=True):
+        for places, codes, same in sights.parts(trained=True):
+            for value, node, said, gate in self.bits(codes, same, left_out=True):
                 cell = node * STEPS + step(self.mixed(said, gate))
                 for b in (0, 1):
-                    cells[b] += np.bincount(cell, n[start:start + PART] * (value == b), 256 * STEPS)
+                    cells[b] += np.bincount(cell, sights.n[places] * (value == b), 256 * STEPS)
         return cells
 
 
@@ -160,17 +179,6 @@ def refinement(cells: np.ndarray) -> np.ndarray:
     return ((cells[1] + 20 * start) / (cells.sum(axis=0) + 20)).reshape(256, STEPS)
 
 
-def count_bits(cells: np.ndarray, codes: np.ndarray, n: np.ndarray) -> None:
-    """Add to `cells` (slot, then the bit) what the codes' last bytes count."""
-    for start in range(0, len(codes), PART):
-        own, times = codes[start:start + PART], n[start:start + PART]
-        seen = contexts(own)
-        for at in range(8):
-            node, value = nodes(own, at), bit(own, at)
-            for p in range(PREDICTORS):
-                np.add.at(cells, slots(seen[p], node) << 1 | value, times)
-
-
 class WordCodes(dict):
     """Words to 64-bit hashes, those of Spark's xxhash64; keeps the words met last."""
 
@@ -188,16 +196,11 @@ def words(text: str | None) -> list[bytes]:
 
 
 class Coder:
-    """The codes of whole texts.  Only the beginnings of common words are told
-    apart beyond the last four bytes, so rare words make few new codes."""
+    """The codes of whole texts."""
 
-    def __init__(self, common: list[bytes]):
+    def __init__(self):
         inverse = pow(SPREAD, -1, 1 << 64)
         self.powers, self.inverses = (np.cumprod(np.full(1 << 20, x, dtype=np.uint64)) for x in (SPREAD, inverse))
-        self.known = np.zeros(1 << 24, dtype=bool)
-        for start in range(0, len(common), 10_000):
-            flat = np.frombuffer(b" ".join([b"", *common[start:start + 10_000]]), np.uint8)
-            self.known[self.beginnings(flat)[0] >> np.uint64(40)] = True
 
     def beginnings(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A hash of each byte's word up to and with that byte, and the place of
@@ -206,7 +209,8 @@ class Coder:
             self.powers, self.inverses = (np.cumprod(np.full(len(flat), x[0])) for x in (self.powers, self.inverses))
         blank = np.maximum.accumulate(np.where(flat == 32, np.arange(len(flat)), 0))
         total = np.cumsum(flat * self.powers[:len(flat)], dtype=np.uint64)
-        return (total - total[blank]) * self.inverses[:len(flat)] * np.uint64(SPREAD), blank
+        own = (total - total[blank]) * self.inverses[:len(flat)]
+        return (own ^ own >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9), blank
 
     def codes(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The codes of all texts, with some of blanks between them, and where
@@ -222,8 +226,7 @@ class Coder:
         beginning, blank = self.beginnings(flat)
         place = np.flatnonzero(blank[WINDOW - 1:-1] < np.arange(len(flat) - WINDOW))
         earlier = beginning[place]
-        known = self.known[beginning[place + WINDOW - 1] >> np.uint64(40)]
-        found[place[known] + WINDOW] |= ((earlier[known] >> np.uint64(16) | np.uint64(1)) << np.uint64(8 * WINDOW)).view(np.int64)
+        found[place + WINDOW] |= ((earlier >> np.uint64(40) | np.uint64(1)) << np.uint64(8 * WINDOW)).view(np.int64)
         return found, np.concatenate([[0], ends[:-1]]) + WINDOW, ends
 
 
@@ -252,98 +255,73 @@ def word_counts(docs: DataFrame) -> DataFrame:
                   .withColumn("code", F.xxhash64("word")), "word-counts")
 
 
-def code_counts(docs: DataFrame, common: list[bytes]) -> DataFrame:
-    """How often the texts of `docs` hold each code: code, n."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+def chunk_codes(docs: DataFrame) -> DataFrame:
+    """The codes in each chunk of `docs` (chunk, text, held_out), and how often
+    its training texts hold them: chunk, code, n."""
 
-    def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        found, places = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
-        return found, np.bincount(places, np.concatenate([n for _, n in held])).astype(np.int64)
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder, held, size = Coder(shared.value), [], 0
-        for batch in batches:
-            texts = batch["text"].tolist()
+    def counted(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
+        coder, codes, times = Coder(), [], []
+        for held_out, own in rows.groupby("held_out"):
+            texts = own["text"].tolist()
             for cut in slices([len(t or "") for t in texts], SLICE_BYTES):
-                held.append(np.unique(coder.codes([words(t) for t in texts[cut]])[0], return_counts=True))
-                size += len(held[-1][0])
-                if size > HELD_CODES:
-                    held = [merged(held)]
-                    size = len(held[0][0])
-                    if size > HELD_CODES // 2:
-                        yield pd.DataFrame({"code": held[0][0], "n": held[0][1]})
-                        held, size = [], 0
-        if held:
-            codes, n = merged(held)
-            yield pd.DataFrame({"code": codes, "n": n})
-
-    between_texts = F.col("code").bitwiseAND(0xFFFF) == 0x2020
-    return stored(docs.select("text").mapInPandas(counted, "code long, n long").where(~between_texts)
-                  .groupBy("code").agg(F.sum("n").alias("n")), "code-counts")
-
-
-def train(codes: DataFrame) -> Callable[[], Mixer]:
-    """Learn from `codes` (code, n), every code of the training texts.
-
-    Bit counts are summed by slot.  The weights are learned online in every
-    partition; their means over the partitions start the next pass.  A last
-    pass counts how often a bit was one where the mix said so, which refines
-    what the mix says.  Returns what makes the trained mixer in a task.
+                found, n = np.unique(coder.codes([words(t) for t in texts[cut]])[0], return_counts=True)
+                codes.append(found)
+                times.append(n * (not held_out))
+        found, which = np.unique(np.concatenate(codes), return_inverse=True)
+        n = np.bincount(which, np.concatenate(times)).astype(np.int64)
+        within = found & 0xFFFF != 0x2020
+        return pd.DataFrame({"chunk": key[0], "code": found[within], "n": n[within]})
+
+    return stored(docs.select("chunk", "text", "held_out").groupBy("chunk").applyInPandas(counted, "chunk long, code long, n long"),
+                  "chunk-codes")
+
+
+def code_scores(codes: DataFrame) -> DataFrame:
+    """Learn from `codes` (bucket, code, n), every code of all texts and how often
+    the training texts have it; log10 of the probability of each: code, p.
+
+    The weights are learned online in every bucket of contexts; their means over
+    the buckets start the next pass.  A last pass counts how often a bit was one
+    where the mix said so, which refines what the mix says.
     """
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cells = np.zeros(2 << SLOT_BITS, dtype=np.uint32)
-        for batch in batches:
-            count_bits(cells, batch["code"].to_numpy(), batch["n"].to_numpy())
-        for start in range(0, len(cells), 1 << 20):
-            keys = np.flatnonzero(cells[start:start + (1 << 20)])
-            yield pd.DataFrame({"key": keys + start, "n": cells[start + keys]})
-
-    counts = (codes.mapInPandas(counted, "key int, n long").groupBy(F.shiftright("key", 1).alias("slot"))
-              .agg(*(F.sum(F.when(F.col("key").bitwiseAND(1) == b, F.col("n")).otherwise(0)).alias(f"n{b}") for b in (0, 1))))
-    # Counts beyond what 16 bits hold are scaled down together.
-    scale = F.greatest(F.lit(1.0), F.greatest("n0", "n1") / MOST_COUNT)
-    zeros, ones = (F.ceil(F.col(c) / scale).cast("long") for c in ("n0", "n1"))
-
-    def dense(rows: pd.DataFrame) -> pd.DataFrame:
-        held = np.zeros(BLOCK_SLOTS, dtype="<u4")
-        held[rows["slot"] % BLOCK_SLOTS] = rows["seen"]
-        return pd.DataFrame({"block": rows["slot"].iloc[:1] // BLOCK_SLOTS, "held": [held.tobytes()]})
-
-    # The driver gets 2 ** SLOT_BITS numbers at any size of the corpus.
-    blocks = (counts.select("slot", F.shiftleft(ones, 16).bitwiseOR(zeros).alias("seen"))
-              .groupBy(F.floor(F.col("slot") / BLOCK_SLOTS)).applyInPandas(dense, "block int, held binary"))
-    seen = np.zeros(1 << SLOT_BITS, dtype="<u4")
-    for block, held in blocks.collect():
-        seen[block * BLOCK_SLOTS:(block + 1) * BLOCK_SLOTS] = np.frombuffer(held, "<u4")
-    shared, weights = codes.sparkSession.sparkContext.broadcast(seen), Mixer(seen).weights
-    del seen
-
-    def learning(weights: np.ndarray, rate: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-        def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own, total = Mixer(shared.value, weights.copy()), np.zeros((PREDICTORS, GATES))
-            for batch in batches:
-                total += own.learn(batch["code"].to_numpy(), batch["n"].to_numpy(), rate)
-            yield pd.DataFrame({"at": range(total.size), "total": total.ravel(), "weight": own.weights.ravel()})
+    grouped = codes.groupBy("bucket")
+    # As many rows as there are runs of three bytes, whatever the size of the corpus.
+    runs = (codes.groupBy(F.col("code").bitwiseAND((1 << 8 * (SHORT + 1)) - 1).alias("run")).agg(F.sum("n").alias("n"))
+            .toArrow().to_pandas())
+    short = codes.sparkSession.sparkContext.broadcast(
+        [totals(last_bytes(runs["run"].to_numpy(np.int64), order), runs["n"].to_numpy())[::2] for order in ORDERS[:SHORT]])
+
+    def sights(rows: pd.DataFrame) -> Sights:
+        return Sights(rows["code"].to_numpy(), rows["n"].to_numpy(), short.value)
+
+    def learning(weights: np.ndarray, rate: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+        def learn(rows: pd.DataFrame) -> pd.DataFrame:
+            own = Mixer(weights.copy())
+            total = own.learn(sights(rows), rate)
+            return pd.DataFrame({"at": range(total.size), "total": total.ravel(), "weight": own.weights.ravel()})
         return learn
 
+    weights = Mixer().weights
     for rate in RATES:
-        found = (codes.mapInPandas(learning(weights, rate), "at int, total double, weight double").where("total > 0")
+        found = (grouped.applyInPandas(learning(weights, rate), "at int, total double, weight double").where("total > 0")
                  .groupBy("at").agg((F.sum(F.col("weight") * F.col("total")) / F.sum("total")).alias("weight")).toArrow().to_pandas())
         weights = weights.copy()
         weights.flat[found["at"].to_numpy()] = found["weight"]
 
-    def outcomes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = Mixer(shared.value, weights)
-        for batch in batches:
-            cells = own.outcomes(batch["code"].to_numpy(), batch["n"].to_numpy())
-            yield pd.DataFrame({"cell": range(256 * STEPS), "n0": cells[0], "n1": cells[1]})
+    def outcomes(rows: pd.DataFrame) -> pd.DataFrame:
+        cells = Mixer(weights).outcomes(sights(rows))
+        return pd.DataFrame({"cell": range(256 * STEPS), "n0": cells[0], "n1": cells[1]})
 
-    table = (codes.mapInPandas(outcomes, "cell int, n0 double, n1 double").where("n0 + n1 > 0")
+    table = (grouped.applyInPandas(outcomes, "cell int, n0 double, n1 double").where("n0 + n1 > 0")
              .groupBy("cell").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toArrow().to_pandas())
     cells = np.zeros((2, 256 * STEPS))
     cells[:, table["cell"]] = table[["n0", "n1"]].to_numpy().T
     refined = refinement(cells)
-    return lambda: Mixer(shared.value, weights, refined)
+
+    def scored(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"code": rows["code"], "p": Mixer(weights, refined).log10(sights(rows))})
+
+    return grouped.applyInPandas(scored, "code long, p float")
 
 
 def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
@@ -359,52 +337,63 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
 
     The most frequent words' counts are sent to every task, a fixed number of
     them; the others meet their counts in a join, where no word is frequent.
+
+    Texts are dealt to chunks; each chunk's distinct codes meet their scores in a
+    join, so the model may be larger than a task's memory.
     """
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds == 0
     context, training = docs.sparkSession.sparkContext, docs.where(~held_out)
+    chunks = bucket_count(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0, CHUNK_BYTES)
+    dealt = docs.select("doc_id", "text", held_out.alias("held_out"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"))
     vocabulary = word_counts(training)
     frequent = vocabulary.orderBy(F.desc("n"), "code").limit(COMMON_WORDS).toArrow().to_pandas()
-    told_apart = frequent["word"].tolist()[:TOLD_APART]
-    mixer = train(code_counts(training, told_apart))
+    wanted = chunk_codes(dealt)
+    codes = stored(wanted.groupBy("code").agg(F.sum("n").alias("n")), "code-counts")
+    bucket = F.pmod(F.xxhash64(F.shiftright("code", 8).bitwiseAND(0xFFFFFF)), F.lit(bucket_count(codes.count(), BUCKET_CODES)))
+    # Every pass takes the codes by bucket; held that way, they are moved once.
+    held = codes.withColumn("bucket", bucket).repartition("bucket").persist(StorageLevel.DISK_ONLY)
+    known = wanted.select("chunk", "code").join(code_scores(held), "code")
     train_tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     whole = train_tokens + 0.1 * (distinct + 1)
     common = context.broadcast(frequent[["code", "n"]].sort_values("code"))
 
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        row, hashes, coder = TaskContext.get().partitionId() << 40, WordCodes(), Coder(told_apart)
+    def scored(key: tuple[int], batch: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        row, hashes, coder, found = key[0] << 40, WordCodes(), Coder(), []
         keys, values = common.value["code"].to_numpy(), np.log10((common.value["n"].to_numpy() + 0.1) / whole)
-        of_code = Memo(mixer().log10)
+        known = known.sort_values("code")
+        all_codes, all_scores = known["code"].to_numpy(), known["p"].to_numpy()
+        # Codes between texts have no score and are not summed.
+        of_code = Memo(lambda x: all_scores[np.minimum(np.searchsorted(all_codes, x), len(all_codes) - 1)])
 
         def of_common(wanted: np.ndarray) -> np.ndarray:
             at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
             return np.where(keys[at] == wanted, values[at], np.nan) if len(keys) else np.full(len(wanted), np.nan)
 
         of_word = Memo(of_common, bits=20, kind=np.float64)
-        for batch in batches:
-            texts = batch["text"].tolist()
-            for cut in slices([len(t or "") for t in texts], SLICE_BYTES):
-                listed = [words(t) for t in texts[cut]]
-                codes, begins, ends = coder.codes(listed)
-                score = between(of_code(codes), begins, ends)
-                for own in listed:
-                    own.append(WORD_END)
-                lengths = np.array([len(x) for x in listed])
-                own, last = np.fromiter(map(hashes.__getitem__, chain.from_iterable(listed)), np.int64, lengths.sum()), np.cumsum(lengths)
-                base = of_word(own)
-                rare = np.isnan(base)
-                n_rare = between(rare, last - lengths, last).astype(np.int64)
-                yield pd.DataFrame({
-                    "row": np.arange(row, row + len(listed)), "doc_id": batch["doc_id"].iloc[cut].astype("Int64").array,
-                    "held_out": batch["held_out"].iloc[cut].array, "n_tokens": lengths, "n_bytes": ends - begins, "score": score,
-                    "base": between(np.where(rare, 0.0, base), last - lengths, last),
-                    "rare": np.split(own[rare], np.cumsum(n_rare)[:-1])})
-                row += len(listed)
-
-    rows = stored(docs.select("doc_id", "text", held_out.alias("held_out")).mapInPandas(
+        texts = batch["text"].tolist()
+        for cut in slices([len(t or "") for t in texts], SLICE_BYTES):
+            listed = [words(t) for t in texts[cut]]
+            codes, begins, ends = coder.codes(listed)
+            score = between(of_code(codes), begins, ends)
+            for own in listed:
+                own.append(WORD_END)
+            lengths = np.array([len(x) for x in listed])
+            own, last = np.fromiter(map(hashes.__getitem__, chain.from_iterable(listed)), np.int64, lengths.sum()), np.cumsum(lengths)
+            base = of_word(own)
+            rare = np.isnan(base)
+            n_rare = between(rare, last - lengths, last).astype(np.int64)
+            found.append(pd.DataFrame({
+                "row": np.arange(row, row + len(listed)), "doc_id": batch["doc_id"].iloc[cut].astype("Int64").array,
+                "held_out": batch["held_out"].iloc[cut].array, "n_tokens": lengths, "n_bytes": ends - begins, "score": score,
+                "base": between(np.where(rare, 0.0, base), last - lengths, last),
+                "rare": np.split(own[rare], np.cumsum(n_rare)[:-1])}))
+            row += len(listed)
+        return pd.concat(found)
+
+    rows = stored(dealt.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInPandas(
         scored, "row long, doc_id long, held_out boolean, n_tokens long, n_bytes long, score double, base double, rare array<long>"),
         "scores")
+    held.unpersist()
     met = (rows.select("row", F.explode("rare").alias("code")).join(vocabulary.select("code", "n"), "code").groupBy("row")
            .agg(F.count("*").alias("met"), F.sum(F.log10((F.col("n") + 0.1) / whole)).alias("met_base")))
     n_rare, found = F.size("rare"), F.coalesce("met", F.lit(0))

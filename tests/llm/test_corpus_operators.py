@@ -162,8 +162,17 @@ def test_text_scores_are_probabilities_and_beat_chance(docs, empty, rows):
 
 
 def test_mixed_bits_sum_to_one():
-    mixer = context_mixing.Mixer(np.random.default_rng(3).integers(0, 9, 1 << context_mixing.SLOT_BITS).astype("<u4"))
-    assert (10 ** mixer.log10(np.arange(256) | ord("e") << 8)).sum() == pytest.approx(1)
+    codes = np.arange(256) | int.from_bytes(b"rive") << 8
+    n = np.random.default_rng(3).integers(0, 9, 256)
+    short = [context_mixing.totals(context_mixing.last_bytes(codes, order), n)[::2] for order in (1, 2)]
+    assert (10 ** context_mixing.Mixer().log10(context_mixing.Sights(codes, n, short))).sum() == pytest.approx(1)
+
+
+def test_rare_words_have_contexts_of_their_own():
+    """Words that differ only before their last four bytes are told apart, however many there are."""
+    texts = [[f"{i:x}".encode() + b"-tion"] for i in range(100_000)]
+    codes, _, ends = context_mixing.Coder().codes(texts)
+    assert len(set(codes[ends - 1].tolist())) > 99_000
 
 
 def test_mix_takes_the_target_of_each_source(docs, empty, rows):
