@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaprank.llm import (context_mixing, embedding_dedup, exact_dedup, line_dedup, mixing, packing, quality, sharding,
-                          simhash, token_files)
+from snaprank.llm import (context_mixing, embedding_dedup, exact_dedup, lexicon, line_dedup, mixing, packing, quality,
+                          sharding, simhash, token_files)
 from snaprank.llm.shared import new_folder
 from snaprank.sources.tables import read_table
 
@@ -74,3 +74,11 @@ def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's perplexity under a model of trusted text, and whether it is kept."""
     return quality.classify(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def encoded_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document encoded and decoded again, with digests of both."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = lexicon.decode(lexicon.encode(docs, tokenizer_path()), tokenizer_path())
+    return found.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
