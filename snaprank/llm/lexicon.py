@@ -201,7 +201,8 @@ def encoding(name: str, tokenizer: str) -> Callable[[str], Column]:
         return pd.Series([i for cut in slices([len(t or "") for t in texts], SLICE_CHARACTERS)
                           for i in own.encode(texts[cut], merge)], dtype=object)
 
-    return ids
+    # Planned as if it could vary, so that it runs once however often its result is used.
+    return ids.asNondeterministic()
 
 
 class Decoder:
