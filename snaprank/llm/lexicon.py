@@ -10,12 +10,12 @@ map it into memory; words that it doesn't hold are merged one by one.
 from __future__ import annotations
 
 import struct
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaprank.llm.shared import new_folder, slices, stored
@@ -84,7 +84,7 @@ def compiled(words: Sequence[bytes], ids: Sequence[bytes]) -> bytes:
         placed = keys[at] == wanted
         values[at[placed]] = found[placed]
         wanted, found, at = wanted[~placed], found[~placed], (at[~placed] + 1) % size
-    starts = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int64)
+    starts = np.cumsum([0, *(len(i) // 4 for i in ids), 0], dtype=np.int64)  # also without words, place 0 has an end
     parts = [keys, values, np.array(ends, dtype=np.int8), starts, np.frombuffer(b"".join(ids), "<u4")]
     padded = [p.tobytes() + bytes(-p.nbytes % 8) for p in parts]
     return struct.pack("<6q", first, *(p.size for p in parts)) + b"".join(padded)
@@ -193,18 +193,6 @@ def lexicon(name: str) -> Lexicon:
     return _lexicons[name]
 
 
-def encoding(name: str, tokenizer: str) -> Callable[[str], Column]:
-    """A function of a text column that gives its ids as binary; see `encode`."""
-    @F.pandas_udf("binary")
-    def ids(text: pd.Series) -> pd.Series:
-        texts, own, merge = text.tolist(), lexicon(name), encoder(tokenizer)
-        return pd.Series([i for cut in slices([len(t or "") for t in texts], SLICE_CHARACTERS)
-                          for i in own.encode(texts[cut], merge)], dtype=object)
-
-    # Planned as if it could vary, so that it runs once however often its result is used.
-    return ids.asNondeterministic()
-
-
 class Decoder:
     """Token bytes by id, joined for whole batches of texts at once."""
 
@@ -236,29 +224,44 @@ class Decoder:
 _decoders: dict[str, Decoder] = {}
 
 
-def decoding(tokenizer: str) -> Callable[[str], Column]:
-    """A function of a column of ids as binary that gives their text."""
-    @F.pandas_udf("string")
-    def text(ids: pd.Series) -> pd.Series:
-        if tokenizer not in _decoders:
-            _decoders[tokenizer] = Decoder(tokenizer)
-        found = [bytes(i) if i is not None else b"" for i in ids]
-        return pd.Series([t for cut in slices([len(i) for i in found], 2 * SLICE_CHARACTERS)
-                          for t in _decoders[tokenizer].decode(found[cut])], dtype=object)
-
-    return text
+def decoder(tokenizer: str) -> Decoder:
+    """This process's decoder for a tokenizer file."""
+    if tokenizer not in _decoders:
+        _decoders[tokenizer] = Decoder(tokenizer)
+    return _decoders[tokenizer]
 
 
-def encode(docs: DataFrame, tokenizer: str, most: int = LEXICON_WORDS) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, most: int = LEXICON_WORDS, check: bool = False) -> DataFrame:
     """`docs` (text and any other columns) with `ids`: the token ids of the whole text
     as little-endian unsigned 32-bit integers.
 
     They equal those of the tokenizers library for a byte-level BPE file without
-    special tokens added.  A null text is an empty one.
+    special tokens added.  A null text is an empty one.  With `check`, a column
+    `decoded` has what the ids stand for, worked out in the same pass.
     """
-    return docs.withColumn("ids", encoding(ship(docs, tokenizer, most), tokenizer)("text"))
+    name = ship(docs, tokenizer, most)
 
+    @F.pandas_udf("ids binary, decoded string")
+    def coded(text: pd.Series) -> pd.DataFrame:
+        texts, ids, back = text.tolist(), [], []
+        for cut in slices([len(t or "") for t in texts], SLICE_CHARACTERS):
+            found = lexicon(name).encode(texts[cut], encoder(tokenizer))
+            ids += found
+            back += decoder(tokenizer).decode(found) if check else [None] * len(found)
+        return pd.DataFrame({"ids": ids, "decoded": back}, dtype=object)
+
+    # Planned as if it could vary, so that it runs once however often its columns are used.
+    found = docs.withColumn("ids", coded.asNondeterministic()("text"))
+    columns = {"decoded": F.col("ids.decoded")} if check else {}
+    return found.withColumns(columns | {"ids": F.col("ids.ids")})
+
+
+def decode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """`docs` with `decoded`, the text of their `ids`, special tokens included; null ids give an empty text."""
+    @F.pandas_udf("string")
+    def text(ids: pd.Series) -> pd.Series:
+        found = [bytes(i) if i is not None else b"" for i in ids]
+        return pd.Series([t for cut in slices([len(i) for i in found], 4 * SLICE_CHARACTERS)
+                          for t in decoder(tokenizer).decode(found[cut])], dtype=object)
 
-def decode(docs: DataFrame, tokenizer: str, column: str = "decoded") -> DataFrame:
-    """`docs` with the text of `ids` in a new column, special tokens included; null ids give an empty text."""
-    return docs.withColumn(column, decoding(tokenizer)("ids"))
+    return docs.withColumn("decoded", text("ids"))

@@ -79,6 +79,6 @@ def quality_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encoded_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document encoded and decoded again, with digests of both."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    found = lexicon.decode(lexicon.encode(docs, tokenizer_path()), tokenizer_path())
+    found = lexicon.encode(docs, tokenizer_path(), check=True)
     return found.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
