@@ -16,6 +16,8 @@ BASE_CONF = {
     # before the shuffle for limits of that size too.
     "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Whole documents pass through Python: hand them over in batches of few bytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.ui.enabled": "false",
 }
 
