@@ -63,6 +63,11 @@ def latest_day(df: DataFrame, column: str) -> str:
     return df.agg(F.max(column)).first()[0]
 
 
+def latest_calendar_day(df: DataFrame, column: str) -> str:
+    """Largest value of a day column that is a calendar day."""
+    return latest_day(df.where(is_valid_day(F.col(column))), column)
+
+
 def latest_date(df: DataFrame, column: str) -> str:
     """Date (as `yyyyMMdd`) of the latest timestamp in `column`."""
     return df.agg(F.date_format(F.max(column), "yyyyMMdd")).first()[0]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from snaprank.functions.dates import is_valid_day
 from snaprank.functions.text import is_blank, list_pieces
-from snaprank.sources.sinks import write_partitions
+from snaprank.sources.sinks import replace_partition, write_partitions
 from snaprank.sources.tables import SCHEMAS, Tables
 
 
@@ -138,7 +138,7 @@ def load_day_partitioned(kept: DataFrame, rejected: DataFrame, table_path: str,
     with their reason, to the quarantine table, where they replace those of an
     earlier run of the same `load`."""
     write_partitions(kept, table_path, [day_col])
-    write_partitions(rejected.withColumn("load", F.lit(load)), quarantine_path, ["load"])
+    replace_partition(rejected, quarantine_path, {"load": load})
 
 
 def load_follow_events(follows: DataFrame, pair_days_path: str, load: str) -> None:
@@ -147,7 +147,7 @@ def load_follow_events(follows: DataFrame, pair_days_path: str, load: str) -> No
     They replace only what an earlier run of the same `load` stored, so a late
     event joins those of its day, and a rerun counts nothing twice.
     """
-    write_partitions(follow_pair_days(follows).withColumn("load", F.lit(load)), pair_days_path, ["load"])
+    replace_partition(follow_pair_days(follows), pair_days_path, {"load": load})
 
 
 # ------------------------------------------- equivalent SQL (DuckDB), for tests

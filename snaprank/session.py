@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall-clock time, adaptive execution for
@@ -45,3 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not path:
         raise ValueError("spark.checkpoint.dir is not set for this session")
     return path
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder below the shared checkpoint folder, for the tables of one run of `job`."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"

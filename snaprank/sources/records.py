@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from snaprank.sources.sinks import write_partitions
+from snaprank.sources.sinks import replace_partition
 
 VERSION_COL = "version"
 
@@ -33,12 +33,12 @@ def versions(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at `path`, or None where there is nothing; any other failure to
-    read it is an error."""
+    """The table at `path`, or None where there is nothing or a folder without
+    data files; any other failure to read it is an error."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
@@ -79,10 +79,10 @@ def publish_records(spark: SparkSession, updates: DataFrame, key: str, path: str
     from the newest older one.  Returns the written version."""
     older = [v for v in versions(spark, path) if v <= version]
     base = read_version(spark, path, older[-1]) if older else None
-    merged = merge_columns(base, updates, key).withColumn(VERSION_COL, F.lit(version))
+    merged = merge_columns(base, updates, key)
     if older and older[-1] == version:
         merged = merged.checkpoint()  # it replaces the files that it was read from
-    write_partitions(merged, path, [VERSION_COL])
+    replace_partition(merged, path, {VERSION_COL: version})
     return read_version(spark, path, version)
 
 
@@ -90,7 +90,7 @@ def write_snapshot(updates: DataFrame, key: str, path: str, day: str, day_col: s
     """Merge the rows into the dated snapshot of `day` (that day's partition only)."""
     base = read_existing(updates.sparkSession, os.path.join(path, f"{day_col}={day}"))
     merged = updates if base is None else merge_columns(base, updates, key).checkpoint()
-    write_partitions(merged.withColumn(day_col, F.lit(day)), path, [day_col])
+    replace_partition(merged, path, {day_col: day})
 
 
 def publish_with_snapshot(spark: SparkSession, updates: DataFrame, key: str, record_path: str,

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -21,13 +21,28 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
      .save(path))
 
 
+def replace_partition(df: DataFrame, path: str, partition: Mapping[str, str]) -> None:
+    """Replace one partition of the Parquet table at `path` by `df`, also by nothing.
+
+    `partition` names its columns and their values.  Files take the place of the
+    old ones once all are written.  Without rows there is none to do so; then an
+    empty file does, which also keeps the table readable.
+    """
+    written = Observation()
+    rows = df.withColumns({name: F.lit(value) for name, value in partition.items()})
+    write_partitions(rows.observe(written, F.count(F.lit(1)).alias("rows")), path, list(partition))
+    if not written.get["rows"]:
+        place = "/".join([path.rstrip("/"), *(f"{name}={value}" for name, value in partition.items())])
+        df.limit(0).write.mode("overwrite").parquet(place)
+
+
 def write_board(df: DataFrame, path: str, job: str, day: str) -> None:
     """Store all boards that `job` (for example "product_week") made for `day`.
 
     They replace the job's earlier ones of that day as a whole, so a board that
     has become empty goes; other jobs and days stay.
     """
-    write_partitions(df.withColumn("job", F.lit(job)).withColumn("run_day", F.lit(day)), path, ["job", "run_day"])
+    replace_partition(df, path, {"job": job, "run_day": day})
 
 
 # Whole-output writers never delete what is already at the target: they

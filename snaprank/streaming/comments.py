@@ -11,7 +11,6 @@ instead of counted again.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snaprank.functions.calendar import DEFAULT_BIRTHDAY
 from snaprank.operators.rows import pick_row
-from snaprank.session import checkpoint_root
+from snaprank.session import run_folder
 from snaprank.sources.records import read_existing
 from snaprank.sources.tables import SCHEMAS
 
@@ -67,7 +66,9 @@ def start_comment_ingest(comments: DataFrame, table: str, checkpoint: str,
     def write_batch(batch: DataFrame, _: int) -> None:
         new = batch.dropDuplicates(["comment_id"]).withColumn("day", F.to_date("created_at"))
         days = [r[0] for r in new.select("day").distinct().collect()]
-        stored = read_existing(batch.sparkSession, table) if days else None
+        if not days:
+            return
+        stored = read_existing(batch.sparkSession, table)
         if stored is not None:
             new = new.join(stored.where(F.col("day").isin(days)).select("day", "comment_id"), ["day", "comment_id"], "left_anti")
         new.write.mode("append").partitionBy("day").parquet(table)
@@ -109,10 +110,6 @@ def current_minute_counts(updates: DataFrame) -> DataFrame:
     return pick_row(updates, ["creator_id", "minute"], ["batch_id"], ["comments"])
 
 
-def _run_dir(spark: SparkSession, name: str) -> str:
-    return os.path.join(checkpoint_root(spark), name, uuid.uuid4().hex)
-
-
 # ---------------------------------------------------------------- jobs
 
 
@@ -120,7 +117,7 @@ def comment_stream_ingest(spark: SparkSession, base_dir: str, run: str | None =
     """Run the ingest stream over the comment files to completion and return the
     resulting comment table.  `run` is the folder of its table and progress; a
     run that names it again goes on where the last one stopped."""
-    run = run or _run_dir(spark, "comment_stream_ingest")
+    run = run or run_folder(spark, "comment_stream_ingest")
     table = os.path.join(run, "table")
     query = start_comment_ingest(comment_stream(spark, table_files(base_dir, "video_comments")),
                                  table, os.path.join(run, "checkpoint"))
@@ -132,7 +129,7 @@ def comment_stream_ingest(spark: SparkSession, base_dir: str, run: str | None =
 def comment_minute_counts_stream(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
     """Run the minute-count stream over the comment files to completion and
     return the current counts.  `run` as for `comment_stream_ingest`."""
-    run = run or _run_dir(spark, "comment_minute_counts")
+    run = run or run_folder(spark, "comment_minute_counts")
     table = os.path.join(run, "updates")
     query = start_minute_counts(comment_stream(spark, table_files(base_dir, "video_comments")),
                                 table, os.path.join(run, "checkpoint"))
