@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from snaprank.functions.calendar import age_bucket, age_on, birth_date, constellation
 from snaprank.functions.dates import add_days, as_date, latest_date
 from snaprank.functions.text import distinct_pieces, non_empty
+from snaprank.operators.boards import rank_within
+from snaprank.operators.overlap import shared_members
 from snaprank.operators.profiles import distributions, facet_distributions, parse_distribution, piece_list
 from snaprank.operators.rows import pick_row
 from snaprank.sources.tables import Tables
@@ -76,7 +78,8 @@ def first_arrivals(comments: DataFrame) -> DataFrame:
 def active_hours(comments: DataFrame) -> DataFrame:
     """Per creator: spread of its comments over hours of the day (00..23) and
     weekdays (1 = Sunday .. 7 = Saturday), and the number of comments."""
-    once = first_arrivals(comments.where(F.col("creator_id").isNotNull()))
+    once = first_arrivals(comments.where(F.col("creator_id").isNotNull())
+                          .select("comment_id", "ingested_at", "created_at", "creator_id"))
     marks = once.select(
         "creator_id",
         F.explode(F.array(
@@ -194,6 +197,19 @@ def reach_approx(videos: DataFrame, as_of: str, lg_k: int = SKETCH_LG_K) -> Data
     return reach_from_sketches(reach_day_sketches(videos, lg_k), as_of, lg_k)
 
 
+def audience_overlap(follows: DataFrame, k: int = 10) -> DataFrame:
+    """Per creator, the k others with the most followers in common: how many, and
+    their share of the creator's own followers."""
+    pairs = follows.select("creator_id", "follower_id").distinct()
+    shared = shared_members(pairs, "creator_id", "follower_id")
+    both = shared.select(F.explode(F.array(F.struct(F.col("a").alias("creator_id"), F.col("b").alias("other_id")),
+                                           F.struct(F.col("b").alias("creator_id"), F.col("a").alias("other_id")))).alias("p"), "shared")
+    ranked = rank_within(both.select("p.*", "shared"), ["creator_id"], [F.desc("shared"), F.asc("other_id")], k)
+    own = pairs.groupBy("creator_id").agg(F.count(F.lit(1)).alias("followers"))
+    return ranked.join(own, "creator_id").select(
+        "creator_id", "rank", "other_id", "shared", (F.col("shared") / F.col("followers")).alias("share"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -228,6 +244,11 @@ def audience_active_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     return active_hours(Tables(spark, base_dir).video_comments)
 
 
+def creator_audience_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten creators who share the most followers with each creator."""
+    return audience_overlap(Tables(spark, base_dir).follows)
+
+
 def creator_engagement_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Comment, share and like totals and averages per creator."""
     return engagement_totals(Tables(spark, base_dir).videos)
@@ -412,3 +433,15 @@ SELECT product_id,
        count(DISTINCT video_id) AS videos_all
 FROM marked GROUP BY 1
 """
+
+CREATOR_AUDIENCE_OVERLAP_SQL = """
+WITH pairs AS (SELECT DISTINCT creator_id, follower_id FROM follows),
+own AS (SELECT creator_id, count(*) AS followers FROM pairs GROUP BY 1),
+shared AS (
+  SELECT a.creator_id, b.creator_id AS other_id, count(*) AS shared
+  FROM pairs a JOIN pairs b ON a.follower_id = b.follower_id AND a.creator_id <> b.creator_id GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY creator_id ORDER BY shared DESC, other_id) AS rank FROM shared)
+SELECT creator_id, rank::INTEGER AS rank, other_id, shared, shared / followers AS share
+FROM ranked JOIN own USING (creator_id) WHERE rank <= 10
+"""

@@ -6,10 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snaprank.functions.dates import latest_calendar_day
 from snaprank.functions.scores import creator_index, video_index
 from snaprank.functions.text import is_blank
 from snaprank.operators.rows import mode_value
 from snaprank.operators.scaling import min_max_scale
+from snaprank.session import run_folder
+from snaprank.sources.records import read_existing
+from snaprank.sources.sinks import replace_partition
 from snaprank.sources.tables import Tables
 
 PRIORITY_LABELS = ["manual_label", "label1", "label2", "label3", "label4"]
@@ -30,6 +34,28 @@ def creator_indices(creators: DataFrame) -> DataFrame:
     return min_max_scale(scored, "index")
 
 
+def day_indices(creator_daily: DataFrame, day: str) -> DataFrame:
+    """Influence index of every creator seen on `day` and its scaled value over them."""
+    rows = creator_daily.where(F.col("d") == day).select("creator_id", "followers", "likes_total").dropDuplicates(["creator_id"])
+    return creator_indices(rows).select(F.lit(day).alias("d"), "creator_id", "index", "scaled")
+
+
+def store_day_influence(creator_daily: DataFrame, scores: DataFrame, day: str, table: str) -> None:
+    """Store the scaled index as `influence` in the rows of `day` of the snapshot
+    table at `table`, which is partitioned by day.
+
+    The rows are those that the table has, or else those of `creator_daily`.
+    Their other columns and all other days stay as they are.
+    """
+    spark = creator_daily.sparkSession
+    held = read_existing(spark, f"{table}/d={day}")
+    rows = creator_daily.where(F.col("d") == day).drop("d") if held is None else held
+    values = scores.select("creator_id", F.col("scaled").alias("_new"))
+    filled = rows.join(values, "creator_id", "left").withColumn("influence", F.col("_new")).select(rows.columns)
+    # A table that is read can't be replaced before its rows are safe elsewhere.
+    replace_partition(filled if held is None else filled.checkpoint(), table, {"d": day})
+
+
 def recent_video_index(videos: DataFrame, creators: DataFrame, n: int = 10) -> DataFrame:
     """Average engagement index of each creator's `n` newest videos.
 
@@ -76,6 +102,16 @@ def creator_influence_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return creator_indices(Tables(spark, base_dir).creators)
 
 
+def creator_day_influence_index(spark: SparkSession, base_dir: str, day: str | None = None, table: str | None = None) -> DataFrame:
+    """Influence index of all creators on `day` (default: the latest snapshots),
+    also stored in that day of the snapshot table at `table`, by default a new one."""
+    daily = Tables(spark, base_dir).creator_daily
+    day = day or latest_calendar_day(daily, "d")
+    scores = day_indices(daily, day)
+    store_day_influence(daily, scores, day, table or run_folder(spark, "creator-daily"))
+    return scores
+
+
 def creator_recent_video_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per creator: average index of its ten newest videos."""
     t = Tables(spark, base_dir)
@@ -118,6 +154,15 @@ b AS (SELECT min(index) AS lo, max(index) AS hi FROM s)
 SELECT creator_id, index, CASE WHEN hi = lo THEN 0.5 ELSE (index - lo) / (hi - lo) END AS scaled FROM s, b
 """
 
+CREATOR_DAY_INFLUENCE_INDEX_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT d, creator_id,
+         {_round2("coalesce(followers, 0)::DOUBLE + coalesce(likes_total, 0)::DOUBLE / 100000")} AS index
+  FROM creator_daily WHERE d = (SELECT max(d) FROM creator_daily)),
+b AS (SELECT min(index) AS lo, max(index) AS hi FROM s)
+SELECT d, creator_id, index, CASE WHEN hi = lo THEN 0.5 ELSE (index - lo) / (hi - lo) END AS scaled FROM s, b
+"""
+
 CREATOR_RECENT_VIDEO_INDEX_SQL = f"""
 WITH top AS (
   SELECT * FROM (

@@ -39,12 +39,15 @@ def partial_upsert(creators: DataFrame, changes: DataFrame) -> DataFrame:
 def snapshot_key_check(creator_daily: DataFrame) -> DataFrame:
     """Repeated (day, creator) keys and rows missing required counters.
 
-    Distinct rows per key come from a two-level aggregate (rows grouped by
-    every column, then by key), so a key repeated millions of times is never
-    gathered into one list.
+    Keys are counted alone first; whole rows are compared only where a key
+    repeats.  Distinct rows per key come from a two-level aggregate (rows
+    grouped by every column, then by key), so a key repeated millions of times
+    is never gathered into one list.
     """
     cols = creator_daily.columns
-    per_row = creator_daily.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = (creator_daily.groupBy(F.col("d").alias("_d"), F.col("creator_id").alias("_id")).count().where("count > 1"))
+    same_key = F.col("d").eqNullSafe(F.col("_d")) & F.col("creator_id").eqNullSafe(F.col("_id"))
+    per_row = creator_daily.join(repeated, same_key, "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     dup = (per_row.groupBy("d", "creator_id")
            .agg(F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
            .where(F.col("rows") > 1)
@@ -59,7 +62,8 @@ def snapshot_key_check(creator_daily: DataFrame) -> DataFrame:
 def orphan_comments(comments: DataFrame, videos: DataFrame, fans: DataFrame) -> DataFrame:
     """Comments whose video or commenter is unknown, or whose creator
     differs from the video's creator."""
-    once = first_arrivals(comments).select("comment_id", "video_id", "creator_id", "commenter_id")
+    once = first_arrivals(comments.select("comment_id", "ingested_at", "created_at", "video_id", "creator_id", "commenter_id")
+                          ).drop("ingested_at", "created_at")
     vids = videos.select("video_id", F.col("creator_id").alias("video_creator"), F.lit(True).alias("_v"))
     users = fans.select(F.col("user_id").alias("commenter_id"), F.lit(True).alias("_u"))
     joined = once.join(vids, "video_id", "left").join(users, "commenter_id", "left")

@@ -10,11 +10,16 @@ Updates are merged column by column: an update names the key and the
 columns it supplies; other stored columns keep their values, and new keys
 are inserted.  Dated snapshots go to a table partitioned by day and merge in
 the same way within their day.
+
+Where several jobs write at the same moment, each keeps a part of the record of
+its own (`store_part`), and `read_parts` joins them.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,3 +105,41 @@ def publish_with_snapshot(spark: SparkSession, updates: DataFrame, key: str, rec
     written = publish_records(spark, updates, key, record_path, day)
     write_snapshot(updates, key, snapshot_path, day)
     return written
+
+
+def store_part(updates: DataFrame, key: str, path: str, job: str, day: str) -> None:
+    """Store what `job` found on `day`: its snapshot of that day, and its part of
+    the latest record, which keeps the keys that only earlier days had.
+
+    A job writes to folders of its own only, so jobs need not wait for each
+    other.  `updates` has one row per key.  Storing a day again replaces it.
+    """
+    replace_partition(updates, f"{path}/snapshot/{job}", {VERSION_COL: day})
+    spark = updates.sparkSession
+    snapshot = spark.read.schema(updates.schema).parquet(f"{path}/snapshot/{job}/{VERSION_COL}={day}")
+    latest = f"{path}/latest/{job}"
+    older = [v for v in versions(spark, latest) if v < day]
+    found = snapshot.withColumn("since", F.lit(day))
+    if older:
+        before = read_version(spark, latest, older[-1]).join(snapshot.select(key), key, "left_anti")
+        found = found.unionByName(before)
+    replace_partition(found, latest, {VERSION_COL: day})
+
+
+def read_parts(spark: SparkSession, key: str, path: str, columns: Mapping[str, str], day: str, latest: bool) -> DataFrame:
+    """One row per key with the columns of every job, null where a job has none.
+
+    `columns` declares the columns of each job.  Read are the snapshots of `day`
+    or, with `latest`, each job's newest values up to that day.  All parts are
+    stacked and meet in one aggregate by key; each column comes from one row.
+    """
+    parts = []
+    for job, fields in columns.items():
+        folder = f"{path}/{'latest' if latest else 'snapshot'}/{job}"
+        found = [v for v in versions(spark, folder) if v <= day] if latest else [day]
+        place = f"{folder}/{VERSION_COL}={found[-1]}" if found else None
+        schema = f"{key} long, {fields}"
+        exists = place is not None and read_existing(spark, place) is not None
+        parts.append(spark.read.schema(schema).parquet(place) if exists else spark.createDataFrame([], schema))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return stacked.groupBy(key).agg(*(F.first(c, ignorenulls=True).alias(c) for c in stacked.columns if c != key))
