@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -115,6 +116,18 @@ def met_before(first: pd.Series, second: pd.Series, leaf: int, i: np.ndarray, j:
 
 def near_duplicates(embeddings: DataFrame, threshold: float = 0.95, trees: int = TREES, leaf_rows: int = LEAF_ROWS,
                     sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """`linked_vectors` for vectors of any length: each length has trees of its own."""
+    settings = threshold, trees, leaf_rows, sample_rows
+    length = F.coalesce(F.size("embedding"), F.lit(-1))
+    lengths = sorted(r[0] for r in embeddings.select(length).distinct().collect())
+    usual = [n for n in lengths if n > 0]
+    if len(usual) < 2:
+        return linked_vectors(embeddings, *settings)
+    first = linked_vectors(embeddings.where(length <= usual[0]), *settings)
+    return reduce(DataFrame.union, (linked_vectors(embeddings.where(length == n), *settings) for n in usual[1:]), first)
+
+
+def linked_vectors(embeddings: DataFrame, threshold: float, trees: int, leaf_rows: int, sample_rows: int) -> DataFrame:
     """Link the rows of `embeddings` (vec_id, embedding) whose cosine is at least
     `threshold`.
 
@@ -134,7 +147,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95, trees: int =
                      .withColumn("class_id", F.xxhash64("embedding", F.lit(1))), "vector-classes")
     total = classes.count()
     sample = classes.sample(min(1.0, sample_rows / max(total, 1)), seed=3).select("embedding").toArrow().to_pandas()["embedding"]
-    widths = pd.Series([len(v) for v in sample if v is not None])
+    widths = pd.Series([len(v) for v in sample if v is not None and len(v)])
     width = int(widths.mode()[0]) if len(widths) else 1
     vectors = units(sample, width)
     vectors = vectors[np.isfinite(vectors[:, 0])]

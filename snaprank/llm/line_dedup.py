@@ -9,10 +9,10 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaprank.llm.shared import BLANKS, stored
+from snaprank.llm.shared import BLANKS, stored, unused
 
 LEAST_WORDS = 4
 
@@ -141,16 +141,38 @@ def shared_lines(lines: Sequence[int], words: Sequence[int], partners: Sequence[
     return sorted(gone)
 
 
+def short_runs(worded: str, least_words: int) -> Column:
+    """Hashes of the shortest runs that reach `least_words` words, of those that
+    begin and those that end at each of the lines `worded` (lines, words)."""
+    lines = F.col(worded)
+
+    def run(at: Column, step: int) -> Column:
+        taken = [F.get(lines, at + step * n) for n in range(least_words)]
+        found, words = F.lit(None), F.lit(0)
+        reached = []
+        for n, line in enumerate(taken, 1):
+            words = words + line["words"]
+            reached.append((words >= least_words, F.xxhash64(*(x["lines"] for x in taken[:n][::step]))))
+        for enough, hashed in reversed(reached):
+            found = F.when(enough, hashed).otherwise(found)
+        return found
+
+    both = F.flatten(F.transform(lines, lambda _, at: F.array(run(at, 1), run(at, -1))))
+    return F.array_distinct(F.filter(both, lambda h: h.isNotNull()))
+
+
 def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """The lines of `docs` (doc_id, text) that an earlier document has too.
 
     Returns doc_key, n_lines and `gone`, the positions of the lines to delete,
     for the documents that lose any.  `doc_key` is (doc_id, hash of the text).
 
-    Each line points from every document that has it to the first that has it,
-    so a line shared by a million documents makes a million pairs, not their
-    square.  A document is aligned with those first holders, beginning with
-    the one it shares its rarest line with.
+    Documents meet by their shortest runs of lines of `least_words` words (see
+    `short_runs`): every shared block is made up of such runs.  Each points from
+    every document that has it to the first that has it, so a run shared by a
+    million documents makes a million pairs, not their square.  A document is
+    aligned with those first holders, beginning with the one it shares its
+    rarest run with.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.split(text, "\n")
@@ -158,9 +180,8 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
                               F.transform(lines, lambda x: F.xxhash64(F.trim(x))).alias("lines"),
                               F.transform(lines, lambda x: F.size(F.filter(F.split(x, BLANKS), lambda w: w != ""))).alias("words"))
                   .dropDuplicates(["doc_key"]), "lines")
-    worded = F.explode(F.array_distinct(F.transform(
-        F.filter(F.arrays_zip("lines", "words"), lambda x: x["words"] > 0), lambda x: x["lines"])))
-    held = rows.select("doc_key", worded.alias("line"))
+    held = (rows.select("doc_key", F.filter(F.arrays_zip("lines", "words"), lambda x: x["words"] > 0).alias("worded"))
+            .select("doc_key", F.explode(short_runs("worded", least_words)).alias("line")))
     holders = (held.groupBy("line").agg(F.min("doc_key").alias("first"), F.count("*").alias("holders"))
                .where("holders > 1").withColumnRenamed("line", "shared"))
     pairs = (held.join(holders, F.col("line") == F.col("shared")).where("doc_key != first")
@@ -188,9 +209,10 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
     count as one document.  Every row is returned: a text made up of shared
     blocks becomes empty, and a null text stays null.
     """
-    marks = repeated_lines(docs, least_words).select(
-        F.col("doc_key.id").alias("_doc_id"), F.col("doc_key.digest").alias("_digest"), F.col("gone").alias("_gone"))
-    same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_digest"))
-    left = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda x, i: ~F.array_contains("_gone", i)), "\n")
-    text = F.when(F.col("_gone").isNull(), docs["text"]).otherwise(left).alias("text")
+    key, gone = unused(docs, "doc_key"), unused(docs, "gone")
+    marks = repeated_lines(docs, least_words).select(F.col("doc_key").alias(key), F.col("gone").alias(gone))
+    same = (docs["doc_id"].eqNullSafe(F.col(f"{key}.id"))
+            & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col(f"{key}.digest")))
+    left = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda x, i: ~F.array_contains(gone, i)), "\n")
+    text = F.when(F.col(gone).isNull(), docs["text"]).otherwise(left).alias("text")
     return docs.join(marks, same, "left").select(*(text if c == "text" else docs[c] for c in docs.columns))

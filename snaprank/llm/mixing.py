@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaprank.llm.shared import BLANKS, bucket_count, hash_bucket, stored, sum_before
+from snaprank.llm.shared import BLANKS, bucket_count, hash_bucket, stored, sum_before, unused
 
 SHARE = 1.5
 MOST_PASSES = 2
@@ -90,7 +90,8 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     Rows that share a doc_id, null too, are taken as often as the one of them
     that is taken most.
     """
-    taken = mix(docs, weights, share, passes, seed).where("passes > 0").groupBy(F.col("doc_id").alias("_of")).agg(
-        F.max("passes").alias("_times"))
-    joined = docs.join(taken, docs["doc_id"].eqNullSafe(F.col("_of")))
-    return joined.withColumn("_times", F.explode(F.array_repeat(F.lit(0), F.col("_times")))).select(*(docs[c] for c in docs.columns))
+    of, times = unused(docs, "of"), unused(docs, "times")
+    taken = mix(docs, weights, share, passes, seed).where("passes > 0").groupBy(F.col("doc_id").alias(of)).agg(
+        F.max("passes").alias(times))
+    joined = docs.join(taken, docs["doc_id"].eqNullSafe(F.col(of)))
+    return joined.withColumn(times, F.explode(F.array_repeat(F.lit(0), F.col(times)))).select(*(docs[c] for c in docs.columns))

@@ -38,7 +38,7 @@ def shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents as the first load of a new digest index."""
     index = exact_dedup.open_index(spark, new_folder(spark, "digest-index"))
-    return exact_dedup.deduplicate(read_table(spark, sf_dir, "documents"), index)
+    return exact_dedup.deduplicate(read_table(spark, sf_dir, "documents"), index, load="documents")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -35,6 +35,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """`name`, or a longer one if `df` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def hash_bucket(hashed: Column, buckets: int) -> Column:
     """The part of the signed 64-bit range, cut into `buckets` equal parts, that
     holds `hashed`: buckets follow the order of the hash."""

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaprank.llm.shared import LOWER, block_pairs, components, roots, stored
+from snaprank.llm.shared import LOWER, block_pairs, components, roots, stored, unused
 
 PIVOTS = 24
 MOST_COMPARED = 1000
@@ -172,7 +172,8 @@ def keep_one(docs: DataFrame, width: int = 3, most_bits: int = 3) -> DataFrame:
     together.  Rows without a doc_id stay: nothing tells them apart.
     """
     own = near_duplicates(docs, width, most_bits).where("doc_id = component_id")
-    marks = stored(own.groupBy(F.col("doc_id").alias("_first")).agg(F.count("*").alias("_rows")), "first-copies")
-    single, repeated = (docs.join(marks.where(rows), F.col("doc_id") == F.col("_first"), "left_semi")
-                        for rows in ("_rows = 1", "_rows > 1"))
+    first = unused(docs, "first")
+    marks = stored(own.groupBy(F.col("doc_id").alias(first)).agg(F.count("*").alias("copies")), "first-copies")
+    single, repeated = (docs.join(marks.where(copies).select(first), F.col("doc_id") == F.col(first), "left_semi")
+                        for copies in ("copies = 1", "copies > 1"))
     return single.union(repeated.dropDuplicates(["doc_id", "text"])).union(docs.where(F.col("doc_id").isNull()))

@@ -3,8 +3,10 @@
 All texts here are made up for the tests.
 """
 
+import hashlib
 import math
 import random
+import re
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -103,17 +105,31 @@ def test_slack_moves_few_keys():
 
 def test_exact_dedup_remembers_earlier_loads(spark, docs, empty, rows):
     index = exact_dedup.open_index(spark, new_folder(spark, "index"))
-    assert exact_dedup.deduplicate(empty, index).count() == 0
-    first = exact_dedup.deduplicate(docs, index).collect()
+    assert exact_dedup.deduplicate(empty, index, "none").count() == 0
+    first = exact_dedup.deduplicate(docs, index, "first").collect()
     texts = Counter(" ".join((r[1] or "").replace("\x1c", "\0").split(" ")) for r in rows)
     assert len(first) == len(rows) and len({r["text_sha256"] for r in first}) <= len(texts)
+    groups = {}
+    for doc_id, text, *_ in rows:
+        groups.setdefault(hashlib.sha256(re.sub("[\x20\x09-\x0D]+", " ", text or "").encode()).hexdigest(), []).append(doc_id)
+    assert {r["text_sha256"]: (r["keep_id"], r["group_size"]) for r in first} == {
+        h: (min((i for i in ids if i is not None), default=None), len(ids)) for h, ids in groups.items()}
     kept = [r for r in first if r["kept"]]
-    assert all(r["doc_id"] == r["keep_id"] for r in kept)
-    again = exact_dedup.deduplicate(docs, index).collect()
+    assert all(r["doc_id"] == r["keep_id"] for r in kept) and len(kept) == len(groups)
+    repeated = exact_dedup.deduplicate(docs.repartition(3), index, "first").collect()
+    assert sorted(map(str, repeated)) == sorted(map(str, first))
+    again = exact_dedup.deduplicate(docs, index, "second").collect()
     assert not any(r["kept"] for r in again)
     assert {r["text_sha256"]: r["keep_id"] for r in again} == {r["text_sha256"]: r["keep_id"] for r in first}
 
 
+def test_vectors_link_with_those_of_their_length(spark):
+    table = [(1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [1.0, 0.0, 0.0]), (4, [2.0, 0.0, 0.0]), (5, None), (6, []), (7, [3.0]), (8, [0.0, 0.0])]
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(table, "vec_id long, embedding array<double>"))
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found.collect()} == {
+        1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (0, 6), 7: (0, 7), 8: (0, 8)}
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(60, 16))
@@ -203,6 +219,20 @@ def test_simhash_groups_equal_brute_force(docs, empty, rows):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_passages_whose_lines_come_from_different_documents(spark):
+    texts = ["red fox\nown one", "blue sky\nown two", "a\nred fox\n\nblue sky\nb", "c\nred fox\nblue sky\nd", "x\nred fox\nblue sky\nd"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {**dict(enumerate(texts)), 3: "c\nd", 4: "x"}
+
+
+def test_columns_may_have_any_name(spark, docs):
+    names = ["gone", "doc_key", "of", "times", "first", "_gone", "_of"]
+    more = docs.where("doc_id < 50").withColumns({n: F.lit(1) for n in names})
+    for kept in (line_dedup.drop_repeated_lines(more), mixing.mixed_documents(more), simhash.keep_one(more)):
+        assert kept.columns == more.columns and kept.where("times = 1 AND gone = 1").count() > 0
+
+
 def test_shared_passages_stay_in_the_first_document(docs, empty, rows):
     found = line_dedup.drop_repeated_lines(docs)
     texts = {r["doc_id"]: r["text"] for r in found.collect()}
