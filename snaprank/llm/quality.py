@@ -19,7 +19,7 @@ LIMITS = (0.002, 0.995)
 FIRM_DOCS = 500
 LEAST_SPREAD = float(np.log(2))
 SYMBOLS = 256
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 
 def grams_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +142,8 @@ def widened(own: tuple[float, float], middle: float, spread: tuple[float, float]
     return float(own[0] - share * max(0.0, own[0] - wide[0])), float(own[1] + share * max(0.0, wide[1] - own[1]))
 
 
-def fit(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> Classifier:
+def fit(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS,
+        score_all: bool = True) -> tuple[Classifier, DataFrame]:
     """Train on trusted documents: those of `docs` (doc_id, text, lang) that
     `labels` (doc_id, quality) gives quality 1.
 
@@ -151,6 +152,9 @@ def fit(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> Cla
     `LIMITS` of their perplexities by language, `widened` where they are few; a
     language without trusted documents, null too, gets the quantiles of all
     languages together, or the limits of a language if those are wider.
+
+    Also returns the perplexities of all documents, or only of those that give
+    the limits.
     """
     trusted = stored(docs.select("doc_id", "lang").join(
         labels.where("quality = 1").select("doc_id").distinct(), "doc_id"), "trusted")
@@ -167,7 +171,8 @@ def fit(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> Cla
         return pd.Series(model.value.perplexity(text.tolist()))
 
     known = trusted.where(~drawn).select("doc_id").distinct()
-    scores = stored(docs.select("doc_id", "lang", perplexity("text").alias("score")), "perplexities")
+    scored = docs if score_all else docs.join(known, "doc_id", "left_semi")
+    scores = stored(scored.select("doc_id", "lang", perplexity("text").alias("score")), "perplexities")
     quantiles = F.percentile_approx("score", list(LIMITS), 10_000)
     held = scores.where(~F.isnan("score")).join(known, "doc_id")
     overall = held.agg(quantiles).first()[0] or (0.0, float("inf"))
@@ -201,9 +206,9 @@ def classify(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -
 def keep_good(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> DataFrame:
     """The rows of `docs` that `classify` keeps, with all their columns.
 
-    Texts are scored again where they are read, which costs less than a join
-    that moves them.
+    Texts are scored where they are read, which costs less than a join that
+    moves them; before that, only the documents that give the limits are.
     """
-    classifier, _ = fit(docs, labels, train_docs)
+    classifier, _ = fit(docs, labels, train_docs, score_all=False)
     score = classifier.perplexity
     return docs.where(~F.isnan(score) & score.between(classifier.limit(0), classifier.limit(1)))
