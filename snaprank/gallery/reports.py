@@ -9,6 +9,7 @@ Table shapes (all DataFrames; money as decimals):
   status   (aws_id, artist_code, artwork_no, status_time, action, gallery_id)
   sale     (sale_id, display_id, customer_id, artist_code, artwork_no, gallery_id, sale_price)
   customer (customer_id)
+  exhibition (exhibition_code, artist_code, artwork_no, gallery_id, theme)
   student  (studid, first_name, last_name, address, phone, email, dob)
   enrolment(studid, unitcode, unitname, year, semester, mark, grade)
 """
@@ -73,6 +74,27 @@ def foreign_key_checks(artist: DataFrame, artwork: DataFrame, display: DataFrame
     return out
 
 
+def exhibition_checks(exhibition: DataFrame, artwork: DataFrame, gallery: DataFrame,
+                      themes: Sequence[str] = ("A", "M", "O")) -> DataFrame:
+    """Violations of the exhibition table's key, references and themes: one row
+    per constraint and violating key.  A missing gallery or theme violates too."""
+    key, art = ["exhibition_code", "artist_code", "artwork_no"], ["artwork_no", "artist_code"]
+
+    def missing_or(found: DataFrame, name: str, column: str) -> DataFrame:
+        none = exhibition.where(F.col(column).isNull()).groupBy().agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 0")
+        return found.select("constraint_name", "key_value", "row_count").union(
+            none.select(F.lit(name), F.lit("null"), "row_count"))
+
+    other = (domain_violations(exhibition, "theme", themes).groupBy(F.col("theme").alias("key_value"))
+             .agg(F.count(F.lit(1)).alias("row_count")).withColumn("constraint_name", F.lit("chk_exhibition")))
+    columns = ["constraint_name", "key_value", "row_count"]
+    return (primary_key_violations(exhibition, "exhibition", "exhibition_pk", key).select(columns)
+            .union(foreign_key_violations(exhibition, artwork, "exhibition", "exhibition_artwork", art, art).select(columns))
+            .union(missing_or(foreign_key_violations(exhibition, gallery, "exhibition", "exhibition_gallery", ["gallery_id"],
+                                                     ["gallery_id"]), "exhibition_gallery", "gallery_id"))
+            .union(missing_or(other, "chk_exhibition", "theme")))
+
+
 def action_checks(status: DataFrame) -> DataFrame:
     """Status rows whose action code is outside the allowed set."""
     return domain_violations(status, "action", STATUS_ACTIONS).select("aws_id", "action")
@@ -103,18 +125,36 @@ def times_bought(customer: DataFrame, sale: DataFrame) -> DataFrame:
         "customer_id", F.coalesce("times_bought", F.lit(0)).cast("long").alias("times_bought"))
 
 
-def money_split(sale: DataFrame, gallery: DataFrame) -> DataFrame:
-    """Agency commission, gallery commission and artist payment per sale
-    (decimal arithmetic, half-up rounding to cents)."""
+def with_money(sale: DataFrame, gallery: DataFrame) -> DataFrame:
+    """`sale` with the agency commission, gallery commission and artist payment
+    of each (decimal arithmetic, half-up rounding to cents)."""
     pct = gallery.groupBy("gallery_id").agg(F.max("sale_percent").alias("sale_percent"))
     price = F.col("sale_price")
     agency = F.round(price * F.lit(AGENCY_SHARE), 2).cast("decimal(12,2)")
     gallery_cut = F.round(price * F.lit(Decimal("0.01")) * F.col("sale_percent"), 2).cast("decimal(12,2)")
     joined = sale.join(pct, "gallery_id", "left")
-    return joined.select(
-        "sale_id", price.cast("decimal(12,2)").alias("sale_price"), agency.alias("agency_commission"),
-        gallery_cut.alias("gallery_commission"),
-        (price - agency - gallery_cut).cast("decimal(12,2)").alias("artist_payment"))
+    return joined.withColumns({
+        "sale_price": price.cast("decimal(12,2)"), "agency_commission": agency, "gallery_commission": gallery_cut,
+        "artist_payment": (price - agency - gallery_cut).cast("decimal(12,2)")}).drop("sale_percent")
+
+
+def money_split(sale: DataFrame, gallery: DataFrame) -> DataFrame:
+    """Who gets which part of each sale's price."""
+    return with_money(sale, gallery).select("sale_id", "sale_price", "agency_commission", "gallery_commission", "artist_payment")
+
+
+def payment_statement(sale: DataFrame, gallery: DataFrame) -> DataFrame:
+    """What each artist is owed: one column per gallery, named by its id, and a total.
+
+    The columns follow the gallery table, so a new gallery adds one; a payment
+    that is not known, as its gallery isn't, adds nothing.
+    """
+    ids = [r[0] for r in gallery.select("gallery_id").distinct().orderBy("gallery_id").collect()]
+    owed = (with_money(sale, gallery).where(F.col("artwork_no").isNotNull())
+            .groupBy("artist_code").pivot("gallery_id", ids).agg(F.sum("artist_payment")))
+    parts = [F.coalesce(F.col(f"`{i}`"), F.lit(Decimal("0.00"))).cast("decimal(22,2)") for i in ids]
+    return owed.select("artist_code", *(p.alias(f"gallery_{i}") for p, i in zip(parts, ids)),
+                       sum(parts, F.lit(Decimal("0.00"))).cast("decimal(22,2)").alias("total"))
 
 
 def state_name(code: Column) -> Column:

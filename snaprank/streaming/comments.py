@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snaprank.functions.calendar import DEFAULT_BIRTHDAY
-from snaprank.operators.rows import pick_row
 from snaprank.session import run_folder
 from snaprank.sources.records import read_existing
+from snaprank.sources.sinks import write_partitions
 from snaprank.sources.tables import SCHEMAS
 
 # Comments may be ingested up to six days after they were written; the
@@ -91,13 +91,28 @@ def minute_counts(comments: DataFrame) -> DataFrame:
 
 def start_minute_counts(comments: DataFrame, table: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Emit updated counts each micro-batch.  Every batch's updates land in
-    their own `batch_id` partition (re-running a batch rewrites the same
-    partition), so the current count of a key is its row from the latest
-    batch: see `current_minute_counts`."""
+    """Keep the counts of each day in `table`, corrected by every micro-batch.
+
+    A day has two slots.  A batch that changes a day merges its updates with the
+    newer slot and writes the result to the older one, so storage doesn't grow
+    with the number of batches, and a batch that fails halfway or runs again
+    finds what it started from.  `current_minute_counts` reads the newer slots.
+    """
     def write_batch(updates: DataFrame, batch_id: int) -> None:
-        (updates.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table))
+        new = updates.withColumn("day", F.to_date("minute"))
+        days = [r[0] for r in new.select("day").distinct().collect()]
+        if not days:
+            return
+        spark = updates.sparkSession
+        stored = read_existing(spark, table)
+        if stored is None:
+            stored = spark.createDataFrame([], "creator_id long, minute timestamp_ntz, comments long, batch long, day date, slot int")
+        before = newest_slots(stored.where(F.col("day").isin(days) & (F.col("batch") < batch_id)))
+        kept = before.join(new, ["creator_id", "minute"], "left_anti").select(*new.columns)
+        used = before.select("day", "slot").distinct()
+        merged = new.unionByName(kept).join(F.broadcast(used), "day", "left")  # one row per day of the batch
+        write_partitions(merged.withColumn("slot", F.coalesce(1 - F.col("slot"), F.lit(0))).withColumn(
+            "batch", F.lit(batch_id).cast("long")), table, ["day", "slot"])
 
     writer = (minute_counts(comments).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write_batch))
@@ -105,9 +120,15 @@ def start_minute_counts(comments: DataFrame, table: str, checkpoint: str,
     return writer.start()
 
 
-def current_minute_counts(updates: DataFrame) -> DataFrame:
-    """Latest emitted count per (creator, minute)."""
-    return pick_row(updates, ["creator_id", "minute"], ["batch_id"], ["comments"])
+def newest_slots(stored: DataFrame) -> DataFrame:
+    """The rows that the last batch of each day wrote."""
+    last = stored.groupBy("day").agg(F.max("batch").alias("batch"))
+    return stored.join(last, ["day", "batch"])
+
+
+def current_minute_counts(stored: DataFrame) -> DataFrame:
+    """Comments per creator and minute, from the table of `start_minute_counts`."""
+    return newest_slots(stored).select("creator_id", "minute", "comments")
 
 
 # ---------------------------------------------------------------- jobs
@@ -130,7 +151,7 @@ def comment_minute_counts_stream(spark: SparkSession, base_dir: str, run: str |
     """Run the minute-count stream over the comment files to completion and
     return the current counts.  `run` as for `comment_stream_ingest`."""
     run = run or run_folder(spark, "comment_minute_counts")
-    table = os.path.join(run, "updates")
+    table = os.path.join(run, "counts")
     query = start_minute_counts(comment_stream(spark, table_files(base_dir, "video_comments")),
                                 table, os.path.join(run, "checkpoint"))
     query.awaitTermination()

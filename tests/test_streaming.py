@@ -49,8 +49,32 @@ def test_minute_counts_survive_restart(spark, sf_dir, scratch_dir):
     sc.start_minute_counts(sc.comment_stream(spark, source), table, ckpt).awaitTermination()
     _drop(replay, src, "f3")
     sc.start_minute_counts(sc.comment_stream(spark, source), table, ckpt).awaitTermination()
-    counts = sc.current_minute_counts(spark.read.parquet(table))
-    assert_matches(counts, sf_dir, sc.COMMENT_MINUTE_COUNTS_STREAM_SQL)
+    stored = spark.read.parquet(table)
+    assert_matches(sc.current_minute_counts(stored), sf_dir, sc.COMMENT_MINUTE_COUNTS_STREAM_SQL)
+    assert stored.count() <= 2 * sc.current_minute_counts(stored).count()
+
+
+def test_minute_counts_of_many_small_batches(spark, small_dir, scratch_dir):
+    src, table, ckpt = (os.path.join(scratch_dir, x) for x in ("incoming", "counts", "ckpt"))
+    comments = spark.read.parquet(os.path.join(small_dir, "video_comments.parquet"))
+    arrival = F.unix_micros(F.col("ingested_at").cast("timestamp"))
+    cuts = [-1, *comments.select(F.percentile_approx(arrival, [n / 6 for n in range(1, 6)])).first()[0], 1 << 62]
+    for part, (after, until) in enumerate(zip(cuts, cuts[1:])):
+        _drop(comments.where((arrival > after) & (arrival <= until)), src, f"f{part}")
+    sc.start_minute_counts(sc.comment_stream(spark, os.path.join(src, "*"), max_files=1), table, ckpt).awaitTermination()
+    stored = spark.read.parquet(table)
+    assert stored.agg(F.max("batch")).first()[0] >= 5
+    assert stored.groupBy("day").agg(F.countDistinct("slot").alias("n")).where("n > 2").count() == 0
+    assert_matches(sc.current_minute_counts(stored), small_dir, sc.COMMENT_MINUTE_COUNTS_STREAM_SQL)
+
+
+def test_a_first_batch_without_valid_comments(spark, small_dir, scratch_dir):
+    src, table, ckpt = (os.path.join(scratch_dir, x) for x in ("incoming", "table", "ckpt"))
+    comments = spark.read.parquet(os.path.join(small_dir, "video_comments.parquet")).limit(20).checkpoint()
+    for name, batch in (("f1", comments.withColumn("video_id", F.lit(None).cast("long"))), ("f2", comments)):
+        _drop(batch, src, name)
+        sc.start_comment_ingest(sc.comment_stream(spark, os.path.join(src, "*")), table, ckpt).awaitTermination()
+    assert spark.read.parquet(table).count() == comments.select("comment_id").distinct().count()
 
 
 def test_stream_jobs_match_sql(spark, odd_dir):
