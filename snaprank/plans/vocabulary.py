@@ -1,10 +1,11 @@
 """Dated review sheets: cleaning, day-frequency vocabulary with Porter
 stems, PMI bigrams, a term index and per-day sparse count vectors.
 
-Tokens stay exploded as rows; adjacent pairs are built inside each text
-with array functions (no window, no shuffle), so a text never crosses into
-its neighbour and work spreads over all tasks.  Only the distinct token set
-goes through the Python stemmer, as an Arrow-batched pandas UDF.
+Texts are read into words once: counts of words and adjacent pairs are stored
+by day, only new or changed days are counted, and all other jobs draw on them.
+Pairs are built inside each text with array functions, so none crosses into the
+next text.  Only the distinct token set goes through the Python stemmer, as an
+Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 
 from snaprank.functions.porter import stem
 from snaprank.operators.merge import number_rows
-from snaprank.sources.sinks import write_lines
+from snaprank.session import run_folder
+from snaprank.sources.records import read_existing
+from snaprank.sources.sinks import replace_partition, write_lines
 from snaprank.sources.tables import Tables
 
 TOKEN_PATTERN = r"[a-zA-Z]+(?:[-'][a-zA-Z]+)?"
@@ -57,13 +60,69 @@ def with_tokens(rows: DataFrame, stop_words: Iterable[str] = ()) -> DataFrame:
     return rows.select("sheet", "row_no", "day", tokens_of(F.col("review_text"), stop_words).alias("tokens"))
 
 
-def explode_pairs(texts: DataFrame, *keep: str) -> DataFrame:
-    """One row per adjacent token pair (w1, w2) of each text, plus `keep`
-    columns.  Pairs never cross from one text into the next."""
+def term_counts(texts: DataFrame) -> DataFrame:
+    """Per day, kind ('word' or 'pair') and term: how often it occurs (`count`)
+    and in how many texts (`texts`).
+
+    Pairs are adjacent tokens of one text, joined by a space.  Each text is
+    unfolded once into its terms and once into its distinct terms; both add up
+    before the shuffle, so common terms cost no more than rare ones.
+    """
     n = F.greatest(F.size("tokens") - 1, F.lit(0))
-    zipped = F.arrays_zip(F.slice("tokens", 1, n), F.slice("tokens", 2, n))
-    return texts.select(*keep, F.explode(zipped).alias("p")).select(
-        *keep, F.col("p").getField("0").alias("w1"), F.col("p").getField("1").alias("w2"))
+    pairs = F.zip_with(F.slice("tokens", 1, n), F.slice("tokens", 2, n), lambda a, b: F.concat_ws(" ", a, b))
+    both = texts.select("day", "tokens", pairs.alias("pairs"))
+    groups = [F.struct(F.lit(kind).alias("kind"), F.lit(occurs).alias("occurs"), terms.alias("terms"))
+              for kind, column in (("word", F.col("tokens")), ("pair", F.col("pairs")))
+              for occurs, terms in ((True, column), (False, F.array_distinct(column)))]
+    each = both.select("day", F.explode(F.array(*groups)).alias("g")).select(
+        "day", "g.kind", "g.occurs", F.explode("g.terms").alias("term"))
+    return each.groupBy("day", "kind", "term").agg(
+        F.count_if("occurs").alias("count"), F.count_if(~F.col("occurs")).alias("texts"))
+
+
+def day_digests(rows: DataFrame, stop_words: Iterable[str] = ()) -> DataFrame:
+    """Per day, a digest of its texts in any order and of the stop words."""
+    stops = F.lit(" ".join(sorted({w.lower() for w in stop_words})))
+    total = F.sum(F.xxhash64(stops, "review_text").cast("decimal(20,0)"))
+    return rows.groupBy("day").agg(F.concat_ws(":", F.count(F.lit(1)), total).alias("digest"))
+
+
+def read_counts(spark: SparkSession, store: str) -> DataFrame | None:
+    """The stored counts that hold now, or None where nothing is stored.
+
+    Besides its terms every day has one row of kind 'day', whose term is the
+    digest of the texts that were counted.
+    """
+    stored = read_existing(spark, store)
+    if stored is None:
+        return None
+    newest = stored.where(F.col("kind") == "day").groupBy("day").agg(F.max("load").alias("load"))
+    return stored.join(newest, ["day", "load"], "left_semi")
+
+
+def refresh_counts(rows: DataFrame, store: str, stop_words: Iterable[str] = ()) -> DataFrame:
+    """Count the days of `rows` that are new or changed, add them to `store` and
+    return all counts that hold now.
+
+    A load adds one partition, whose days take the place of earlier counts of the
+    same days; days that `rows` lacks stay.  `rows` holds whole days.  Loads into
+    one store follow each other.
+    """
+    spark = rows.sparkSession
+    days = day_digests(rows, stop_words)
+    held = read_counts(spark, store)
+    load = 0
+    if held is not None:
+        load = read_existing(spark, store).agg(F.max("load")).first()[0] + 1
+        known = held.where(F.col("kind") == "day").select("day", F.col("term").alias("digest"))
+        days = days.join(known, ["day", "digest"], "left_anti").checkpoint()
+        if days.isEmpty():
+            return held
+        rows = rows.join(days, "day", "left_semi")
+    marks = days.select("day", F.lit("day").alias("kind"), F.col("digest").alias("term"),
+                        F.lit(0).cast("long").alias("count"), F.lit(0).cast("long").alias("texts"))
+    replace_partition(term_counts(with_tokens(rows, stop_words)).unionByName(marks), store, {"load": str(load)})
+    return read_counts(spark, store)
 
 
 def _stem_batch(words: pd.Series) -> pd.Series:
@@ -83,23 +142,26 @@ def porter_stem(words: Column) -> Column:
     return F.pandas_udf(_stem_batch, "string").asNondeterministic()(words)
 
 
-def token_stems(texts: DataFrame) -> DataFrame:
+def words_of(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("kind") == "word").withColumnRenamed("term", "token")
+
+
+def token_stems(counts: DataFrame) -> DataFrame:
     """Every distinct token with its Porter stem.
 
     Jobs that need stems both for the vocabulary and for counting pass this
     one frame to both; the two joins then share one exchange, so each token
     goes through the Python stemmer once.
     """
-    tokens = texts.select(F.explode("tokens").alias("token")).distinct()
-    return tokens.select("token", porter_stem(F.col("token")).alias("stem"))
+    return words_of(counts).select("token").distinct().select("token", porter_stem(F.col("token")).alias("stem"))
 
 
-def vocabulary(texts: DataFrame, n_days: Column, stems: DataFrame | None = None) -> DataFrame:
-    """Tokens found on between MIN_DAYS and ceil(n_days / 2) distinct days,
-    with stems longer than two letters.  `stems` (token, stem), when given,
-    supplies the stems; otherwise only the kept tokens are stemmed."""
-    per_day = texts.select("day", F.explode("tokens").alias("token")).distinct()
-    days = per_day.groupBy("token").agg(F.count(F.lit(1)).alias("days"))
+def vocabulary(counts: DataFrame, stems: DataFrame | None = None) -> DataFrame:
+    """Tokens found on between MIN_DAYS and half of all days (rounded up), with
+    stems longer than two letters.  `stems` (token, stem), when given, supplies
+    the stems; otherwise only the kept tokens are stemmed."""
+    n_days = counts.where(F.col("kind") == "day").select(F.count(F.lit(1))).scalar()
+    days = words_of(counts).groupBy("token").agg(F.count(F.lit(1)).alias("days"))
     kept = days.where((F.col("days") >= MIN_DAYS) & (F.col("days") <= F.ceil(n_days / 2)))
     if stems is None:
         stemmed = kept.withColumn("stem", porter_stem(F.col("token")))
@@ -108,17 +170,17 @@ def vocabulary(texts: DataFrame, n_days: Column, stems: DataFrame | None = None)
     return stemmed.where(F.length("stem") > 2).select("token", "stem", "days")
 
 
-def pmi_bigrams(texts: DataFrame, top: int = TOP_BIGRAMS, min_count: int = 1) -> DataFrame:
+def pmi_bigrams(counts: DataFrame, top: int = TOP_BIGRAMS, min_count: int = 1) -> DataFrame:
     """Top adjacent pairs by pointwise mutual information log2(c12 N / (c1 c2))."""
-    toks = texts.select(F.explode("tokens").alias("token"))
-    counts = toks.groupBy("token").agg(F.count(F.lit(1)).alias("c"))
-    total = toks.select(F.count(F.lit(1))).scalar()
-    pairs = (explode_pairs(texts).groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("pair_count"))
-             .where(F.col("pair_count") >= min_count))
-    c1 = counts.select(F.col("token").alias("w1"), F.col("c").alias("c1"))
-    c2 = counts.select(F.col("token").alias("w2"), F.col("c").alias("c2"))
+    words = words_of(counts).groupBy("token").agg(F.sum("count").alias("c"))
+    total = words_of(counts).select(F.sum("count")).scalar()
+    pairs = (counts.where(F.col("kind") == "pair").groupBy(F.col("term").alias("bigram"))
+             .agg(F.sum("count").alias("pair_count")).where(F.col("pair_count") >= min_count)
+             .withColumns({"w1": F.substring_index("bigram", " ", 1), "w2": F.substring_index("bigram", " ", -1)}))
+    c1 = words.select(F.col("token").alias("w1"), F.col("c").alias("c1"))
+    c2 = words.select(F.col("token").alias("w2"), F.col("c").alias("c2"))
     scored = pairs.join(c1, "w1").join(c2, "w2").select(
-        F.concat_ws(" ", "w1", "w2").alias("bigram"), "pair_count",
+        "bigram", "pair_count",
         # In doubles: products of large counts overflow integers.
         F.log2(F.col("pair_count").cast("double") * total
                / (F.col("c1").cast("double") * F.col("c2"))).alias("pmi"))
@@ -137,15 +199,14 @@ def term_index(vocab: DataFrame, bigrams: DataFrame) -> DataFrame:
     return number_rows(ordered, 0, "term_id").select(F.col("term_id").cast("int").alias("term_id"), "term")
 
 
-def count_vectors(texts: DataFrame, index: DataFrame, stems: DataFrame | None = None) -> DataFrame:
+def count_vectors(counts: DataFrame, index: DataFrame, stems: DataFrame | None = None) -> DataFrame:
     """Per day and indexed term, how often it occurs: stemmed unigrams whose
     stem is indexed and adjacent pairs that are indexed bigrams."""
-    words = texts.select("day", F.explode("tokens").alias("token"))
-    stems = token_stems(texts) if stems is None else stems
-    uni = words.join(stems, "token").select("day", F.col("stem").alias("term"))
-    bi = explode_pairs(texts, "day").select("day", F.concat_ws(" ", "w1", "w2").alias("term"))
+    stems = token_stems(counts) if stems is None else stems
+    uni = words_of(counts).join(stems, "token").select("day", F.col("stem").alias("term"), "count")
+    bi = counts.where(F.col("kind") == "pair").select("day", "term", "count")
     hits = uni.unionByName(bi).join(index, "term")
-    return hits.groupBy("day", "term_id").agg(F.count(F.lit(1)).alias("count"))
+    return hits.groupBy("day", "term_id").agg(F.sum("count").alias("count"))
 
 
 def vector_lines(vectors: DataFrame) -> DataFrame:
@@ -171,10 +232,10 @@ def write_vectors(vectors: DataFrame, path: str) -> None:
 # ---------------------------------------------------------------- jobs
 
 
-def _texts(spark: SparkSession, base_dir: str, stop_words: Iterable[str]) -> tuple[DataFrame, Column]:
+def _counts(spark: SparkSession, base_dir: str, stop_words: Iterable[str], store: str | None) -> DataFrame:
+    """Counts at `store` (by default a new one), brought up to date with the sheets."""
     rows = sheet_rows(Tables(spark, base_dir).review_rows)
-    n_days = rows.select(F.countDistinct("day")).scalar()
-    return with_tokens(rows, stop_words), n_days
+    return refresh_counts(rows, store or run_folder(spark, "review-counts"), stop_words)
 
 
 def review_sheet_union(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,33 +243,40 @@ def review_sheet_union(spark: SparkSession, base_dir: str) -> DataFrame:
     return sheet_rows(Tables(spark, base_dir).review_rows)
 
 
-def review_vocabulary(spark: SparkSession, base_dir: str, stop_words: Iterable[str] = ()) -> DataFrame:
+def review_day_term_counts(spark: SparkSession, base_dir: str, stop_words: Iterable[str] = (),
+                           store: str | None = None) -> DataFrame:
+    """Stored counts of words and adjacent pairs per day.  The jobs below draw on
+    the same `store`, so between them a day's texts are read into words once."""
+    return _counts(spark, base_dir, stop_words, store).where(F.col("kind") != "day").select(
+        "day", "kind", "term", "count", "texts")
+
+
+def review_vocabulary(spark: SparkSession, base_dir: str, stop_words: Iterable[str] = (),
+                      store: str | None = None) -> DataFrame:
     """Day-frequency vocabulary with Porter stems."""
-    texts, n_days = _texts(spark, base_dir, stop_words)
-    return vocabulary(texts, n_days)
+    return vocabulary(_counts(spark, base_dir, stop_words, store))
 
 
 def review_pmi_bigrams(spark: SparkSession, base_dir: str, stop_words: Iterable[str] = (),
-                       min_count: int = 1) -> DataFrame:
+                       min_count: int = 1, store: str | None = None) -> DataFrame:
     """Top 200 adjacent pairs by PMI."""
-    texts, _ = _texts(spark, base_dir, stop_words)
-    return pmi_bigrams(texts, TOP_BIGRAMS, min_count)
+    return pmi_bigrams(_counts(spark, base_dir, stop_words, store), TOP_BIGRAMS, min_count)
 
 
 def review_term_index(spark: SparkSession, base_dir: str, stop_words: Iterable[str] = (),
-                      min_count: int = 1) -> DataFrame:
+                      min_count: int = 1, store: str | None = None) -> DataFrame:
     """Term ids for stems and top bigrams."""
-    texts, n_days = _texts(spark, base_dir, stop_words)
-    return term_index(vocabulary(texts, n_days), pmi_bigrams(texts, TOP_BIGRAMS, min_count))
+    counts = _counts(spark, base_dir, stop_words, store)
+    return term_index(vocabulary(counts), pmi_bigrams(counts, TOP_BIGRAMS, min_count))
 
 
 def review_count_vectors(spark: SparkSession, base_dir: str, stop_words: Iterable[str] = (),
-                         min_count: int = 1) -> DataFrame:
+                         min_count: int = 1, store: str | None = None) -> DataFrame:
     """Per-day counts of indexed terms."""
-    texts, n_days = _texts(spark, base_dir, stop_words)
-    stems = token_stems(texts)
-    index = term_index(vocabulary(texts, n_days, stems), pmi_bigrams(texts, TOP_BIGRAMS, min_count))
-    return count_vectors(texts, index, stems)
+    counts = _counts(spark, base_dir, stop_words, store)
+    stems = token_stems(counts)
+    index = term_index(vocabulary(counts, stems), pmi_bigrams(counts, TOP_BIGRAMS, min_count))
+    return count_vectors(counts, index, stems)
 
 
 # ------------------------------------------- equivalent SQL (DuckDB), for tests
@@ -245,3 +313,16 @@ scored AS (
 SELECT row_number() OVER (ORDER BY pmi DESC, bigram)::INTEGER AS rank, bigram, pair_count, pmi
 FROM scored ORDER BY pmi DESC, bigram LIMIT 200
 """
+
+REVIEW_DAY_TERM_COUNTS_SQL = f"""
+WITH {_SHEET_ROWS},
+texts AS (
+  SELECT row_number() OVER () AS t, day,
+         list_transform(regexp_extract_all(coalesce(review_text, ''), '{TOKEN_PATTERN.replace("'", "''")}'), lambda x: lower(x)) AS toks
+  FROM sheet WHERE day IS NOT NULL),
+terms AS (
+  SELECT t, day, 'word' AS kind, unnest(toks) AS term FROM texts
+  UNION ALL
+  SELECT t, day, 'pair', unnest(list_transform(range(1, len(toks)), lambda i: toks[i] || ' ' || toks[i + 1])) FROM texts)
+SELECT day, kind, term, count(*) AS count, count(DISTINCT t) AS texts FROM terms GROUP BY ALL
+"""
