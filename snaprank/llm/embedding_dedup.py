@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from snaprank.llm.shared import block_pairs, components, roots, stored
 
-TREES = 10
-LEAF_ROWS = 256
+TREES = 3
+LEAF_ROWS = 32_768
+LEAF_BYTES = 1 << 26
 SAMPLE_ROWS = 16_384
 BAND = 1.5
 WORTH = 0.9
-MOST_COMPARED = 1000
+TILE = 1024
 
 
 @dataclass
@@ -95,23 +96,53 @@ def units(vectors: pd.Series, width: int) -> np.ndarray:
     return found
 
 
-def met_before(first: pd.Series, second: pd.Series, leaf: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Whether the rows i[n] of `first` and j[n] of `second`, lists of leaves,
-    share a leaf that comes before `leaf`."""
-    sides = []
-    for lists, linked in ((first, np.unique(i)), (second, np.unique(j))):
-        own = [np.asarray(lists.iloc[n]) for n in linked]
-        rows = np.repeat(linked, [len(x) for x in own])
-        leaves = np.concatenate([*own, np.array([], dtype=np.int64)])
-        sides.append((len(lists), rows[leaves < leaf], leaves[leaves < leaf]))
-    common = np.intersect1d(sides[0][2], sides[1][2])
-    holds = []
-    for n, rows, leaves in sides:
-        held = np.isin(leaves, common)
-        table = np.zeros((n, len(common)), dtype=np.float32)
-        table[rows[held], np.searchsorted(common, leaves[held])] = 1
-        holds.append(table)
-    return (holds[0] @ holds[1].T)[i, j] > 0
+class Block:
+    """Rows of a leaf: their classes, unit vectors, and the earlier leaves of each."""
+
+    def __init__(self, rows: pd.DataFrame, leaf: int, width: int):
+        self.ids, self.rows, self.units = rows["class_id"].to_numpy(), rows["rows"].to_numpy(), units(rows["embedding"], width)
+        lists = [np.asarray(x) for x in rows["leaves"]]
+        self.owners = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+        self.leaves = np.concatenate([*lists, np.array([], dtype=np.int64)])
+        earlier = self.leaves < leaf
+        self.owners, self.leaves = self.owners[earlier], self.leaves[earlier]
+
+    def holds(self, start: int, leaves: np.ndarray) -> np.ndarray:
+        """Which of `leaves` each row of the tile at `start` is in, as zeros and ones."""
+        own = slice(*np.searchsorted(self.owners, [start, start + TILE]))
+        table = np.zeros((len(self.ids[start:start + TILE]), len(leaves)), dtype=np.float32)
+        held = np.isin(self.leaves[own], leaves)
+        table[self.owners[own][held] - start, np.searchsorted(leaves, self.leaves[own][held])] = 1
+        return table
+
+
+def new_links(first: Block, second: Block, threshold: float) -> pd.DataFrame:
+    """Links between two blocks of a leaf, or within one, that no earlier leaf has:
+    rows (class_id, links, root), where the roots join the same classes as the
+    links do.  One tile of pairs is held at a time."""
+    same = first is second
+    links = [np.zeros(len(first.ids), dtype=np.int64)]
+    links.append(links[0] if same else np.zeros(len(second.ids), dtype=np.int64))
+    nodes = tops = np.array([], dtype=np.int64)
+    common = np.intersect1d(first.leaves, second.leaves)
+    for at in range(0, len(first.ids), TILE):
+        held, joined = first.holds(at, common), [(nodes, tops)]
+        for to in range(at if same else 0, len(second.ids), TILE):
+            near = first.units[at:at + TILE] @ second.units[to:to + TILE].T >= threshold
+            if same and at == to:
+                near = np.triu(near, 1)
+            if len(common) and near.any():
+                near &= held @ second.holds(to, common).T == 0
+            if not near.any():
+                continue
+            i, j = np.nonzero(near)
+            links[0][at:at + TILE] += near @ second.rows[to:to + TILE]
+            links[1][to:to + TILE] += first.rows[at:at + TILE] @ near
+            joined.append(roots(first.ids[at + i], second.ids[to + j]))
+        if len(joined) > 1:
+            nodes, tops = roots(*map(np.concatenate, zip(*joined)))
+    counts = pd.Series(links[0], first.ids) if same else pd.concat([pd.Series(links[0], first.ids), pd.Series(links[1], second.ids)])
+    return pd.DataFrame({"class_id": nodes, "links": counts.loc[nodes].to_numpy(), "root": tops})
 
 
 def near_duplicates(embeddings: DataFrame, threshold: float = 0.95, trees: int = TREES, leaf_rows: int = LEAF_ROWS,
@@ -132,27 +163,35 @@ def linked_vectors(embeddings: DataFrame, threshold: float, trees: int, leaf_row
     `threshold`.
 
     Every vector is put in the leaves of `trees` trees and compared in double
-    precision with all others there.  The trees are grown on a sample of about
-    `sample_rows` vectors; leaves that hold more than a task should take are
-    compared block by block.  Returns vec_id, n_links (other rows linked
+    precision with all others there.  A leaf holds as many vectors as one task
+    compares well, so each vector is copied to few of them, and a table of up to
+    `leaf_rows` vectors is compared whole.  The trees are grown on a sample of
+    about `sample_rows` vectors; leaves that hold more than a task should take
+    are compared block by block.  Returns vec_id, n_links (other rows linked
     directly), component_id (smallest vec_id reachable by links, the row's own
     included) and kept.  Vectors without a direction link with nothing, and
     with no vector of another length.  Equal vectors are compared once, as a
     class; repeated rows count as rows of their class.
     """
     spark = embeddings.sparkSession
-    rows = stored(embeddings.select("vec_id", "embedding", F.xxhash64("embedding").alias("digest")), "vectors")
-    # Equal vectors have equal digests; a digest that two vectors share is told apart by the vector itself.
-    classes = stored(rows.groupBy("digest", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("rows"))
-                     .withColumn("class_id", F.xxhash64("embedding", F.lit(1))), "vector-classes")
+    # Two hashes that begin differently: 128 bits stand for a vector where it needn't be moved itself.
+    digests = {"digest": F.xxhash64("embedding"), "second": F.xxhash64(F.lit(1), "embedding")}
+    rows = embeddings.select("vec_id", "embedding").withColumns(digests)
+    classes = stored(rows.groupBy(*digests).agg(F.min("vec_id").alias("first_id"), F.count("*").alias("rows"),
+                                                F.first("embedding").alias("embedding"))
+                     .withColumn("class_id", F.monotonically_increasing_id()), "vector-classes")
     total = classes.count()
     sample = classes.sample(min(1.0, sample_rows / max(total, 1)), seed=3).select("embedding").toArrow().to_pandas()["embedding"]
     widths = pd.Series([len(v) for v in sample if v is not None and len(v)])
     width = int(widths.mode()[0]) if len(widths) else 1
     vectors = units(sample, width)
     vectors = vectors[np.isfinite(vectors[:, 0])]
+    leaf_rows = max(TILE, min(leaf_rows, LEAF_BYTES // (8 * width)))
     least = max(16.0, leaf_rows * len(vectors) / max(total, 1))
-    forest = spark.sparkContext.broadcast([grow(vectors, least, seed, threshold) for seed in range(trees)] if len(vectors) else [])
+    forest = [grow(vectors, least, seed, threshold) for seed in range(trees)] if len(vectors) else []
+    # A tree that is one leaf compares all with all: nothing is left for the others.
+    whole = [tree for tree in forest if len(tree.next) == 1]
+    forest = spark.sparkContext.broadcast(whole[:1] or forest)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -165,44 +204,31 @@ def linked_vectors(embeddings: DataFrame, threshold: float, trees: int, leaf_row
                 for i, n in zip(at.tolist(), leaf.tolist(), strict=True):
                     leaves[i].append(t << 32 | n)
             if len(own):
-                yield pd.DataFrame({"class_id": batch["class_id"], "rows": batch["rows"], "unit": list(own), "leaves": leaves})
+                yield pd.DataFrame({"class_id": batch["class_id"], "leaves": leaves})
 
-    placed = stored(classes.select("class_id", "rows", "embedding").mapInPandas(
-        place, "class_id long, rows long, unit array<double>, leaves array<long>"), "leaves")
-    members = placed.select(F.explode("leaves").alias("leaf"), "class_id")
-    dealt = block_pairs(members, "leaf", "class_id", MOST_COMPARED).join(placed, "class_id")
+    placed = stored(classes.select("class_id", "embedding").mapInPandas(place, "class_id long, leaves array<long>"), "leaves")
+    members = placed.select(F.explode("leaves").alias("leaf"), "class_id", "leaves")
+    dealt = (block_pairs(members, "leaf", "class_id", 2 * leaf_rows)
+             .join(classes.select("class_id", "rows", "embedding"), "class_id"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        """Links found in this leaf and in no earlier one: rows (class_id, links,
-        root), where the roots join the same classes as the links do."""
-        group = group.sort_values("class_id")
-        first, second = (group[group["own"] == group[side].iloc[0]] for side in ("left", "right"))
-        if first.empty or second.empty:
-            return pd.DataFrame({"class_id": [], "links": [], "root": []})
-        leaf, same = group["leaf"].iloc[0], group["left"].iloc[0] == group["right"].iloc[0]
-        i, j = np.nonzero(np.stack(first["unit"]) @ np.stack(second["unit"]).T >= threshold)
-        i, j = (i[i < j], j[i < j]) if same else (i, j)
-        new = ~met_before(first["leaves"], second["leaves"], leaf, i, j)
-        i, j = i[new], j[new]
-        a, b = first["class_id"].to_numpy()[i], second["class_id"].to_numpy()[j]
-        nodes, tops = roots(a, b)
-        counts = pd.Series(np.concatenate([second["rows"].to_numpy()[j], first["rows"].to_numpy()[i]])).groupby(
-            np.concatenate([a, b])).sum()
-        return pd.DataFrame({"class_id": nodes, "links": counts.loc[nodes].to_numpy(), "root": tops})
+        leaf, left, right = group[["leaf", "left", "right"]].iloc[0]
+        first = Block(group[group["own"] == left], leaf, width)
+        return new_links(first, first if left == right else Block(group[group["own"] == right], leaf, width), threshold)
 
     found = stored(dealt.groupBy("leaf", "left", "right").applyInPandas(compare, "class_id long, links long, root long"),
                    "leaf-links")
     groups = components(found.select(F.col("class_id").alias("a"), F.col("root").alias("b")))
-    linked = (classes.join(found.groupBy("class_id").agg(F.sum("links").alias("links")), "class_id", "left")
+    linked = (classes.drop("embedding").join(found.groupBy("class_id").agg(F.sum("links").alias("links")), "class_id", "left")
               .join(placed.select("class_id", F.lit(True).alias("good")), "class_id", "left")
               .join(groups, F.col("class_id") == F.col("node"), "left")
               .withColumn("root", F.coalesce("root", "class_id")))
     lowest = linked.groupBy("root").agg(F.min("first_id").alias("lowest_id"))
     answers = stored(linked.join(lowest, "root").select(
-        F.col("digest").alias("of"), F.col("embedding").alias("vector"), "lowest_id", F.col("good").isNotNull().alias("good"),
+        *digests, "lowest_id", F.col("good").isNotNull().alias("good"),
         (F.coalesce("links", F.lit(0)) + F.col("rows") - 1).alias("links")), "vector-groups")
     component = F.when(F.col("good"), F.col("lowest_id")).otherwise(F.col("vec_id"))
-    return (rows.join(answers, F.col("digest").eqNullSafe(F.col("of")) & F.col("embedding").eqNullSafe(F.col("vector")))
+    return (rows.drop("embedding").join(answers, list(digests))
             .select("vec_id", F.when(F.col("good"), F.col("links")).otherwise(0).alias("n_links"),
                     component.alias("component_id"))
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

@@ -157,6 +157,24 @@ def test_links_in_a_large_group_of_near_equal_vectors(spark):
     assert all(found[i] <= links[i] for i in found)
 
 
+def test_vectors_of_a_large_table_are_copied_to_few_leaves():
+    sample = np.random.default_rng(4).normal(size=(4096, 64))
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    least = max(16.0, embedding_dedup.LEAF_ROWS * len(sample) / 500_000)
+    forest = [embedding_dedup.grow(sample, least, seed, 0.95) for seed in range(embedding_dedup.TREES)]
+    assert sum(len(tree.leaves(sample)[0]) for tree in forest) < 12 * len(sample)
+
+
+def test_links_across_leaves_and_blocks_are_counted_once(spark):
+    rng = np.random.default_rng(8)
+    vectors = (rng.normal(size=(1500, 1, 24)) + 0.1 * rng.normal(size=(1500, 4, 24))).reshape(-1, 24)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.95).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in embedding_dedup.near_duplicates(table, leaf_rows=1024).collect()}
+    assert all(found[i] <= links[i] for i in found) and sum(found.values()) >= 0.99 * links.sum() > 10_000
+
+
 def test_text_scores_are_probabilities_and_beat_chance(docs, empty, rows):
     found = context_mixing.score_documents(docs).collect()
     assert len(found) == len(rows)
