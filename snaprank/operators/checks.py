@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TASK_KEYS = 250_000
+
 
 def key_text(cols: Sequence[str]) -> Column:
     """Key parts as text joined by '|', null parts written as 'null'."""
@@ -42,11 +44,19 @@ def unique_violations(df: DataFrame, table: str, name: str, cols: Sequence[str])
 
 def foreign_key_violations(child: DataFrame, parent: DataFrame, table: str, name: str,
                            child_cols: Sequence[str], parent_cols: Sequence[str]) -> DataFrame:
-    """Child keys (without null parts) that match no parent row."""
-    keys = child.where(~_any_null(child_cols)).groupBy(*child_cols).agg(
-        F.count(F.lit(1)).alias("row_count"))
-    ref = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, child_cols)]).distinct()
-    missing = keys.join(ref, list(child_cols), "left_anti")
+    """Child keys (without null parts) that match no parent row.
+
+    Keys of a large parent are dealt to as many tasks as it takes for each to
+    hold about `TASK_KEYS` of them, before they are counted: so no task needs
+    more memory when the tables grow.
+    """
+    keys = child.where(~_any_null(child_cols)).select(*child_cols, F.lit(1).alias("_child"))
+    ref = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, child_cols)], F.lit(0).alias("_child"))
+    both, tasks = keys.union(ref), parent.count() // TASK_KEYS + 1
+    if tasks > 1:
+        both = both.repartition(tasks, *child_cols)
+    missing = (both.groupBy(*child_cols).agg(F.sum("_child").alias("row_count"), F.min("_child").alias("_alone"))
+               .where("_alone = 1"))
     return missing.select(F.lit(table).alias("child_table"), F.lit(name).alias("constraint_name"),
                           key_text(child_cols).alias("key_value"), "row_count")
 
