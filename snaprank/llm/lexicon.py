@@ -24,7 +24,8 @@ from snaprank.llm.tokenizing import BYTE_CHARACTERS, PIECE, Encoder, encoder
 FREQUENT = 5
 LEXICON_WORDS = 100_000
 LONGEST = 32
-SLICE_CHARACTERS = 1 << 20
+SLICE_CHARACTERS = 1 << 18
+MERGED_WORDS = 100_000
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -131,7 +132,9 @@ class Lexicon:
 
     def encode(self, texts: Sequence[str | None], merge: Encoder) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers; words that are not in
-        the lexicon are merged by `merge`."""
+        the lexicon are merged by `merge`, which keeps about `MERGED_WORDS` of them."""
+        if len(merge) > MERGED_WORDS:
+            merge.clear()
         cut = [[p for part in merge.special.split(t) for p in PIECE.findall(part)]
                if merge.special and merge.special.search(t) else PIECE.findall(t) for t in (t or "" for t in texts)]
         words = list({w: None for pieces in cut for w in pieces})

@@ -58,6 +58,17 @@ def levels(nodes):
     return found
 
 
+def test_merged_words_are_not_kept_without_limit(tmp_path, monkeypatch):
+    monkeypatch.setattr(lexicon, "MERGED_WORDS", 50)
+    path = tmp_path / "lexicon"
+    path.write_bytes(lexicon.compiled([], []))
+    merge, held = lexicon.encoder(tokenizer_path()), []
+    for start in range(0, 2000, 20):
+        lexicon.Lexicon(str(path)).encode([" ".join(f"w{n}" for n in range(start, start + 20))], merge)
+        held.append(len(merge))
+    assert max(held[1:]) < 200
+
+
 def test_manifest_and_proofs_equal_a_plain_tree(spark):
     sizes = {None: 3, "a": 1, "b": 16, "é": 17, "z": 300} | {f"s{i:02}": 2 for i in range(20)}
     rows = [(i, s, digest(str(s), str(i))) for s, n in sizes.items() for i in [*range(1, n), None]]
