@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snaprank.llm import (context_mixing, embedding_dedup, exact_dedup, line_dedup, mixing, packing, quality, sharding,
-                          simhash, token_files)
+                          simhash, token_files, tokenizing)
 from snaprank.llm.queries import tokenizer_path
 from snaprank.llm.shared import new_folder
 
@@ -69,6 +69,24 @@ def test_token_files_give_back_every_id(spark, docs, empty, rows):
     assert token_files.read_documents(spark, other).count() == 0
 
 
+def test_words_of_any_white_space_and_marks_keep_their_ids():
+    rng, encoder = random.Random(9), tokenizing.Encoder(tokenizer_path())
+    parts = [" ", " ", "\n", "\t", "\u3000", "\x1c", "ab", "é", "don't", "1", ",", "W.", "a$$$", "b-", "_", "can'", "s", '"', "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(5000)]
+    assert encoder.encode(texts) == [np.array(ids.ids, "<u4").tobytes() for ids in
+                                     encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_encoders_keep_few_rare_words(monkeypatch):
+    """However many words a process meets, it keeps a bounded number, frequent ones among them."""
+    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 100)
+    encoder = tokenizing.Encoder(tokenizer_path())
+    for start in range(0, 5000, 20):
+        encoder.encode([" ".join(["the", "often", *(f"w{n}" for n in range(start, start + 20))])])
+        assert len(encoder) + len(encoder.words) + len(encoder.words.earlier) < 600
+        assert "often" in encoder.words
+
+
 def test_packed_ids_are_read_from_any_offset():
     for bits in (1, 7, 16, 17):
         ids = np.random.default_rng(bits).integers(0, 2 ** bits, 1000).astype("<u4")
