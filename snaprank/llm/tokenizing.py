@@ -6,6 +6,7 @@ import os
 import re
 from codecs import charmap_decode
 from collections.abc import Sequence
+from string import punctuation
 from struct import pack
 
 # Byte-level BPE never joins characters across these cuts: a word takes one
@@ -14,7 +15,8 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # White space other than one space between two words.
 GAP = re.compile(f"([{SPACE}](?:[{SPACE}]+|(?<! )))")
-MARKS = ".,;:!?"
+# Signs that byte-level BPE always cuts off from the letter before them.
+MARKS = punctuation.replace("'", "")
 CACHED_PIECES = 50_000
 CACHED_WORDS = 150_000
 # The characters that stand for bytes in byte-level BPE: visible ones for
@@ -62,6 +64,7 @@ class Encoder(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.model._resize_cache(0)  # words met again are found here
         marks = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile(f"({'|'.join(marks)})") if marks else None
         self.words = SpacedWords(self, {})
