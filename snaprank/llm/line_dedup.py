@@ -195,6 +195,8 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
         return pd.Series([shared_lines(a.tolist(), b.tolist(), [np.asarray(p).tolist() for p in c], least_words)
                           for a, b, c in zip(lines, words, partners, strict=True)])
 
+    # Non-deterministic, so that the filter on the outcome does not align all documents a second time.
+    gone = gone.asNondeterministic()
     return (rows.join(partners, "doc_key")
             .select("doc_key", F.size("lines").alias("n_lines"), gone("lines", "words", "partners.first_lines").alias("gone"))
             .where(F.size("gone") > 0))

@@ -179,9 +179,10 @@ def fit(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS,
     by_lang = held.where("lang IS NOT NULL").groupBy("lang").agg(
         quantiles.alias("own"), F.percentile_approx("score", 0.5, 10_000).alias("middle"), F.count("*").alias("n"))
     found = by_lang.collect()
-    middles = docs.sparkSession.createDataFrame([(r["lang"], r["middle"]) for r in found], "lang string, middle double")
-    spread = (held.join(F.broadcast(middles), "lang").select(F.log(F.col("score") / F.col("middle")).alias("score"))
-              .agg(quantiles).first()[0])
+    middle = F.lit(None).cast("double")
+    for r in found:
+        middle = F.when(F.col("lang") == r["lang"], r["middle"]).otherwise(middle)
+    spread = held.select(F.log(F.col("score") / middle).alias("score")).agg(quantiles).first()[0]
     limits = {r["lang"]: widened(r["own"], r["middle"], spread, r["n"]) for r in found}
     overall = min([overall[0], *(x[0] for x in limits.values())]), max([overall[1], *(x[1] for x in limits.values())])
     return Classifier(perplexity("text"), limits | {None: tuple(overall)}), scores

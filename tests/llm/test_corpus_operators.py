@@ -279,6 +279,11 @@ def test_shared_passages_stay_in_the_first_document(docs, empty, rows):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_documents_are_aligned_once(docs):
+    plan = line_dedup.drop_repeated_lines(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_patience_alignment():
     assert sorted(line_dedup.aligned([1, 2, 3, 4, 5], [9, 2, 3, 8, 5])) == [1, 2, 4]
     assert line_dedup.aligned([], [1]) == []
