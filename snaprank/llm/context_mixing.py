@@ -32,7 +32,7 @@ HELD_BITS = 8 * (WINDOW - 1)
 ORDERS = (1, 2, 3, 4)
 PREDICTORS = len(ORDERS) + 1
 SHORT = 2
-BUCKET_CODES = 1 << 17
+BUCKET_BYTES = 1 << 21
 CHUNK_BYTES = 1 << 24
 LEVELS = 8
 GATES = LEVELS * LEVELS
@@ -255,9 +255,40 @@ def word_counts(docs: DataFrame) -> DataFrame:
                   .withColumn("code", F.xxhash64("word")), "word-counts")
 
 
-def chunk_codes(docs: DataFrame) -> DataFrame:
-    """The codes in each chunk of `docs` (chunk, text, held_out), and how often
-    its training texts hold them: chunk, code, n."""
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as bytes, the lowest bytes of all first, so that small ones compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def by_context(codes: np.ndarray) -> np.ndarray:
+    """Codes with their bits moved, so that the three bytes before the last one lead."""
+    code = codes.view(np.uint64)
+    eight, run = np.uint64(8), np.uint64(0xFFFFFF)
+    return ((code >> eight & run) << np.uint64(40) | (code >> np.uint64(32) & np.uint64(255)) << np.uint64(32)
+            | (code & np.uint64(255)) << np.uint64(24) | code >> np.uint64(40))
+
+
+def packed_codes(moved: np.ndarray) -> bytes:
+    """Ascending codes `by_context`, as the steps between them."""
+    return packed(np.diff(moved, prepend=np.uint64(0)))
+
+
+def unpacked_codes(data: bytes) -> np.ndarray:
+    moved = np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+    return ((moved & np.uint64(0xFFFFFF)) << np.uint64(40) | (moved >> np.uint64(32) & np.uint64(255)) << np.uint64(32)
+            | moved >> np.uint64(40) << np.uint64(8) | moved >> np.uint64(24) & np.uint64(255)).view(np.int64)
+
+
+def chunk_codes(docs: DataFrame, buckets: int) -> DataFrame:
+    """The codes in each chunk of `docs` (chunk, text, held_out), and how often its
+    training texts hold them: chunk, bucket, codes, n.
+
+    A row has all codes of a chunk whose contexts are in one of the `buckets`.
+    """
 
     def counted(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
         coder, codes, times = Coder(), [], []
@@ -270,58 +301,91 @@ def chunk_codes(docs: DataFrame) -> DataFrame:
         found, which = np.unique(np.concatenate(codes), return_inverse=True)
         n = np.bincount(which, np.concatenate(times)).astype(np.int64)
         within = found & 0xFFFF != 0x2020
-        return pd.DataFrame({"chunk": key[0], "code": found[within], "n": n[within]})
+        moved, n = by_context(found[within]), n[within]
+        bucket = ((moved >> np.uint64(40)) * np.uint64(SPREAD) >> np.uint64(32)) % np.uint64(buckets)
+        order = np.lexsort((moved, bucket))
+        moved, n, bucket = moved[order], n[order], bucket[order].astype(np.int64)
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        return pd.DataFrame({"chunk": key[0], "bucket": bucket[starts], "codes": [packed_codes(x) for x in np.split(moved, starts[1:])],
+                             "n": [packed(x) for x in np.split(n, starts[1:])]})
 
-    return stored(docs.select("chunk", "text", "held_out").groupBy("chunk").applyInPandas(counted, "chunk long, code long, n long"),
-                  "chunk-codes")
+    return docs.select("chunk", "text", "held_out").groupBy("chunk").applyInPandas(
+        counted, "chunk long, bucket long, codes binary, n binary")
 
 
-def code_scores(codes: DataFrame) -> DataFrame:
-    """Learn from `codes` (bucket, code, n), every code of all texts and how often
-    the training texts have it; log10 of the probability of each: code, p.
+def code_scores(parts: DataFrame) -> DataFrame:
+    """Learn from `parts` (chunk, bucket, codes, n), every code of all texts and how
+    often the training texts have it.  Returns chunk, codes and p: log10 of the
+    probability of each code.
 
     The weights are learned online in every bucket of contexts; their means over
     the buckets start the next pass.  A last pass counts how often a bit was one
     where the mix said so, which refines what the mix says.
     """
-    grouped = codes.groupBy("bucket")
+
+    def merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct codes of a bucket, how often training had them, and which of
+        them each code of `rows` is."""
+        codes, which = np.unique(np.concatenate([unpacked_codes(x) for x in rows["codes"]]), return_inverse=True)
+        return codes, np.bincount(which, np.concatenate([unpacked(x, np.int64) for x in rows["n"]])).astype(np.int64), which
+
+    def whole(rows: pd.DataFrame) -> pd.DataFrame:
+        codes, n, _ = merged(rows)
+        moved = by_context(codes)
+        order = np.argsort(moved)
+        return pd.DataFrame({"codes": [packed_codes(moved[order])], "n": [packed(n[order])]})
+
+    grouped = parts.groupBy("bucket")
+    buckets = stored(grouped.applyInPandas(whole, "codes binary, n binary"), "code-counts")
+
+    def each_bucket(work: Callable[[np.ndarray, np.ndarray], pd.DataFrame], kinds: str) -> DataFrame:
+        def worked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for at in range(len(batch)):
+                    yield work(*merged(batch.iloc[at:at + 1])[:2])
+        return buckets.mapInPandas(worked, kinds)
+
+    def ends(codes: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+        run, which = np.unique(last_bytes(codes, SHORT), return_inverse=True)
+        return pd.DataFrame({"run": run, "n": np.bincount(which, n, len(run)).astype(np.int64)})
+
     # As many rows as there are runs of three bytes, whatever the size of the corpus.
-    runs = (codes.groupBy(F.col("code").bitwiseAND((1 << 8 * (SHORT + 1)) - 1).alias("run")).agg(F.sum("n").alias("n"))
-            .toArrow().to_pandas())
-    short = codes.sparkSession.sparkContext.broadcast(
+    runs = each_bucket(ends, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    short = parts.sparkSession.sparkContext.broadcast(
         [totals(last_bytes(runs["run"].to_numpy(np.int64), order), runs["n"].to_numpy())[::2] for order in ORDERS[:SHORT]])
 
-    def sights(rows: pd.DataFrame) -> Sights:
-        return Sights(rows["code"].to_numpy(), rows["n"].to_numpy(), short.value)
-
-    def learning(weights: np.ndarray, rate: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-        def learn(rows: pd.DataFrame) -> pd.DataFrame:
+    def learning(weights: np.ndarray, rate: float) -> Callable[[np.ndarray, np.ndarray], pd.DataFrame]:
+        def learn(codes: np.ndarray, n: np.ndarray) -> pd.DataFrame:
             own = Mixer(weights.copy())
-            total = own.learn(sights(rows), rate)
+            total = own.learn(Sights(codes, n, short.value), rate)
             return pd.DataFrame({"at": range(total.size), "total": total.ravel(), "weight": own.weights.ravel()})
         return learn
 
     weights = Mixer().weights
     for rate in RATES:
-        found = (grouped.applyInPandas(learning(weights, rate), "at int, total double, weight double").where("total > 0")
+        found = (each_bucket(learning(weights, rate), "at int, total double, weight double").where("total > 0")
                  .groupBy("at").agg((F.sum(F.col("weight") * F.col("total")) / F.sum("total")).alias("weight")).toArrow().to_pandas())
         weights = weights.copy()
         weights.flat[found["at"].to_numpy()] = found["weight"]
 
-    def outcomes(rows: pd.DataFrame) -> pd.DataFrame:
-        cells = Mixer(weights).outcomes(sights(rows))
+    def outcomes(codes: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+        cells = Mixer(weights).outcomes(Sights(codes, n, short.value))
         return pd.DataFrame({"cell": range(256 * STEPS), "n0": cells[0], "n1": cells[1]})
 
-    table = (grouped.applyInPandas(outcomes, "cell int, n0 double, n1 double").where("n0 + n1 > 0")
+    table = (each_bucket(outcomes, "cell int, n0 double, n1 double").where("n0 + n1 > 0")
              .groupBy("cell").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toArrow().to_pandas())
     cells = np.zeros((2, 256 * STEPS))
     cells[:, table["cell"]] = table[["n0", "n1"]].to_numpy().T
     refined = refinement(cells)
 
     def scored(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"code": rows["code"], "p": Mixer(weights, refined).log10(sights(rows))})
+        codes, n, which = merged(rows)
+        p = Mixer(weights, refined).log10(Sights(codes, n, short.value)).astype(np.float32)[which]
+        lengths = [len(x) // 8 for x in rows["codes"]]
+        return pd.DataFrame({"chunk": rows["chunk"], "codes": rows["codes"],
+                             "p": [packed(x) for x in np.split(p, np.cumsum(lengths)[:-1])]})
 
-    return grouped.applyInPandas(scored, "code long, p float")
+    return grouped.applyInPandas(scored, "chunk long, codes binary, p binary")
 
 
 def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
@@ -338,21 +402,20 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
     The most frequent words' counts are sent to every task, a fixed number of
     them; the others meet their counts in a join, where no word is frequent.
 
-    Texts are dealt to chunks; each chunk's distinct codes meet their scores in a
-    join, so the model may be larger than a task's memory.
+    Texts are dealt to chunks; each chunk sends its distinct codes to the buckets of
+    their contexts and gets their scores back, so the model may be larger than a
+    task's memory.
     """
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds == 0
     context, training = docs.sparkSession.sparkContext, docs.where(~held_out)
-    chunks = bucket_count(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0, CHUNK_BYTES)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks = bucket_count(size, CHUNK_BYTES)
     dealt = docs.select("doc_id", "text", held_out.alias("held_out"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"))
     vocabulary = word_counts(training)
     frequent = vocabulary.orderBy(F.desc("n"), "code").limit(COMMON_WORDS).toArrow().to_pandas()
-    wanted = chunk_codes(dealt)
-    codes = stored(wanted.groupBy("code").agg(F.sum("n").alias("n")), "code-counts")
-    bucket = F.pmod(F.xxhash64(F.shiftright("code", 8).bitwiseAND(0xFFFFFF)), F.lit(bucket_count(codes.count(), BUCKET_CODES)))
-    # Every pass takes the codes by bucket; held that way, they are moved once.
-    held = codes.withColumn("bucket", bucket).repartition("bucket").persist(StorageLevel.DISK_ONLY)
-    known = wanted.select("chunk", "code").join(code_scores(held), "code")
+    # Both the counts and the scores take the codes by bucket; held that way, they are moved once.
+    held = chunk_codes(dealt, bucket_count(size, BUCKET_BYTES)).repartition("bucket").persist(StorageLevel.DISK_ONLY)
+    known = code_scores(held)
     train_tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     whole = train_tokens + 0.1 * (distinct + 1)
     common = context.broadcast(frequent[["code", "n"]].sort_values("code"))
@@ -360,8 +423,9 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
     def scored(key: tuple[int], batch: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         row, hashes, coder, found = key[0] << 40, WordCodes(), Coder(), []
         keys, values = common.value["code"].to_numpy(), np.log10((common.value["n"].to_numpy() + 0.1) / whole)
-        known = known.sort_values("code")
-        all_codes, all_scores = known["code"].to_numpy(), known["p"].to_numpy()
+        all_codes = np.concatenate([unpacked_codes(x) for x in known["codes"]])
+        order = np.argsort(all_codes)
+        all_codes, all_scores = all_codes[order], np.concatenate([unpacked(x, np.float32) for x in known["p"]])[order]
         # Codes between texts have no score and are not summed.
         of_code = Memo(lambda x: all_scores[np.minimum(np.searchsorted(all_codes, x), len(all_codes) - 1)])
 

@@ -227,6 +227,19 @@ def test_rare_words_have_contexts_of_their_own():
     assert len(set(codes[ends - 1].tolist())) > 99_000
 
 
+def test_codes_are_moved_in_one_row_for_each_bucket(spark):
+    # Texts made up for the test.
+    texts = ["The first of two texts", "the second one, of the two", None]
+    docs = spark.createDataFrame([(0, t, False) for t in texts], "chunk long, text string, held_out boolean")
+    rows = context_mixing.chunk_codes(docs, buckets=3).collect()
+    assert len(rows) == len({r["bucket"] for r in rows}) <= 3
+    found = Counter()
+    for r in rows:
+        found.update(dict(zip(context_mixing.unpacked_codes(r["codes"]).tolist(), context_mixing.unpacked(r["n"], np.int64).tolist())))
+    codes = context_mixing.Coder().codes([context_mixing.words(t) for t in texts])[0].tolist()
+    assert found == Counter(c for c in codes if c & 0xFFFF != 0x2020)
+
+
 def test_mix_takes_the_target_of_each_source(docs, empty, rows):
     found = mixing.mix(docs).collect()
     assert len(found) == len(rows) and all(r["taken"] in (0, r["size"], 2 * r["size"]) for r in found)
