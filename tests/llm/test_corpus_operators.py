@@ -87,6 +87,17 @@ def test_encoders_keep_few_rare_words(monkeypatch):
         assert "often" in encoder.words
 
 
+def test_words_of_a_large_vocabulary_are_encoded_once():
+    encoder, encoded = tokenizing.Encoder(tokenizer_path()), []
+    texts = [" ".join(f"{n:x}" for n in range(start, start + 10_000)) for start in range(1 << 20, (1 << 20) + 300_000, 10_000)]
+    for text in texts:
+        encoder.encode([text])
+    encoder.ids = encoded.append
+    for text in texts:
+        encoder.encode([text[text.index(" "):]])
+    assert not encoded
+
+
 def test_packed_ids_are_read_from_any_offset():
     for bits in (1, 7, 16, 17):
         ids = np.random.default_rng(bits).integers(0, 2 ** bits, 1000).astype("<u4")
