@@ -13,14 +13,12 @@ was seen in their contexts; what follows one or two bytes is sent to every task.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,12 +38,8 @@ STEPS = 33
 RATES = (0.1, 0.03)
 LARGEST = 12.0
 PART = 4096
-COMMON_WORDS = 1 << 17
-CACHED_WORDS = 150_000
-HELD_CODES = 1 << 20
 SLICE_BYTES = 1 << 19
 TEXT_END = b"\xff"  # no UTF-8 text holds this byte
-WORD_END = b" "  # no word is a blank
 SPREAD = 0x9E3779B97F4A7C15
 
 
@@ -179,27 +173,15 @@ def refinement(cells: np.ndarray) -> np.ndarray:
     return ((cells[1] + 20 * start) / (cells.sum(axis=0) + 20)).reshape(256, STEPS)
 
 
-class WordCodes(dict):
-    """Words to 64-bit hashes, those of Spark's xxhash64; keeps the words met last."""
-
-    def __missing__(self, word: bytes) -> int:
-        from xxhash import xxh64_digest
-
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = code = int.from_bytes(xxh64_digest(word, 42), "big", signed=True)
-        return code
-
-
 def words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(LOWER).split()
 
 
 class Coder:
-    """The codes of whole texts."""
+    """The codes of whole texts, and hashes of the words of those coded last."""
 
     def __init__(self):
-        inverse = pow(SPREAD, -1, 1 << 64)
+        inverse, self.words = pow(SPREAD, -1, 1 << 64), np.empty(0, np.uint64)
         self.powers, self.inverses = (np.cumprod(np.full(1 << 20, x, dtype=np.uint64)) for x in (SPREAD, inverse))
 
     def beginnings(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -227,6 +209,11 @@ class Coder:
         place = np.flatnonzero(blank[WINDOW - 1:-1] < np.arange(len(flat) - WINDOW))
         earlier = beginning[place]
         found[place + WINDOW] |= ((earlier >> np.uint64(40) | np.uint64(1)) << np.uint64(8 * WINDOW)).view(np.int64)
+        apart = (flat == 32) | (flat == TEXT_END[0])
+        last = np.flatnonzero(~apart[:-1] & apart[1:])
+        # Zero bytes at the start of a word tell only in its length.
+        self.words = beginning[last] + (last - blank[last]).astype(np.uint64) * np.uint64(SPREAD)
+        self.n_words = np.diff(np.searchsorted(last, ends), prepend=0)
         return found, np.concatenate([[0], ends[:-1]]) + WINDOW, ends
 
 
@@ -236,23 +223,39 @@ def between(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndar
     return total[ends] - total[begins]
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """How often the texts of `docs` hold each word, an end per text included:
-    word, n, code."""
+def packed_chunks(docs: DataFrame) -> DataFrame:
+    """The texts of `docs` (doc_id, text, held_out) as compressed words, many texts in
+    a row: chunk, doc_ids, held_out, size, texts."""
+
+    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+
+        chunk, waiting, size = TaskContext.get().partitionId() << 32, [], 0
+
+        def row() -> pd.DataFrame:
+            docs = pd.concat(waiting)
+            texts = b"\n".join(b" ".join(words(t)) for t in docs["text"])  # no word holds a line break
+            return pd.DataFrame({"chunk": [chunk], "doc_ids": [docs["doc_id"].tolist()], "held_out": [docs["held_out"].tolist()],
+                                 "size": [len(texts)], "texts": [pa.Codec("zstd", 3).compress(texts, asbytes=True)]})
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = Counter()
         for batch in batches:
-            for text in batch["text"]:
-                seen.update(words(text))
-                if len(seen) > CACHED_WORDS:
-                    yield pd.DataFrame({"word": seen.keys(), "n": seen.values()})
-                    seen.clear()
-            seen[WORD_END] += len(batch)
-        yield pd.DataFrame({"word": seen.keys(), "n": seen.values()})
+            lengths = [len(t or "") for t in batch["text"]]
+            for cut in slices(lengths, SLICE_BYTES):
+                if waiting and size + sum(lengths[cut]) > CHUNK_BYTES:
+                    yield row()
+                    chunk, waiting, size = chunk + 1, [], 0
+                waiting.append(batch.iloc[cut])
+                size += sum(lengths[cut])
+        if waiting:
+            yield row()
 
-    return stored(docs.select("text").mapInPandas(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-                  .withColumn("code", F.xxhash64("word")), "word-counts")
+    return docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text", "held_out").mapInPandas(
+        chunks, "chunk long, doc_ids array<string>, held_out array<boolean>, size long, texts binary")
+
+
+def unpacked_texts(texts: bytes, size: int) -> list[list[bytes]]:
+    """The texts of a packed chunk, for a `Coder`."""
+    return [[t] for t in pa.Codec("zstd").decompress(texts, size, asbytes=True).split(b"\n")]
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -261,7 +264,8 @@ def packed(values: np.ndarray) -> bytes:
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+    width = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(width, len(data) // width).T.ravel().view(kind)
 
 
 def by_context(codes: np.ndarray) -> np.ndarray:
@@ -272,78 +276,126 @@ def by_context(codes: np.ndarray) -> np.ndarray:
             | (code & np.uint64(255)) << np.uint64(24) | code >> np.uint64(40))
 
 
-def packed_codes(moved: np.ndarray) -> bytes:
-    """Ascending codes `by_context`, as the steps between them."""
-    return packed(np.diff(moved, prepend=np.uint64(0)))
+def packed_steps(ascending: np.ndarray) -> bytes:
+    """Ascending numbers, such as codes `by_context`, as the steps between them."""
+    return packed(np.diff(ascending, prepend=ascending.dtype.type(0)))
+
+
+def unpacked_steps(data: bytes, kind: type = np.uint64) -> np.ndarray:
+    return np.cumsum(unpacked(data, kind), dtype=kind)
 
 
 def unpacked_codes(data: bytes) -> np.ndarray:
-    moved = np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+    moved = unpacked_steps(data)
     return ((moved & np.uint64(0xFFFFFF)) << np.uint64(40) | (moved >> np.uint64(32) & np.uint64(255)) << np.uint64(32)
             | moved >> np.uint64(40) << np.uint64(8) | moved >> np.uint64(24) & np.uint64(255)).view(np.int64)
 
 
+def summed(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, the sum of `n` for each, and which of them each key is."""
+    found, which = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(which, np.concatenate(n), len(found)).astype(np.int64), which
+
+
+def merged(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and the sum of `n` for each.  Empties both lists, which may
+    fill much of a task's memory."""
+    found, times = np.concatenate(keys), np.concatenate(n)
+    keys.clear()
+    n.clear()
+    order = np.argsort(found)
+    found, times = found[order], times[order]
+    starts = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])[:len(found)])
+    return found[starts], np.add.reduceat(times, starts, dtype=np.int64) if len(starts) else np.empty(0, np.int64)
+
+
 def chunk_codes(docs: DataFrame, buckets: int) -> DataFrame:
-    """The codes in each chunk of `docs` (chunk, text, held_out), and how often its
-    training texts hold them: chunk, bucket, codes, n.
+    """The codes and words in each chunk of `docs`, and how often its training texts
+    hold them: chunk, bucket, codes, n, words, seen.
 
-    A row has all codes of a chunk whose contexts are in one of the `buckets`.
+    `docs` has one row for each text (chunk, text, held_out) or for each chunk, as
+    `packed_chunks` returns them.  A row of the result has all codes of a chunk whose
+    contexts are in one of the `buckets`, and all words whose hashes are.
     """
 
-    def counted(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
-        coder, codes, times = Coder(), [], []
-        for held_out, own in rows.groupby("held_out"):
-            texts = own["text"].tolist()
-            for cut in slices([len(t or "") for t in texts], SLICE_BYTES):
-                found, n = np.unique(coder.codes([words(t) for t in texts[cut]])[0], return_counts=True)
-                codes.append(found)
-                times.append(n * (not held_out))
-        found, which = np.unique(np.concatenate(codes), return_inverse=True)
-        n = np.bincount(which, np.concatenate(times)).astype(np.int64)
+    def by_bucket(keys: np.ndarray, n: np.ndarray, bucket: np.ndarray) -> dict[int, tuple[bytes, bytes]]:
+        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+        keys, n, bucket = keys[order], n[order], bucket[order]
+        starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])[:len(bucket)])
+        return {int(bucket[a]): (packed_steps(keys[a:b]), packed(n[a:b])) for a, b in zip(starts, [*starts[1:], len(keys)], strict=False)}
+
+    def counted(chunk: int, texts: list[list[bytes]], held_out: list[bool]) -> pd.DataFrame:
+        coder, codes, met = Coder(), ([], []), ([], [])
+        for held in (False, True):
+            own = [t for t, h in zip(texts, held_out, strict=True) if h == held]
+            for cut in slices([sum(map(len, t)) for t in own], SLICE_BYTES):
+                for (keys, times), values in ((codes, coder.codes(own[cut])[0]), (met, coder.words)):
+                    found, n = np.unique(values, return_counts=True)
+                    keys.append(found)
+                    times.append((n * (not held)).astype(np.int32))
+        found, n = merged(*codes)
         within = found & 0xFFFF != 0x2020
         moved, n = by_context(found[within]), n[within]
-        bucket = ((moved >> np.uint64(40)) * np.uint64(SPREAD) >> np.uint64(32)) % np.uint64(buckets)
-        order = np.lexsort((moved, bucket))
-        moved, n, bucket = moved[order], n[order], bucket[order].astype(np.int64)
-        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-        return pd.DataFrame({"chunk": key[0], "bucket": bucket[starts], "codes": [packed_codes(x) for x in np.split(moved, starts[1:])],
-                             "n": [packed(x) for x in np.split(n, starts[1:])]})
+        order = np.argsort(moved)
+        moved, n = moved[order], n[order]
+        of_codes = by_bucket(moved, n, ((moved >> np.uint64(40)) * np.uint64(SPREAD) >> np.uint64(32)) % np.uint64(buckets))
+        found, n = merged(*met)
+        of_words = by_bucket(found, n, found % np.uint64(buckets))
+        rows = [(chunk, b, *of_codes.get(b, (b"", b"")), *of_words.get(b, (b"", b""))) for b in sorted({*of_codes, *of_words})]
+        return pd.DataFrame(rows, columns=["chunk", "bucket", "codes", "n", "words", "seen"])
+
+    def each_chunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                yield counted(row.chunk, unpacked_texts(row.texts, row.size), row.held_out)
 
+    kinds = "chunk long, bucket long, codes binary, n binary, words binary, seen binary"
+    if "texts" in docs.columns:
+        return docs.select("chunk", "held_out", "size", "texts").mapInPandas(each_chunk, kinds)
     return docs.select("chunk", "text", "held_out").groupBy("chunk").applyInPandas(
-        counted, "chunk long, bucket long, codes binary, n binary")
+        lambda key, rows: counted(key[0], [words(t) for t in rows["text"]], rows["held_out"].tolist()), kinds)
+
+
+def bucket_counts(parts: DataFrame) -> DataFrame:
+    """The rows of `chunk_codes` as one for each bucket: its distinct codes and words with
+    their counts, and which of them each chunk has.  `n_seen` and `n_known` are the
+    training texts' words and distinct words."""
+
+    def whole(rows: pd.DataFrame) -> pd.DataFrame:
+        found = {"chunks": [rows["chunk"].tolist()]}
+        for keys, n in (("codes", "n"), ("words", "seen")):
+            own = [unpacked_steps(x) for x in rows[keys]]
+            distinct, total, which = summed(own, [unpacked(x, np.int64) for x in rows[n]])
+            places = np.split(which.astype(np.int32), np.cumsum([len(x) for x in own])[:-1])
+            found |= {keys: [packed_steps(distinct)], n: [packed(total)], f"own_{keys}": [[packed_steps(x) for x in places]]}
+        return pd.DataFrame(found | {"n_seen": [total.sum()], "n_known": [np.count_nonzero(total)]})
 
+    return stored(parts.groupBy("bucket").applyInPandas(
+        whole, "chunks array<long>, codes binary, n binary, own_codes array<binary>, words binary, seen binary, "
+        "own_words array<binary>, n_seen long, n_known long"), "code-counts")
 
-def code_scores(parts: DataFrame) -> DataFrame:
-    """Learn from `parts` (chunk, bucket, codes, n), every code of all texts and how
-    often the training texts have it.  Returns chunk, codes and p: log10 of the
-    probability of each code.
+
+def code_scores(buckets: DataFrame) -> DataFrame:
+    """Learn from the `bucket_counts` of all texts.  Returns for each chunk and bucket: chunk,
+    codes and p, log10 of the probability of each code; words and seen, their counts.
 
     The weights are learned online in every bucket of contexts; their means over
     the buckets start the next pass.  A last pass counts how often a bit was one
     where the mix said so, which refines what the mix says.
     """
 
-    def merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct codes of a bucket, how often training had them, and which of
-        them each code of `rows` is."""
-        codes, which = np.unique(np.concatenate([unpacked_codes(x) for x in rows["codes"]]), return_inverse=True)
-        return codes, np.bincount(which, np.concatenate([unpacked(x, np.int64) for x in rows["n"]])).astype(np.int64), which
-
-    def whole(rows: pd.DataFrame) -> pd.DataFrame:
-        codes, n, _ = merged(rows)
-        moved = by_context(codes)
-        order = np.argsort(moved)
-        return pd.DataFrame({"codes": [packed_codes(moved[order])], "n": [packed(n[order])]})
-
-    grouped = parts.groupBy("bucket")
-    buckets = stored(grouped.applyInPandas(whole, "codes binary, n binary"), "code-counts")
+    def sorted_codes(row: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The codes of a bucket in ascending order, their counts, and where they were."""
+        codes = unpacked_codes(row.codes)
+        order = np.argsort(codes)
+        return codes[order], unpacked(row.n, np.int64)[order], order
 
     def each_bucket(work: Callable[[np.ndarray, np.ndarray], pd.DataFrame], kinds: str) -> DataFrame:
         def worked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for at in range(len(batch)):
-                    yield work(*merged(batch.iloc[at:at + 1])[:2])
-        return buckets.mapInPandas(worked, kinds)
+                for row in batch.itertuples():
+                    yield work(*sorted_codes(row)[:2])
+        return buckets.select("codes", "n").mapInPandas(worked, kinds)
 
     def ends(codes: np.ndarray, n: np.ndarray) -> pd.DataFrame:
         run, which = np.unique(last_bytes(codes, SHORT), return_inverse=True)
@@ -351,7 +403,7 @@ def code_scores(parts: DataFrame) -> DataFrame:
 
     # As many rows as there are runs of three bytes, whatever the size of the corpus.
     runs = each_bucket(ends, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    short = parts.sparkSession.sparkContext.broadcast(
+    short = buckets.sparkSession.sparkContext.broadcast(
         [totals(last_bytes(runs["run"].to_numpy(np.int64), order), runs["n"].to_numpy())[::2] for order in ORDERS[:SHORT]])
 
     def learning(weights: np.ndarray, rate: float) -> Callable[[np.ndarray, np.ndarray], pd.DataFrame]:
@@ -378,14 +430,18 @@ def code_scores(parts: DataFrame) -> DataFrame:
     cells[:, table["cell"]] = table[["n0", "n1"]].to_numpy().T
     refined = refinement(cells)
 
-    def scored(rows: pd.DataFrame) -> pd.DataFrame:
-        codes, n, which = merged(rows)
-        p = Mixer(weights, refined).log10(Sights(codes, n, short.value)).astype(np.float32)[which]
-        lengths = [len(x) // 8 for x in rows["codes"]]
-        return pd.DataFrame({"chunk": rows["chunk"], "codes": rows["codes"],
-                             "p": [packed(x) for x in np.split(p, np.cumsum(lengths)[:-1])]})
+    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                codes, n, order = sorted_codes(row)
+                p = np.empty(len(codes), np.float32)
+                p[order] = Mixer(weights, refined).log10(Sights(codes, n, short.value))
+                moved, met, seen = unpacked_steps(row.codes), unpacked_steps(row.words), unpacked(row.seen, np.int64)
+                own = [[unpacked_steps(x, np.int32) for x in places] for places in (row.own_codes, row.own_words)]
+                yield pd.DataFrame({"chunk": row.chunks, "codes": [packed_steps(moved[at]) for at in own[0]], "p": [packed(p[at]) for at in own[0]],
+                                    "words": [packed_steps(met[at]) for at in own[1]], "seen": [packed(seen[at]) for at in own[1]]})
 
-    return grouped.applyInPandas(scored, "chunk long, codes binary, p binary")
+    return buckets.drop("n_seen", "n_known").mapInPandas(scored, "chunk long, codes binary, p binary, words binary, seen binary")
 
 
 def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
@@ -399,70 +455,45 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
     doc_id counts as no digits, which is held out; repeated rows are scored one
     by one.
 
-    The most frequent words' counts are sent to every task, a fixed number of
-    them; the others meet their counts in a join, where no word is frequent.
-
-    Texts are dealt to chunks; each chunk sends its distinct codes to the buckets of
-    their contexts and gets their scores back, so the model may be larger than a
+    Texts are packed into chunks; each chunk sends its distinct codes and words to
+    buckets and gets their scores and counts back, so the model may be larger than a
     task's memory.
     """
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds == 0
-    context, training = docs.sparkSession.sparkContext, docs.where(~held_out)
+    chunks = stored(packed_chunks(docs.select("doc_id", "text", held_out.alias("held_out"))), "chunks")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = bucket_count(size, CHUNK_BYTES)
-    dealt = docs.select("doc_id", "text", held_out.alias("held_out"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"))
-    vocabulary = word_counts(training)
-    frequent = vocabulary.orderBy(F.desc("n"), "code").limit(COMMON_WORDS).toArrow().to_pandas()
-    # Both the counts and the scores take the codes by bucket; held that way, they are moved once.
-    held = chunk_codes(dealt, bucket_count(size, BUCKET_BYTES)).repartition("bucket").persist(StorageLevel.DISK_ONLY)
-    known = code_scores(held)
-    train_tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    whole = train_tokens + 0.1 * (distinct + 1)
-    common = context.broadcast(frequent[["code", "n"]].sort_values("code"))
-
-    def scored(key: tuple[int], batch: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        row, hashes, coder, found = key[0] << 40, WordCodes(), Coder(), []
-        keys, values = common.value["code"].to_numpy(), np.log10((common.value["n"].to_numpy() + 0.1) / whole)
-        all_codes = np.concatenate([unpacked_codes(x) for x in known["codes"]])
-        order = np.argsort(all_codes)
-        all_codes, all_scores = all_codes[order], np.concatenate([unpacked(x, np.float32) for x in known["p"]])[order]
+    ends = chunks.agg(F.sum(F.size(F.filter("held_out", lambda x: ~x)))).first()[0] or 0
+    buckets = bucket_counts(chunk_codes(chunks, bucket_count(size, BUCKET_BYTES)))
+    n_seen, distinct = buckets.agg(F.coalesce(F.sum("n_seen"), F.lit(0)), F.coalesce(F.sum("n_known"), F.lit(0))).first()
+    train_tokens = n_seen + ends
+    whole = train_tokens + 0.1 * (distinct + (ends > 0) + 1)
+
+    def table(known: pd.DataFrame, keys: Callable[[bytes], np.ndarray], name: str, value: str, kind: type) -> Memo:
+        """The values of a chunk's codes or words."""
+        found = np.concatenate([keys(x) for x in known[name]])
+        order = np.argsort(found)
+        found, values = found[order], np.concatenate([unpacked(x, kind) for x in known[value]])[order]
+        return Memo(lambda x: values[np.minimum(np.searchsorted(found, x), len(found) - 1)] if len(found) else np.zeros(len(x)), kind=kind)
+
+    def scored(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        coder, found = Coder(), []
         # Codes between texts have no score and are not summed.
-        of_code = Memo(lambda x: all_scores[np.minimum(np.searchsorted(all_codes, x), len(all_codes) - 1)])
-
-        def of_common(wanted: np.ndarray) -> np.ndarray:
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            return np.where(keys[at] == wanted, values[at], np.nan) if len(keys) else np.full(len(wanted), np.nan)
-
-        of_word = Memo(of_common, bits=20, kind=np.float64)
-        texts = batch["text"].tolist()
-        for cut in slices([len(t or "") for t in texts], SLICE_BYTES):
-            listed = [words(t) for t in texts[cut]]
-            codes, begins, ends = coder.codes(listed)
-            score = between(of_code(codes), begins, ends)
-            for own in listed:
-                own.append(WORD_END)
-            lengths = np.array([len(x) for x in listed])
-            own, last = np.fromiter(map(hashes.__getitem__, chain.from_iterable(listed)), np.int64, lengths.sum()), np.cumsum(lengths)
-            base = of_word(own)
-            rare = np.isnan(base)
-            n_rare = between(rare, last - lengths, last).astype(np.int64)
+        of_code = table(known, unpacked_codes, "codes", "p", np.float32)
+        of_word = table(known, lambda x: unpacked_steps(x).view(np.int64), "words", "seen", np.int64)
+        row = next(rows.itertuples())
+        texts = unpacked_texts(row.texts, row.size)
+        for cut in slices([len(t[0]) for t in texts], SLICE_BYTES):
+            codes, begins, ends_at = coder.codes(texts[cut])
+            seen, last = of_word(coder.words.view(np.int64)), np.cumsum(coder.n_words)
+            first = last - coder.n_words
             found.append(pd.DataFrame({
-                "row": np.arange(row, row + len(listed)), "doc_id": batch["doc_id"].iloc[cut].astype("Int64").array,
-                "held_out": batch["held_out"].iloc[cut].array, "n_tokens": lengths, "n_bytes": ends - begins, "score": score,
-                "base": between(np.where(rare, 0.0, base), last - lengths, last),
-                "rare": np.split(own[rare], np.cumsum(n_rare)[:-1])}))
-            row += len(listed)
+                "doc_id": row.doc_ids[cut], "held_out": row.held_out[cut], "n_tokens": coder.n_words + 1, "n_bytes": ends_at - begins,
+                "n_known": between(seen > 0, first, last).astype(np.int64) + (ends > 0), "score": between(of_code(codes), begins, ends_at),
+                "base_score": between(np.log10((seen + 0.1) / whole), first, last) + np.log10((ends + 0.1) / whole)}))
         return pd.concat(found)
 
-    rows = stored(dealt.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInPandas(
-        scored, "row long, doc_id long, held_out boolean, n_tokens long, n_bytes long, score double, base double, rare array<long>"),
-        "scores")
-    held.unpersist()
-    met = (rows.select("row", F.explode("rare").alias("code")).join(vocabulary.select("code", "n"), "code").groupBy("row")
-           .agg(F.count("*").alias("met"), F.sum(F.log10((F.col("n") + 0.1) / whole)).alias("met_base")))
-    n_rare, found = F.size("rare"), F.coalesce("met", F.lit(0))
-    unknown = n_rare - found
-    return rows.join(met, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_tokens") - unknown).alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("met_base", F.lit(0.0)) + unknown * float(np.log10(0.1 / whole))).alias("base_score"),
-        "score", (-F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"))
+    rows = stored(chunks.groupBy("chunk").cogroup(code_scores(buckets).groupBy("chunk")).applyInPandas(
+        scored, "doc_id string, held_out boolean, n_tokens long, n_bytes long, n_known long, score double, base_score double"), "scores")
+    return rows.select(
+        F.col("doc_id").cast("long").alias("doc_id"), "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score", (-F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"))

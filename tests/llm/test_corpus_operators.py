@@ -251,6 +251,20 @@ def test_codes_are_moved_in_one_row_for_each_bucket(spark):
     assert found == Counter(c for c in codes if c & 0xFFFF != 0x2020)
 
 
+def test_texts_and_words_are_moved_packed(spark):
+    # Texts made up for the test.
+    texts = ["One word and one more word", None, "a \0a\n A", "held out word"] + [f"word {n} and the others" for n in range(2000)]
+    docs = spark.createDataFrame([(n, t, n == 3) for n, t in enumerate(texts)], "doc_id long, text string, held_out boolean").coalesce(1)
+    chunks = context_mixing.packed_chunks(docs).collect()
+    assert len(chunks) == 1 and chunks[0]["doc_ids"] == [str(n) for n in range(len(texts))]
+    assert len(chunks[0]["texts"]) < sum(len(t or "") for t in texts) / 4
+    assert context_mixing.unpacked_texts(chunks[0]["texts"], chunks[0]["size"])[:3] == [[b"one word and one more word"], [b""], [b"a \0a a"]]
+    rows = context_mixing.chunk_codes(context_mixing.packed_chunks(docs), buckets=3).collect()
+    seen = [n for r in rows for n in context_mixing.unpacked(r["seen"], np.int64).tolist()]
+    counts = Counter(w for n, t in enumerate(texts) if n != 3 for w in (t or "").lower().split())
+    assert sorted(seen) == sorted([*counts.values(), 0, 0])
+
+
 def test_mix_takes_the_target_of_each_source(docs, empty, rows):
     found = mixing.mix(docs).collect()
     assert len(found) == len(rows) and all(r["taken"] in (0, r["size"], 2 * r["size"]) for r in found)
